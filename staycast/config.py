@@ -16,11 +16,13 @@ CHALLENGER = "challenger"
 class Config:
     """What the feature, training and scoring jobs can be told.
 
-    `slug_indicators` names one-hot columns as served models expect them (`room_type_private_room`); without it they
-    keep the category's exact text. `features_path` and `output_path` belong to the scoring job and default to the
-    workspace's encoded test set and its `predictions` folder.
+    `read_downloads` adds the table `listing_files` to the stored listings. `slug_indicators` names one-hot columns as
+    served models expect them (`room_type_private_room`); without it they keep the category's exact text.
+    `model_alias`, `features_path` and `output_path` belong to the scoring job; the paths default to the workspace's
+    encoded table and its `predictions` folder.
     """
 
+    read_downloads: bool = True
     target: str = TARGET
     features: tuple[str, ...] = FEATURES
     categorical_features: tuple[str, ...] = CATEGORICAL_FEATURES

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from staycast.evaluation.curve import CLASS_SUMS, N_BINS
 from staycast.evaluation.ranking import AUC, KS
-from staycast.functions.sql import literals, quote_all
+from staycast.functions.sql import literals, partition_by
 from staycast.operators.columns import aggregate
 from staycast.operators.joins import lookup_join
 from staycast.operators.profiling import QUANTILE_ACCURACY
@@ -53,7 +53,7 @@ def estimated_ranking_metrics(counts: DataFrame, keys: Sequence[str]) -> DataFra
         counts, keys, f"struct({', '.join(CLASS_SUMS)}) AS sizes", f"concat({stand_ins(1)}, {stand_ins(0)}) AS points"
     )
     points = aggregate(sketched.selectExpr(*keys, "sizes", "inline(points)"), [*keys, "sizes", "score"], *CLASS_SUMS)
-    group = f"PARTITION BY {quote_all(keys)}"
+    group = partition_by(keys)
     curve = points.selectExpr(
         "*",
         *(f"sum({n}) OVER ({group} ORDER BY score) - {n} AS {n}_before" for n in ("n_high", "n_low")),

@@ -25,7 +25,8 @@ def as_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 def score_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts per distinct score, with each class's rows below it (`_before`) and in the whole group (`_total`).
 
-    Ties collapse before the shuffle and a large group is spread over many tasks. The curve is cheap to read again.
+    Ties collapse before the shuffle and a large group is spread over many tasks. Functions that take a curve
+    may read it more than once; `materialize` it for them.
     """
     distinct = aggregate(as_counts(scores, keys), [*keys, "score"], *CLASS_SUMS)
     return running_totals(distinct, keys, ["score"], ["n_high", "n_low"])

@@ -27,7 +27,7 @@ def parse_long(text: str) -> str:
 
 def parse_money(text: str) -> str:
     """`$1,234.50` as 1234.5."""
-    return parse_double(f"translate({text}, '$,', '')", AMOUNT)
+    return parse_double(f"replace(replace({text}, '$'), ',')", AMOUNT)
 
 
 def parse_percent(text: str) -> str:

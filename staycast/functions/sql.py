@@ -1,7 +1,7 @@
 """Safe spelling of names and values inside Spark SQL expressions."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 # `$` is escaped so that text from the data is never taken for a `${variable}`.
 _TEXT_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -17,6 +17,11 @@ def quote_all(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
+def partition_by(names: Sequence[str]) -> str:
+    """The `PARTITION BY` clause of a window; empty without names."""
+    return f"PARTITION BY {quote_all(names)}" if names else ""
+
+
 def literal(value: str | float | None) -> str:
     """A constant; floats keep every bit."""
     if value is None:

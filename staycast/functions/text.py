@@ -8,11 +8,10 @@ from staycast.functions.sql import literal, literals
 # Whole cells that stand for "no value" in the raw store.
 MISSING_MARKERS = ("", ".", "-", "N/A")
 
-# A run of tags (without a line feed inside), white space and non-ASCII characters. The lookahead passes over the
-# lone space between two words, which needs no rewriting; possessive quantifiers keep long runs off the stack.
-_MARKUP_RUN = r"(?! [!-;=-~])(?:<[^>\n]*+>|[^\x00-\x08\x0E-\x1F!-\x7F])++"
+# What becomes a space, in this order: tags without a line feed inside, non-ASCII runs, and runs of white space.
+_MARKUP_PATTERNS = (r"<[^>\n]*>", r"[^\x00-\x7F]+", r"\s+")
 _OUTSIDE_SLUG = "[^a-z0-9]+"
-_LIST_PUNCTUATION = "[]'\""
+_LIST_PUNCTUATION = r"""[\[\]'"]"""
 
 
 def null_if_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
@@ -22,18 +21,20 @@ def null_if_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
 
 def strip_markup(text: str) -> str:
     """Pure ASCII text: tags, non-ASCII runs and white space collapse into single spaces, and the ends are trimmed."""
-    return f"trim(regexp_replace({text}, {literal(_MARKUP_RUN)}, ' '))"
+    for pattern in _MARKUP_PATTERNS:
+        text = f"regexp_replace({text}, {literal(pattern)}, ' ')"
+    return f"trim({text})"
 
 
 def list_tokens(text: str) -> str:
     """The items of a list written as text, such as `['email', 'phone']`; empty for null."""
-    return _trimmed_parts(f"translate({strip_markup(text)}, {literal(_LIST_PUNCTUATION)}, '')", ",")
+    return _trimmed_parts(f"regexp_replace({strip_markup(text)}, {literal(_LIST_PUNCTUATION)}, '')", ",")
 
 
 def word_tokens(text: str) -> str:
     """The comma-separated phrases of `text`, reduced to ASCII letters and spaces; empty for null."""
     letters = f"regexp_replace({strip_markup(text)}, '[^A-Za-z ,]+', '')"
-    return _trimmed_parts(f"regexp_replace({letters}, '  +', ' ')", ", ")
+    return _trimmed_parts(f"trim(regexp_replace({letters}, '  +', ' '))", ", ")
 
 
 def slug(text: str) -> str:

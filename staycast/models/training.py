@@ -6,6 +6,7 @@ sibling leaves that vote for the same class, which on unbalanced data discards m
 """
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,13 +21,14 @@ from staycast.functions.sql import text_array
 from staycast.models.forest import Forest
 from staycast.operators.columns import union_all
 from staycast.operators.sampling import class_counts, with_class_weights
-from staycast.runtime import concurrently, materialize, scratch_path
+from staycast.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize, scratch_path
 from staycast.schemas import ID, TARGET
 
 MAX_DEPTH = 30
-# MLlib holds the trees it is growing in one JVM, so a forest is fitted in batches of about this many nodes at most.
-NODES_PER_BATCH = 200_000
-ROWS_PER_TASK = 200_000
+# MLlib holds the trees that it is growing in one JVM. Forests are therefore fitted in batches of trees with about
+# this many nodes at most, and only a few batches at a time.
+NODES_PER_BATCH = 250_000
+_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_ACTIONS)
 
 _SAVED_NODES = """
     treeID int,
@@ -66,15 +68,15 @@ class TrainingSet:
         self.n_rows = sum(self.class_counts.values())
         if not self.n_rows:
             raise ValueError("there are no labelled training rows to fit a model on")
-        n_tasks = max(math.ceil(self.n_rows / ROWS_PER_TASK), min(math.ceil(self.n_rows / 4000), 8))
         weighted = with_class_weights(rows, TARGET, self.class_counts)
-        placed = weighted.repartition(n_tasks, "place").sortWithinPartitions("place")
+        placed = weighted.repartition(_partitions_for(self.n_rows), "place").sortWithinPartitions("place")
         self.rows = materialize(placed.select(TARGET, "weight", array_to_vector("features").alias("features")))
 
-    def fit_forest(self, params: ForestParams, seed: int = SEED) -> Forest:
-        """Fit a forest; its nodes lie in the shared folder until they are saved elsewhere."""
+    def fit_forest(self, params: ForestParams, seed: int = SEED, parallelism: int = MAX_CONCURRENT_ACTIONS) -> Forest:
+        """Fit a forest in enough batches to keep `parallelism` tasks busy. Its nodes lie in the shared folder."""
         most_leaves = min(2 ** min(params.max_depth, MAX_DEPTH), math.ceil(self.n_rows / params.min_samples_leaf))
-        n_batches = min(math.ceil(params.n_estimators * 2 * most_leaves / NODES_PER_BATCH), params.n_estimators)
+        for_memory = params.n_estimators * 2 * most_leaves / NODES_PER_BATCH
+        n_batches = min(math.ceil(max(for_memory, parallelism / _partitions_for(self.n_rows))), params.n_estimators)
         bounds = [params.n_estimators * batch // n_batches for batch in range(n_batches + 1)]
         batches = concurrently(*(partial(self._fit_trees, params, range(*trees), seed) for trees in pairwise(bounds)))
         return Forest(union_all(batches), self.input_names)
@@ -95,11 +97,18 @@ class TrainingSet:
             estimator.setWeightCol("weight")
         spark = self.rows.sparkSession
         path = scratch_path(spark, "trees")
-        estimator.fit(self.rows).save(path)
+        with _fitting:
+            model = estimator.fit(self.rows)
+        model.save(path)
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data")
         return _as_nodes(saved, self.input_names, trees.start, params)
 
 
+def _partitions_for(n_rows: int) -> int:
+    """Every partition sends a histogram for every node, so their number grows slowly until they are large."""
+    return math.ceil(max(math.sqrt(n_rows / 25_000), n_rows / 1_000_000))
+
+
 def _as_nodes(saved: DataFrame, input_names: Sequence[str], first_tree: int, params: ForestParams) -> DataFrame:
     """MLlib has no `min_samples_split`; cutting the branches below smaller nodes gives the trees that it would."""
     splits = f"leftChild >= 0 AND rawCount >= {params.min_samples_split}"

@@ -1,15 +1,15 @@
 """Running totals and row numbers over groups of any size.
 
 A plain window gives each group to one task. Here the order is cut into slices instead: every slice is summed up on
-its own, the few slice totals are accumulated, and each row adds its slice's offset to its sum within the slice.
+its own, the few slice totals are accumulated, and the running sum within each slice starts from what came before.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from staycast.functions.sql import quote, quote_all
-from staycast.operators.columns import aggregate
+from staycast.functions.sql import partition_by, quote, quote_all
+from staycast.operators.columns import aggregate, union_all
 from staycast.operators.joins import lookup_join
 from staycast.runtime import materialize
 
@@ -19,22 +19,27 @@ SLICES_PER_PARTITION = 8
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add `<amount>_before`, the sum over a group's earlier rows, and `<amount>_total`, that over the whole group.
 
-    `order` must be unique within a group. The input is computed once, so the result is cheap to read again.
+    `order` must be unique within a group. The slices are ranges sampled from the rows, so they are even however
+    the values are distributed; they are stored because another sample would cut them elsewhere.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.selectExpr("*", _slice_key("spark_partition_id()", keys)))
-    return _accumulate(sliced, keys, order, amounts)
+    # Sorting by `order` alone is far cheaper than the window's sort, and leaves that nothing to do in large groups.
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*order)
+    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+    opened = _with_opening_rows(sliced, keys, amounts).repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return _accumulate(opened, rows.columns, keys, order, amounts)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the bigint column `name`: each row's position, from 0, in its group under `order`."""
+    """Add the bigint column `name`: each row's position, from 0, in its group under `order`. Shuffles the rows once."""
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     sliced = materialize(
-        ranged.selectExpr("*", _slice_key("spark_partition_id()", keys), "monotonically_increasing_id() AS _serial")
+        ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
     )
-    slices = aggregate(sliced, ["_slice"], "count(*) AS _size", "min(_serial) AS _first")
-    shifts = slices.selectExpr("_slice", f"sum(_size) OVER ({_earlier_slices(keys)}) - _size - _first AS _shift")
-    numbered = lookup_join(sliced, materialize(shifts), ["_slice"])
+    # A struct joins on null keys too.
+    part = f"struct({quote_all(['_slice', *keys])}) AS _part"
+    sizes = aggregate(sliced, ["_slice", *keys], "count(*) AS _size", "min(_serial) AS _first")
+    shifts = sizes.selectExpr(part, f"sum(_size) OVER ({partition_by(keys)} ORDER BY _slice) - _size - _first AS _shift")
+    numbered = lookup_join(sliced.selectExpr("*", part), materialize(shifts), ["_part"])
     return numbered.selectExpr(*map(quote, rows.columns), f"_serial + _shift AS {name}")
 
 
@@ -45,43 +50,39 @@ def shuffled_positions(rows: DataFrame, keys: Sequence[str], draw: str, tie_brea
     at the data. The positions do not depend on the number of slices.
     """
     n_slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = rows.selectExpr("*", f"{draw} AS _draw", "1L AS _rows")
-    sliced = drawn.selectExpr("*", _slice_key(f"shiftright(_draw, {64 - n_slices.bit_length()})", keys))
-    positioned = _accumulate(sliced, keys, ["_draw", tie_break], ["_rows"])
-    return positioned.selectExpr(*map(quote, rows.columns), f"_rows_before AS {name}")
+    slice_no = f"shiftright(_draw, {64 - n_slices.bit_length()})"
+    sliced = rows.selectExpr("*", f"{draw} AS _draw", "1L AS _rows").selectExpr("*", f"{slice_no} AS _slice")
+    opened = _with_opening_rows(sliced, keys, ["_rows"])
+    positioned = _accumulate(opened, rows.columns, keys, ["_draw", tie_break], ["_rows"])
+    return positioned.withColumnRenamed("_rows_before", name).drop("_rows_total")
 
 
 def rank_report(rows: DataFrame, order: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add `rank_no`, from 1, to a report whose groups are no longer than a table has columns."""
-    groups = f"PARTITION BY {quote_all(keys)}" if keys else ""
-    return rows.selectExpr("*", f"row_number() OVER ({groups} ORDER BY {order}) AS rank_no")
+    return rows.selectExpr("*", f"row_number() OVER ({partition_by(keys)} ORDER BY {order}) AS rank_no")
 
 
-def _accumulate(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    offsets = aggregate(sliced, ["_slice"], *(f"sum({amount}) AS {amount}" for amount in amounts)).selectExpr(
+def _with_opening_rows(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add to each group's part of a slice one row that carries the sums of the group's earlier slices and of all."""
+    group = partition_by(keys)
+    opening = aggregate(sliced, ["_slice", *keys], *(f"sum({amount}) AS {amount}" for amount in amounts)).selectExpr(
         "_slice",
-        *(f"sum({amount}) OVER ({_earlier_slices(keys)}) - {amount} AS {amount}_offset" for amount in amounts),
-        *(f"sum({amount}) OVER ({_group_of_slice(keys)}) AS {amount}_total" for amount in amounts),
+        *keys,
+        "true AS _opens",
+        *(f"sum({amount}) OVER ({group} ORDER BY _slice) - {amount} AS {amount}" for amount in amounts),
+        *(f"sum({amount}) OVER ({group}) AS {amount}_total" for amount in amounts),
     )
-    so_far = f"PARTITION BY _slice ORDER BY {quote_all(order)} ROWS UNBOUNDED PRECEDING"
-    within = sliced.selectExpr(
-        "*", *(f"sum({amount}) OVER ({so_far}) - {amount} AS {amount}_within" for amount in amounts)
+    return union_all([opening, sliced])
+
+
+def _accumulate(
+    opened: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    so_far = f"{partition_by(['_slice', *keys])} ORDER BY _opens NULLS LAST, {quote_all(order)} ROWS UNBOUNDED PRECEDING"
+    summed = opened.selectExpr(
+        "_opens",
+        *map(quote, columns),
+        *(f"sum({amount}) OVER ({so_far}) - {amount} AS {amount}_before" for amount in amounts),
+        *(f"max({amount}_total) OVER ({so_far}) AS {amount}_total" for amount in amounts),
     )
-    return within.join(offsets, "_slice").selectExpr(
-        *(quote(name) for name in sliced.columns if name != "_slice"),
-        *(f"{amount}_offset + {amount}_within AS {amount}_before" for amount in amounts),
-        *(f"{amount}_total" for amount in amounts),
-    )
-
-
-def _slice_key(slice_no: str, keys: Sequence[str]) -> str:
-    """Group and slice as one struct, which joins on null keys too."""
-    return f"struct({', '.join([f'{slice_no} AS _no', *map(quote, keys)])}) AS _slice"
-
-
-def _group_of_slice(keys: Sequence[str]) -> str:
-    return "PARTITION BY " + ", ".join(f"_slice.{quote(key)}" for key in keys) if keys else ""
-
-
-def _earlier_slices(keys: Sequence[str]) -> str:
-    return f"{_group_of_slice(keys)} ORDER BY _slice._no"
+    return summed.where("_opens IS NULL").drop("_opens")

@@ -31,11 +31,11 @@ logger = logging.getLogger(__name__)
 MAX_INLINE_CATEGORY_CHARS = 20_000
 
 
-def build_features(workspace: Workspace, tables_dir: str, config: Config, run_key: str, downloads: bool = True) -> None:
-    """Run the stages that `run_key` has not finished. With `downloads`, `listing_files` join the stored listings."""
+def build_features(workspace: Workspace, tables_dir: str, config: Config, run_key: str) -> None:
+    """Run the stages that `run_key` has not finished."""
     spark = workspace.spark
     raw, source = read_table(spark, tables_dir, "listings"), table_path(tables_dir, "listings")
-    if downloads:
+    if config.read_downloads:
         files = read_table(spark, tables_dir, "listing_files")
         workspace.run_once(run_key, "collect", lambda: collect_raw(workspace, raw, files))
         raw, source = workspace.table("raw").read(), workspace.table("raw").current().path

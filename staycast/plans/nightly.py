@@ -18,10 +18,9 @@ def retrain_on_workspace(store: ModelStore, config: Config, run_key: str) -> Dat
         return retrain(store, workspace.table("encoded").read(), read_labels(workspace, config), config, run_key)
 
 
-def refresh(workspace: Workspace, tables_dir: str, config: Config, run_key: str, downloads: bool = False) -> DataFrame:
+def refresh(workspace: Workspace, tables_dir: str, config: Config, run_key: str) -> DataFrame:
     """Run the chain, each job only after the one before succeeded, and return the predictions for the test set."""
     store = ModelStore(workspace, tables_dir)
-    build_features(workspace, tables_dir, config, run_key, downloads)
+    build_features(workspace, tables_dir, config, run_key)
     retrain_on_workspace(store, config, run_key)
-    with case_sensitive(workspace.spark):
-        return score_features(store, config, run_key)
+    return score_features(store, config, run_key)

@@ -61,6 +61,8 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order; any failure is raised."""
-    in_callers_job_group = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
+    # Spark notes the running query in a thread's job properties, so each action needs its own copy of the caller's.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        return list(pool.map(operator.call, [in_callers_job_group(action) for action in actions]))
+        return list(pool.map(operator.call, inheriting))

@@ -24,8 +24,8 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 _FILE_COLUMNS = [name for name in LISTING_TYPES if name != "city"]
 # Quotes open a field only at its start, and inside them commas and line breaks are ordinary characters.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_FIELD = '(?:"[^"]*")*+[^,]*'
+_RECORD = r'(?:[^"\r\n]+|(?<![^,\n])(?:"[^"]*")++|"|\r(?!\n))++'
 
 
 def read_city_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -97,7 +97,7 @@ def _read_city(spark: SparkSession, city: str, path: str) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    lines = f"array_remove(regexp_extract_all(csv_text, {literal(_RECORD)}, 0), '') AS lines"
+    lines = f"regexp_extract_all(csv_text, {literal(_RECORD)}, 0) AS lines"
     return files.selectExpr("file_id", "city", lines).selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
 
 

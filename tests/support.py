@@ -1,11 +1,14 @@
 """Builders of small inputs, plain-Python counterparts of the jobs, and comparisons."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from staycast.runtime import local_frame
 from staycast.schemas import TABLE_SCHEMAS
@@ -43,6 +46,30 @@ def listing(listing_id, scrape_id=1, **values):
     return {"id": listing_id, "scrape_id": scrape_id, **usable, **values}
 
 
+def download_table(spark, texts):
+    """A `listing_files` table from CSV texts by file id."""
+    rows = [{"file_id": file_id, "city": "Lakeside", "csv_text": text} for file_id, text in texts.items()]
+    return table_of(spark, "listing_files", rows)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner, method, when=lambda *arguments: True):
+    """Expect the block to be stopped by a call of `owner.method` whose arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments, **options):
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, guarded), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(sql, tables_dir):
     """The Arrow table that DuckDB computes over the tables in a folder."""
     with duckdb.connect() as connection:
