@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,22 +30,33 @@ from staycast.queries import (
 from staycast.session import build_session
 from staycast.sources.workspace import Workspace
 
-_QUERY_MODULES = (
-    ingestion, cleaning, metadata, features, resampling, training, registry, metrics, stored_models, predictions,
+QUERY_MODULES = (
+    ingestion,
+    cleaning,
+    metadata,
+    features,
+    resampling,
+    training,
+    registry,
+    metrics,
+    stored_models,
+    predictions,
 )
 _JOBS = {
     "features": "build the prepared, split and encoded tables",
-    "retrain": "fit, register and judge a new model on the workspace's tables",
+    "retrain": "fit a new model on the workspace, register it and promote it if it is better",
     "score": "append the served model's predictions under a time partition",
     "nightly": "all three in a chain",
 }
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def available_queries(
+    modules: Sequence[ModuleType] = QUERY_MODULES,
+) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from staycast.functions.sql import quote
 from staycast.listings import rules
-from staycast.listings.identity import copy_key, distinct_rows, provenance, without_copies
+from staycast.listings.identity import copy_key, distinct_rows, earliest_per_listing, provenance, without_copies
 from staycast.operators.columns import rename_if_present, with_columns
 from staycast.operators.encoding import distinct_tokens, multi_hot
 from staycast.operators.imputation import fill_gaps, learn_fill_values
@@ -71,15 +71,16 @@ def clean_listings(raw: DataFrame, rates: DataFrame, cleaning: Cleaning) -> Data
 
     Flag names can differ in case alone, so build and write the result under `session.case_sensitive`.
     """
-    rows = _apply_rules(raw, rates, cleaning.fill_values)
+    rows = _apply_rules(without_copies(raw.where(rules.IS_USABLE)), rates, cleaning.fill_values)
     flagged = multi_hot(rows, rules.VERIFICATION_FLAGS, cleaning.layout.flag_names)
     return flagged.selectExpr(*map(quote, cleaning.layout.columns), *provenance(raw))
 
 
 def clean_features(raw: DataFrame, rates: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Only the keys, `features` and target of the prepared table, at the cost of reading only their sources."""
+    """Keys, `features` and target of each listing's first prepared row, read from only the columns they need."""
     fill_values = _learn_fill_values(raw, [name for name in features if name in rules.FILL_STRATEGIES])
-    return _apply_rules(raw, rates, fill_values).selectExpr(ID, "scrape_id", *features, TARGET, *provenance(raw))
+    earliest = earliest_per_listing(raw.where(rules.IS_USABLE), key="id")
+    return _apply_rules(earliest, rates, fill_values).selectExpr(ID, "scrape_id", *features, TARGET, *provenance(raw))
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
@@ -114,8 +115,7 @@ def _learn_fill_values(raw: DataFrame, columns: Sequence[str]) -> dict[str, floa
 
 def _apply_rules(raw: DataFrame, rates: DataFrame, fill_values: Mapping[str, float | str | None]) -> DataFrame:
     return (
-        without_copies(raw.where(rules.IS_USABLE))
-        .selectExpr(*(f"{rules.completed(name)} AS {name}" for name in LISTING_TYPES), *provenance(raw))
+        raw.selectExpr(*(f"{rules.completed(name)} AS {name}" for name in LISTING_TYPES), *provenance(raw))
         .transform(fill_gaps, fill_values)
         .transform(with_columns, {name: rules.polished(name) for name in rules.TEXT_COLUMNS})
         .transform(in_dollars, rates)

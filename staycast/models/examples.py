@@ -24,7 +24,8 @@ def read_examples(spark: SparkSession, tables_dir: str, how: str = "inner") -> D
 
 def match_labels(encoded: DataFrame, labels: DataFrame) -> DataFrame:
     """Every listing of either table with its `problem`: `no_label`, `no_features`, or null if both have it."""
-    both = encoded.selectExpr(ID, "split", "true AS encoded").join(labels.selectExpr("*", "true AS labelled"), ID, "full")
+    features = encoded.selectExpr(ID, "split", "true AS encoded")
+    both = features.join(labels.selectExpr("*", "true AS labelled"), ID, "full")
     problem = "CASE WHEN labelled IS NULL THEN 'no_label' WHEN encoded IS NULL THEN 'no_features' END AS problem"
     return both.selectExpr(ID, problem, "split", TARGET)
 

@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import text_array
+from staycast.functions.sql import literals, text_array
 from staycast.models import tree_walk
 from staycast.operators.columns import aggregate, union_all, with_columns
 from staycast.operators.joins import lookup_join
@@ -89,9 +89,8 @@ class Forest:
         place = ["tree_no", "node_no"]
         roots = collect_bounded(self.nodes.where("node_no = 0").select("tree_no"), MAX_TREES, "trees")
         keyed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
-        walks = keyed.selectExpr(
-            "_row", "features", f"explode(array({', '.join(f'{root.tree_no}L' for root in roots)})) AS tree_no", "0L AS node_no"
-        )
+        tree_numbers = f"array({literals(root.tree_no for root in roots)})"
+        walks = keyed.selectExpr("_row", "features", f"explode({tree_numbers}) AS tree_no", "0L AS node_no")
         leaves = []
         while not leaves or not walks.isEmpty():
             reached = materialize(self._steps.join(walks.select(*place).distinct(), place, "left_semi"))

@@ -59,7 +59,8 @@ def register_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
         "input_names",
         "is_new",
     )
-    alias = "CASE WHEN model_version = version THEN new_alias WHEN model_alias = new_alias THEN NULL ELSE model_alias END"
+    alias = """CASE WHEN model_version = version THEN new_alias
+                    WHEN model_alias = new_alias THEN NULL ELSE model_alias END"""
     existing = versions.join(entries.select("model_name", "version", "new_alias"), "model_name", "left")
     return with_columns(existing, {"model_alias": alias, "is_new": "false"}).select(added.columns).union(added)
 

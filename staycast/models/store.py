@@ -70,7 +70,8 @@ class ModelStore:
     def save_forest(self, run_id: str, forest: Forest, params: ForestParams) -> Forest:
         """Store a run's forest with its input names and parameters, and return it as loaded again."""
         self.workspace.log("forest_nodes").append(run_id, forest.nodes.selectExpr(f"{literal(run_id)} AS run_id", "*"))
-        self.workspace.document(f"forests/{run_id}").merge({"input_names": forest.input_names, "params": asdict(params)})
+        description = {"input_names": forest.input_names, "params": asdict(params)}
+        self.workspace.document(f"forests/{run_id}").merge(description)
         return self.load_forest(run_id)
 
     def load_forest(self, run_id: str, input_names: Sequence[str] | None = None) -> Forest:

@@ -22,13 +22,15 @@ from staycast.models.forest import Forest
 from staycast.operators.columns import union_all
 from staycast.operators.sampling import class_counts, with_class_weights
 from staycast.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize, scratch_path
-from staycast.schemas import ID, TARGET
+from staycast.schemas import TARGET
 
 MAX_DEPTH = 30
 # MLlib holds the trees that it is growing in one JVM. Forests are therefore fitted in batches of trees with about
 # this many nodes at most, and only a few batches at a time.
 NODES_PER_BATCH = 250_000
-_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_ACTIONS)
+MAX_CONCURRENT_BATCHES = 12
+
+_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_BATCHES)
 
 _SAVED_NODES = """
     treeID int,
@@ -62,14 +64,13 @@ class TrainingSet:
     """
 
     def __init__(self, examples: DataFrame, input_names: Sequence[str]) -> None:
-        rows = materialize(examples.selectExpr(TARGET, "features", f"xxhash64({ID}, features) AS place"))
-        self.input_names = list(input_names)
-        self.class_counts = class_counts(rows, TARGET)
-        self.n_rows = sum(self.class_counts.values())
-        if not self.n_rows:
+        counts = class_counts(examples, TARGET)
+        if not counts:
             raise ValueError("there are no labelled training rows to fit a model on")
-        weighted = with_class_weights(rows, TARGET, self.class_counts)
-        placed = weighted.repartition(_partitions_for(self.n_rows), "place").sortWithinPartitions("place")
+        self.input_names = list(input_names)
+        self.n_rows = sum(counts.values())
+        rows = with_class_weights(examples.selectExpr(TARGET, "features", "xxhash64(*) AS place"), TARGET, counts)
+        placed = rows.repartition(_partitions_for(self.n_rows), "place").sortWithinPartitions("place")
         self.rows = materialize(placed.select(TARGET, "weight", array_to_vector("features").alias("features")))
 
     def fit_forest(self, params: ForestParams, seed: int = SEED, parallelism: int = MAX_CONCURRENT_ACTIONS) -> Forest:
@@ -98,7 +99,8 @@ class TrainingSet:
         spark = self.rows.sparkSession
         path = scratch_path(spark, "trees")
         with _fitting:
-            model = estimator.fit(self.rows)
+            # `fit` would go on to wrap every tree in a Python object, which takes longer than growing a small one.
+            model = estimator._fit_java(self.rows)
         model.save(path)
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data")
         return _as_nodes(saved, self.input_names, trees.start, params)

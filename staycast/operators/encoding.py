@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.sql import literal, literals, quote, text_array
 from staycast.functions.text import slug_of
-from staycast.operators.columns import aggregate, stack_columns, with_columns
+from staycast.operators.columns import aggregate, stack_columns, union_all, with_columns
 from staycast.operators.ordering import running_totals
 from staycast.runtime import collect_bounded, concurrently
 
@@ -67,6 +67,7 @@ def fit_encoder(
         lambda: scaler_statistics(train, numeric).collect() if numeric else [],
         lambda: _sorted_categories(train, categorical) if categorical else {},
     )
+    statistics.sort(key=lambda row: numeric.index(row.feature))
     return Encoder(
         means={row.feature: row.mean for row in statistics},
         scales={row.feature: row.scale for row in statistics},
@@ -76,21 +77,20 @@ def fit_encoder(
 
 
 def scaler_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, in order: `n` values, their `mean`, population deviation `std`, and the `scale` to divide by.
+    """Per feature: `n` values, their `mean`, population deviation `std`, and the `scale` to divide by.
 
     A constant feature is recognised by its range, because summation noise could pass for a tiny deviation.
     """
-    moments = ", ".join(
-        f"struct({literal(name)} AS feature, count({x}) AS n, avg({x}) AS mean, stddev_pop({x}) AS std, "
-        f"min({x}) AS low, max({x}) AS high)"
-        for name, x in ((name, f"CAST({quote(name)} AS DOUBLE)") for name in features)
-    )
-    return (
-        train.selectExpr(f"array({moments}) AS moments")
-        .selectExpr("inline(moments)")
-        .selectExpr("feature", "n", "IF(low = high, low, mean) AS mean", "IF(low = high, 0D, std) AS std")
-        .selectExpr("*", "IF(std = 0, 1D, std) AS scale")
+    never_empty = union_all([train, train.sparkSession.range(1, numPartitions=1).drop("id")])
+    values = stack_columns(never_empty, [], _cast_all(features, "DOUBLE"), "feature", "x")
+    statistics = aggregate(
+        values,
+        ["feature"],
+        "count(x) AS n",
+        "IF(min(x) = max(x), min(x), avg(x)) AS mean",
+        "IF(min(x) = max(x), 0D, stddev_pop(x)) AS std",
     )
+    return statistics.selectExpr("*", "IF(std = 0, 1D, std) AS scale")
 
 
 def category_treatments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -132,8 +132,12 @@ def multi_hot(rows: DataFrame, tokens: str, names: Sequence[str]) -> DataFrame:
     return with_columns(rows.selectExpr("*", f"{tokens} AS _tokens"), flags).drop("_tokens")
 
 
+def _cast_all(names: Sequence[str], sql_type: str) -> dict[str, str]:
+    return {name: f"CAST({quote(name)} AS {sql_type})" for name in names}
+
+
 def _category_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    cells = stack_columns(rows, keep, {name: f"CAST({quote(name)} AS STRING)" for name in features}, "feature", "category")
+    cells = stack_columns(rows, keep, _cast_all(features, "STRING"), "feature", "category")
     return cells.where("category IS NOT NULL")
 
 

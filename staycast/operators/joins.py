@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
 from staycast.functions.sql import quote
 from staycast.operators.columns import aggregate
@@ -39,6 +39,8 @@ def _cell_bytes(field: StructField) -> str:
         return f"8 + coalesce(octet_length({quote(field.name)}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24 + 8L * coalesce(array_size({quote(field.name)}), 0)"
     return f"8 + coalesce(4L * octet_length(to_json({quote(field.name)})), 0)"
 
 

@@ -38,7 +38,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     # A struct joins on null keys too.
     part = f"struct({quote_all(['_slice', *keys])}) AS _part"
     sizes = aggregate(sliced, ["_slice", *keys], "count(*) AS _size", "min(_serial) AS _first")
-    shifts = sizes.selectExpr(part, f"sum(_size) OVER ({partition_by(keys)} ORDER BY _slice) - _size - _first AS _shift")
+    rows_before = f"sum(_size) OVER ({partition_by(keys)} ORDER BY _slice) - _size"
+    shifts = sizes.selectExpr(part, f"{rows_before} - _first AS _shift")
     numbered = lookup_join(sliced.selectExpr("*", part), materialize(shifts), ["_part"])
     return numbered.selectExpr(*map(quote, rows.columns), f"_serial + _shift AS {name}")
 
@@ -78,7 +79,8 @@ def _with_opening_rows(sliced: DataFrame, keys: Sequence[str], amounts: Sequence
 def _accumulate(
     opened: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    so_far = f"{partition_by(['_slice', *keys])} ORDER BY _opens NULLS LAST, {quote_all(order)} ROWS UNBOUNDED PRECEDING"
+    part = partition_by(["_slice", *keys])
+    so_far = f"{part} ORDER BY _opens NULLS LAST, {quote_all(order)} ROWS UNBOUNDED PRECEDING"
     summed = opened.selectExpr(
         "_opens",
         *map(quote, columns),

@@ -36,7 +36,7 @@ def null_shares(
 
 
 def text_kinds(cells: DataFrame) -> DataFrame:
-    """Judge columns by all their (`column_name`, `value`) cells: `empty`, `integer`, `decimal` or `text`."""
+    """Classify columns by all their (`column_name`, `value`) cells: `empty`, `integer`, `decimal` or `text`."""
     counts = aggregate(
         cells,
         ["column_name"],

@@ -40,10 +40,10 @@ def score_features(store: ModelStore, config: Config, run_key: str) -> DataFrame
         logger.warning("%s has no %s to score with; skipping", config.model_name, config.model_alias)
         return local_frame(spark, [], PREDICTION_SCHEMA)
 
-    run_id = run_id_of(model.name, model.alias, run_key)
+    run_id = run_id_of(model.name, model.alias, model.version, run_key)
     features_path = config.features_path or workspace.table("encoded").current().path
     output = LogTable(Location(spark, config.output_path or (workspace.root / "predictions").path), key_name="ts")
-    scored_at = _claim_time(workspace.root / "progress" / run_id / "scored_at", output)
+    scored_at = _claim_time(workspace.progress(run_id, "scored_at"), output)
     partition = scored_at.strftime(PARTITION_FORMAT)
     with case_sensitive(spark):
         features = read_features_with_ids(spark, features_path)

@@ -61,7 +61,8 @@ UNMATCHED_LISTINGS = """
 SELECT listing_id, 'no_label' AS problem, split, NULL::INT AS high_occupancy
 FROM encoded_rows ANTI JOIN occupancy_labels USING (listing_id)
 UNION ALL
-SELECT listing_id, 'no_features', NULL, high_occupancy FROM occupancy_labels ANTI JOIN encoded_rows USING (listing_id)"""
+SELECT listing_id, 'no_features', NULL, high_occupancy
+FROM occupancy_labels ANTI JOIN encoded_rows USING (listing_id)"""
 
 ALIGNED_FEATURES = f"""
 WITH {INPUT_CELLS},

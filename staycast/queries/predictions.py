@@ -11,7 +11,7 @@ from staycast.operators.sampling import sample_ids
 from staycast.plans.scoring import RUN_LOG_SCHEMA, score_features
 from staycast.runtime import concurrently, materialize
 from staycast.schemas import ID, NUMERIC_FEATURES
-from staycast.serving.lookups import lookup_results, parse_lookups, responses, write_responses
+from staycast.serving.lookups import as_json_lines, lookup_results, parse_lookups, responses
 from staycast.serving.predictions import OCCUPANCY_LEVEL, expected_inputs, map_points, predict, predict_encoded
 from staycast.serving.records import parse_record_requests, record_predictions
 from staycast.serving.requests import request_problems
@@ -58,7 +58,7 @@ def lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ModelStore.over_tables(spark, tables_dir)
     lookups = parse_lookups(read_table(spark, tables_dir, "api_requests"))
     answers = materialize(responses(lookups, read_table(spark, tables_dir, "encoded_rows"), store.resolve()))
-    write_responses(answers, store.workspace.root / "lookup_responses")
+    store.workspace.table("lookup_responses").replace(as_json_lines(answers), file_format="text")
     return answers
 
 
@@ -66,7 +66,8 @@ def predict_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A prediction for every record of loose inputs; requests that cannot be scored are written as a report."""
     store = ModelStore.over_tables(spark, tables_dir)
     champion = store.resolve()
-    parsed = materialize(parse_record_requests(read_table(spark, tables_dir, "api_requests"), expected_inputs(champion)))
+    requests = read_table(spark, tables_dir, "api_requests")
+    parsed = materialize(parse_record_requests(requests, expected_inputs(champion)))
     store.workspace.table("reports/rejected_records").replace(request_problems(parsed))
     return record_predictions(parsed, champion).selectExpr("request_id", "record_no", ID, "prediction", "score")
 

@@ -45,6 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan with fewer partitions than cores over all of them before costly parsing; leave others alone."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, such as column names; fail rather than truncate if it is not."""
     collected = rows.limit(limit + 1).collect()

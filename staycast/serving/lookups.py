@@ -11,7 +11,6 @@ from staycast.runtime import materialize
 from staycast.schemas import ID
 from staycast.serving.predictions import predict_encoded
 from staycast.serving.requests import distinct_requests
-from staycast.sources.locations import Location
 
 RESULT_COLUMNS = (ID, "prediction", "score", "lat", "lon", "model_version")
 
@@ -59,13 +58,15 @@ def responses(lookups: DataFrame, encoded: DataFrame, model: ServedModel | None)
         results = predict_encoded(known, model).selectExpr(ID, f"struct({', '.join(RESULT_COLUMNS)}) AS result")
     else:
         results = known.selectExpr(ID, f"struct({ID}) AS result")
+    answered = lookup_join(entries, materialize(results), [ID], "left")
     answers = aggregate(
-        lookup_join(entries, materialize(results), [ID], "left"),
+        answered.selectExpr("*", "entry IS NOT NULL AND result IS NULL AS is_missing"),
         ["request_id"],
         "sort_array(collect_set(result)) AS results",
-        "sort_array(collect_list(struct(position, entry)) FILTER (WHERE entry IS NOT NULL AND result IS NULL)) AS missing",
+        "sort_array(collect_list(struct(position, entry)) FILTER (WHERE is_missing)) AS missing",
     )
-    response = "to_json(struct(size(results) AS count, missing.entry AS missing_ids, results), map('ignoreNullFields', 'false'))"
+    members = "struct(size(results) AS count, missing.entry AS missing_ids, results)"
+    response = f"to_json({members}, map('ignoreNullFields', 'false'))"
     return answers.selectExpr(
         "request_id",
         "CAST(size(results) AS BIGINT) AS n_results",
@@ -74,10 +75,9 @@ def responses(lookups: DataFrame, encoded: DataFrame, model: ServedModel | None)
     )
 
 
-def write_responses(answers: DataFrame, folder: Location) -> None:
-    """Write the output of `responses` to a new folder as JSON lines of `request_id` and `response`."""
-    line = """concat('{"request_id":', CAST(request_id AS STRING), ',"response":', nvl(response, 'null'), '}')"""
-    folder.publish(lambda staging: answers.selectExpr(line).write.text(staging.path))
+def as_json_lines(answers: DataFrame) -> DataFrame:
+    """The output of `responses` as one JSON object of `request_id` and `response` per row."""
+    return answers.selectExpr("""format_string('{"request_id":%s,"response":%s}', request_id, response) AS line""")
 
 
 def _asked_for(encoded: DataFrame, asked: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def check_listings(requests: DataFrame, train: DataFrame) -> DataFrame:
     verdicts = f"filter(concat({_range_verdicts()}, {_category_verdicts()}), verdict -> verdict.error_type IS NOT NULL)"
     unreadable = "array(struct('body' AS field_name, 'json_invalid' AS error_type))"
     return lookup_join(parsed, property_types, ["property_type"], "left").selectExpr(
-        "request_id", "numbers", *CATEGORICAL_FEATURES, f"IF(given IS NULL, {unreadable}, sort_array({verdicts})) AS errors"
+        "request_id",
+        "numbers",
+        *CATEGORICAL_FEATURES,
+        f"IF(given IS NULL, {unreadable}, sort_array({verdicts})) AS errors",
     )
 
 
@@ -90,7 +93,8 @@ def encode_listings(checked: DataFrame, scaler: Encoder, input_names: Sequence[s
     valid = checked.where("size(errors) = 0").selectExpr(
         "request_id", f"array({indicators}) AS indicators", *(f"numbers['{name}'] AS {name}" for name in RANGES)
     )
-    return valid.selectExpr("request_id", f"array({', '.join(f'coalesce({value}, 0D)' for value in inputs)}) AS features")
+    known = ", ".join(f"coalesce({value}, 0D)" for value in inputs)
+    return valid.selectExpr("request_id", f"array({known}) AS features")
 
 
 def _range_verdicts() -> str:
@@ -104,7 +108,8 @@ def _range_verdicts() -> str:
              WHEN rule.whole AND value != rint(value) THEN 'type'
              WHEN value < rule.low THEN 'greater_equal'
              WHEN value > rule.high THEN 'less_equal' END"""
-    return f"zip_with(array({rules}), {values}, (rule, value) -> struct(rule.name AS field_name, {error} AS error_type))"
+    verdict = f"struct(rule.name AS field_name, {error} AS error_type)"
+    return f"zip_with(array({rules}), {values}, (rule, value) -> {verdict})"
 
 
 def _category_verdicts() -> str:
@@ -115,7 +120,8 @@ def _category_verdicts() -> str:
     }
     verdicts = (
         f"struct('{name}' AS field_name, "
-        f"CASE WHEN {is_allowed} THEN NULL WHEN array_contains(given, '{name}') THEN 'enum' ELSE 'missing' END AS error_type)"
+        f"CASE WHEN {is_allowed} THEN NULL WHEN array_contains(given, '{name}') THEN 'enum' "
+        "ELSE 'missing' END AS error_type)"
         for name, is_allowed in allowed.items()
     )
     return f"array({', '.join(verdicts)})"

@@ -38,12 +38,12 @@ def as_documents(members: DataFrame) -> DataFrame:
 
 
 def merge_writes(workspace: Workspace, writes: DataFrame) -> DataFrame:
-    """Merge `writes` into the stored members, rewrite the documents, and return the members."""
+    """Merge `writes` into the stored members, write one JSON file per data set, and return the members."""
     stored = workspace.table("dataset_members")
     members = written_members(writes)
     stored.replace(latest_members(members.unionByName(stored.read()) if stored.exists() else members))
     merged = stored.read()
-    workspace.table("dataset_documents").replace(as_documents(merged))
+    workspace.table("dataset_documents").replace(as_documents(merged), ["dataset_name"], file_format="text")
     return merged
 
 

@@ -13,6 +13,7 @@ from staycast.functions.sql import literal, quote, text_array
 from staycast.functions.text import null_if_missing
 from staycast.operators.columns import aggregate, union_all
 from staycast.operators.profiling import text_kinds
+from staycast.runtime import spread
 from staycast.schemas import LISTING_TYPES
 
 # The spellings of null that data tools commonly write into CSV files.
@@ -98,7 +99,7 @@ def _read_city(spark: SparkSession, city: str, path: str) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     lines = f"regexp_extract_all(csv_text, {literal(_RECORD)}, 0) AS lines"
-    return files.selectExpr("file_id", "city", lines).selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
+    return spread(files).selectExpr("file_id", "city", lines).selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
 
 
 def _explode_records(headed: DataFrame, *per_file: str) -> DataFrame:

@@ -3,11 +3,17 @@
 import uuid
 from collections.abc import Callable
 from functools import cached_property
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def file_name(key: str | int) -> str:
+    """A key from the data or the command line as one path segment, with slashes, colons and dots escaped."""
+    return quote(str(key), safe="").replace(".", "%2E")
+
+
 class Location:
     """A file or folder, which need not exist yet."""
 

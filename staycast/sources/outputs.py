@@ -1,19 +1,20 @@
 """Outputs that a stopped job cannot damage: tables replaced whole, append-only logs and JSON documents.
 
-All are plain Parquet or JSON files. Nothing here overwrites or deletes earlier output. Each output expects one
+All are plain Parquet or text files. Nothing here overwrites or deletes earlier output. Each output expects one
 writer at a time.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from staycast.functions.sql import quote
 from staycast.runtime import local_frame
-from staycast.sources.locations import Location
+from staycast.sources.locations import Location, file_name
 
 _COMMIT_MARKER = "_schema.json"
 
@@ -38,9 +39,9 @@ class SnapshotTable:
             raise FileNotFoundError(f"{self.location.path} has not been written yet")
         return version
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        version = self.location / f"{next_numbered_name(self.location)}.parquet"
-        rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+        version = self.location / f"{_next_number(self.location)}.{file_format}"
+        rows.write.save(version.path, file_format, partitionBy=list(partition_by) or None)
         (version / _COMMIT_MARKER).write_text(rows.schema.json())
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
@@ -49,7 +50,8 @@ class SnapshotTable:
         schema = StructType.fromJson(json.loads((version / _COMMIT_MARKER).read_text()))
         if columns is not None:
             schema = StructType([schema[name] for name in columns])
-        return self.location.spark.read.schema(schema).parquet(version.path).selectExpr(*map(quote, schema.names))
+        file_format = version.path.rpartition(".")[2]
+        return self.location.spark.read.load(version.path, file_format, schema).selectExpr(*map(quote, schema.names))
 
     def _newest(self) -> Location | None:
         versions = (self.location / name for name in reversed(self.location.names()))
@@ -68,10 +70,10 @@ class LogTable:
         self.key_name = key_name
 
     def keys(self) -> list[str]:
-        return [name.removeprefix(f"{self.key_name}=") for name in self.location.names()]
+        return [unquote(name.removeprefix(f"{self.key_name}=")) for name in self.location.names()]
 
     def entry(self, key: str | int) -> Location:
-        return self.location / f"{self.key_name}={key}"
+        return self.location / f"{self.key_name}={file_name(key)}"
 
     def append(self, key: str | int, rows: DataFrame) -> None:
         entry = self.entry(key)
@@ -101,10 +103,10 @@ class Document:
     def merge(self, members: Mapping[str, Any]) -> None:
         """Set the given top-level members and keep the others."""
         text = json.dumps({**self.read(), **members}, indent=2, ensure_ascii=False)
-        (self.location / f"{next_numbered_name(self.location)}.json").write_text(text)
+        (self.location / f"{_next_number(self.location)}.json").write_text(text)
 
 
-def next_numbered_name(folder: Location) -> str:
+def _next_number(folder: Location) -> str:
     """The name that sorts after all numbered names in `folder`."""
     numbers = (int(name.partition(".")[0]) for name in folder.names())
     return f"{max(numbers, default=0) + 1:08d}"

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from staycast.clock import utc_now
 from staycast.runtime import scratch_path
-from staycast.sources.locations import Location
+from staycast.sources.locations import Location, file_name
 from staycast.sources.outputs import Document, LogTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ class Workspace:
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """A new, empty workspace in the cluster's shared folder."""
         workspace = cls(spark, scratch_path(spark, "workspace"))
-        logger.info("writing to %s", workspace.root.path)
+        logger.info("scratch workspace: %s", workspace.root.path)
         return workspace
 
     def table(self, name: str) -> SnapshotTable:
@@ -36,9 +36,13 @@ class Workspace:
     def document(self, name: str) -> Document:
         return Document(self.root / name)
 
+    def progress(self, run_key: str, name: str) -> Location:
+        """A small file in which a run notes something for its own retries."""
+        return self.root / "progress" / file_name(run_key) / name
+
     def run_once(self, run_key: str, stage: str, action: Callable[[], object]) -> None:
         """Run a stage unless an earlier attempt under the same run key finished it."""
-        marker = self.root / "progress" / run_key / stage
+        marker = self.progress(run_key, stage)
         if marker.exists():
             logger.info("run %s has already finished %s", run_key, stage)
             return

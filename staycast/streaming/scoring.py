@@ -32,7 +32,9 @@ def score_arrivals(features: DataFrame, model: ServedModel | None, workspace: Wo
     return spark.read.schema(PREDICTION_SCHEMA).parquet(output.path).select(*PREDICTION_COLUMNS)
 
 
-def answer_lookups(requests: DataFrame, encoded: DataFrame, model: ServedModel | None, workspace: Workspace) -> DataFrame:
+def answer_lookups(
+    requests: DataFrame, encoded: DataFrame, model: ServedModel | None, workspace: Workspace
+) -> DataFrame:
     """Append one answer per new lookup and id, report malformed lookups, and return all answers so far.
 
     The listings are scored once per call, so each batch joins three columns and not all inputs. Without a model
@@ -42,11 +44,9 @@ def answer_lookups(requests: DataFrame, encoded: DataFrame, model: ServedModel |
         predictions = materialize(predict_encoded(encoded, model).select(ID, "prediction", "score"))
 
         def route(lookups: DataFrame) -> dict[str, DataFrame]:
-            answers = lookup_join(requested_ids(lookups), predictions, [ID], "left")
-            return {
-                "lookup_answers": answers.selectExpr("request_id", ID, "score IS NOT NULL AS found", "prediction", "score"),
-                "reports/malformed_lookups": request_problems(lookups),
-            }
+            asked = lookup_join(requested_ids(lookups), predictions, [ID], "left")
+            answers = asked.selectExpr("request_id", ID, "score IS NOT NULL AS found", "prediction", "score")
+            return {"lookup_answers": answers, "reports/malformed_lookups": request_problems(lookups)}
 
         append_to_logs(parse_lookups(requests), workspace, "lookup_answers", route)
     return workspace.log("lookup_answers").read(schema=ANSWER_SCHEMA)

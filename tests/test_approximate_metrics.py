@@ -16,7 +16,9 @@ def scores(spark):
         "'test' AS split",
         "y_true",
         "(rand(2) + 0.4 * y_true) / 1.4 AS raw",
-    ).selectExpr("*", "CASE run_id WHEN 'crowded' THEN 0.5 + raw * 1e-9 WHEN 'tied' THEN rint(raw * 3) / 3 ELSE raw END AS y_score")
+        """CASE run_id WHEN 'crowded' THEN 0.5 + raw * 1e-9 WHEN 'tied' THEN rint(raw * 3) / 3
+                       ELSE raw END AS y_score""",
+    )
 
 
 @pytest.fixture(scope="module")

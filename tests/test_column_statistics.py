@@ -45,13 +45,15 @@ def test_fill_values_interpolate_break_ties_and_allow_empty_columns(spark):
 def test_a_mean_has_the_same_bits_in_any_order(spark):
     generator = random.Random(2)
     numbers = [generator.uniform(0, 5) for _ in range(5000)]
-    means = {learn_fill_values(frame(spark, "x double", order), {"x": MEAN})["x"] for order in (numbers, sorted(numbers))}
+    orders = (frame(spark, "x double", order) for order in (numbers, sorted(numbers)))
+    means = {learn_fill_values(rows, {"x": MEAN})["x"] for rows in orders}
     assert list(means) == [pytest.approx(np.mean(numbers), rel=1e-14)]
 
 
 def test_nine_tenths_null_stays_and_copies_count_once(spark):
     rows = frame(spark, "id int, most int, all int", [*range(10), 9], [1] + [None] * 10, [None] * 11)
-    profile = {row.column_name: (row.n_null, row.dropped) for row in null_shares(rows, ["most", "all"], ["id"]).collect()}
+    shares = null_shares(rows, ["most", "all"], ["id"]).collect()
+    profile = {row.column_name: (row.n_null, row.dropped) for row in shares}
     assert profile == {"most": (9, False), "all": (10, True)}
 
 
@@ -80,7 +82,7 @@ def test_the_digest_ignores_order_but_no_change(spark):
 def test_the_scaler_copes_with_constant_shifted_and_empty_features(spark):
     columns = [0.1] * 30, [1e9 + n % 2 for n in range(30)], [None] * 30
     rows = frame(spark, "flat double, far double, blank double", *columns).repartition(7)
-    flat, far, blank = scaler_statistics(rows, rows.columns).collect()
+    blank, far, flat = sorted(scaler_statistics(rows, rows.columns).collect())
     assert (flat.mean, flat.std, flat.scale) == (0.1, 0.0, 1.0)
     assert far.std == pytest.approx(0.5)
     assert tuple(blank) == ("blank", 0, None, None, None)

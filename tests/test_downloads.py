@@ -59,7 +59,8 @@ def test_downloads_are_read_as_python_reads_them(spark, tables_dir, delivered):
 
 
 def test_every_file_gives_records_or_a_report(spark, tables_dir, delivered):
-    empty = {row.file_id for row in ingestion.unreadable_downloads(spark, tables_dir).collect() if row.record_no is None}
+    problems = ingestion.unreadable_downloads(spark, tables_dir).collect()
+    empty = {row.file_id for row in problems if row.record_no is None}
     assert empty == {file["file_id"] for file in table_records(tables_dir, "listing_files")} - {
         record["file_id"] for record in delivered
     }
@@ -76,7 +77,8 @@ def test_awkward_records_and_empty_files(spark):
 def test_windows_line_ends_and_very_long_fields(spark):
     long_text = 'say "hi",\r\n' * 20_000
     file = 'id,name\r\n1,"' + long_text.replace('"', '""') + '"\r\n2,last'
-    assert dict(parse_downloads(download_table(spark, {1: file})).select("id", "name").collect()) == {1: long_text, 2: "last"}
+    parsed = parse_downloads(download_table(spark, {1: file}))
+    assert dict(parsed.select("id", "name").collect()) == {1: long_text, 2: "last"}
 
 
 def test_files_on_storage_are_read_by_the_same_rules(spark, tmp_path):

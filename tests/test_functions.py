@@ -91,6 +91,7 @@ def test_digamma_follows_the_harmonic_numbers(spark):
 
 
 def test_any_value_and_name_survive_quoting(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", "", 0.1 + 0.2, -1e-300, math.inf, -(2**63), None]
+    texts = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", ""]
+    values = [*texts, 0.1 + 0.2, -1e-300, math.inf, -(2**63), None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.b `c`").selectExpr(quote("a.b `c`")).first()[0] == 0

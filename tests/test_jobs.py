@@ -45,7 +45,8 @@ def test_preparing_writes_the_whole_table_with_metadata_and_lineage(spark, works
     columns = run_sql(f"{metadata_sql.PREPARED_COLUMNS} ORDER BY column_no", tables_dir)["column_name"].to_pylist()
     assert prepared.column_names == columns and {"verif_email", "verif_Email"} < set(columns)
     for sql in (cleaning_sql.FILLED_NUMBERS, cleaning_sql.ROW_DEFAULTS, cleaning_sql.PLAIN_TEXTS):
-        kept = run_sql(f"FROM ({sql}) SEMI JOIN ({cleaning_sql.PREPARED_LISTINGS}) USING (listing_id, scrape_id)", tables_dir)
+        usable = f"FROM ({sql}) SEMI JOIN ({cleaning_sql.PREPARED_LISTINGS}) USING (listing_id, scrape_id)"
+        kept = run_sql(usable, tables_dir)
         assert_same_records(prepared.select(kept.column_names).to_pylist(), kept.to_pylist())
 
     document = workspace.document("metadata").read()
@@ -90,7 +91,7 @@ def test_the_command_line_takes_settings_and_resumes_at_the_unfinished_stage(wor
     settings = tmp_path / "settings.toml"
     settings.write_text('test_share = 0.5\nfeatures = ["price", "city"]\ncategorical_features = ["city"]')
     command = ["features", "--tables", tiny_tables_dir, "--workspace", workspace.root.path]
-    command += ["--config", str(settings), "--run-key", "today"]
+    command += ["--config", str(settings), "--run-key", "daily/2025-01-29T02:00:00.5"]
     with stopping_at(feature_job, "encode"):
         cli.main(command)
     cli.main(command)
@@ -128,7 +129,8 @@ def test_a_search_makes_the_first_champion_and_a_retraining_challenges_it(spark,
 
     unrelated = tables[1].selectExpr("listing_id", "int(pmod(hash(listing_id), 3) = 0) AS high_occupancy")
     second = retrain(store, tables[0], unrelated, config, "tuesday").first()
-    assert (second.champion_auc, second.new_version, second.promoted, second.serving_version) == (first.new_auc, 2, False, 1)
+    assert second.champion_auc == first.new_auc
+    assert (second.new_version, second.promoted, second.serving_version) == (2, False, 1)
     assert dict(store.versions().select("model_version", "model_alias").collect()) == {1: "champion", 2: None}
     assert store.runs().where("run_kind = 'challenger'").first().params == search.params
     assert workspace.log("run_metrics").read().count() == 2 * 2 * 17
@@ -164,7 +166,9 @@ def test_the_nightly_chain_resumes_without_a_second_version_or_repeated_predicti
     assert pairwise_auc(scored.high_occupancy, scored.score) > 0.7
 
 
-def test_scoring_reads_csv_keeps_earlier_partitions_and_leaves_none_after_a_failure(spark, workspace, tiny_tables_dir, tmp_path):
+def test_scoring_reads_csv_keeps_earlier_partitions_and_leaves_none_after_a_failure(
+    spark, workspace, tiny_tables_dir, tmp_path
+):
     store, output = ModelStore(workspace, tiny_tables_dir), tmp_path / "predictions"
     config = Config(features_path=table_path(tiny_tables_dir, "encoded_rows"), output_path=str(output))
     encoded = read_table(spark, tiny_tables_dir, "encoded_rows")

@@ -118,7 +118,8 @@ def test_neighbour_information_equals_brute_force_across_window_borders(spark, m
     }
     rows = [{"label": int(labels[n]), **{name: column[n] for name, column in columns.items()}} for n in range(400)]
     names = [*columns, "blank"]
-    table = local_frame(spark, rows, "label int, " + ", ".join(f"{name} double" for name in names)).replace(np.nan, None)
+    schema = "label int, " + ", ".join(f"{name} double" for name in names)
+    table = local_frame(spark, rows, schema).replace(np.nan, None)
 
     gains = {row.input_name: row.gain for row in relevance.neighbour_information(table, names, "label").collect()}
     expected = {name: brute_force_information(x[~np.isnan(x)], labels[~np.isnan(x)]) for name, x in columns.items()}

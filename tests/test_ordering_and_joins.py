@@ -5,6 +5,7 @@ import random
 import pytest
 
 from staycast.functions.randomness import random_long
+from staycast.functions.sql import partition_by
 from staycast.operators import joins
 from staycast.operators.dedup import first_per_key, upsert
 from staycast.operators.ordering import number_rows, running_totals, shuffled_positions
@@ -42,7 +43,7 @@ def test_running_totals_equal_a_plain_window_and_spread_the_hot_key(skewed):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_row_numbers_equal_a_plain_window(skewed, keys):
-    expected = skewed.selectExpr("*", f"row_number() OVER (PARTITION BY {keys[0] if keys else 0} ORDER BY place) - 1 AS n")
+    expected = skewed.selectExpr("*", f"row_number() OVER ({partition_by(keys)} ORDER BY place) - 1 AS n")
     assert_same_records(records(number_rows(skewed, keys, ["place"], "n")), records(expected))
 
 
@@ -61,7 +62,8 @@ def test_nothing_to_order(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, skewed, monkeypatch, how):
-    table = local_frame(spark, [{"key": key, "value": key.upper()} for key in ("hot", "a", "z")], "key string, value string")
+    entries = [{"key": key, "value": key.upper()} for key in ("hot", "a", "z")]
+    table = local_frame(spark, entries, "key string, value string")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     joined = joins.lookup_join(skewed, table, ["key"], how)

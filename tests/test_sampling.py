@@ -16,13 +16,21 @@ def labelled(spark, n_rows):
 
 @pytest.mark.parametrize(
     ("counts", "quotas"),
-    [({0: 8, 1: 2}, {0: 2, 1: 1}), ({0: 70, 1: 30}, {0: 21, 1: 9}), ({1: 1}, {1: 1}), ({0: 99, 1: 1}, {0: 30, 1: 0}), ({}, {})],
+    [
+        ({0: 8, 1: 2}, {0: 2, 1: 1}),
+        ({0: 70, 1: 30}, {0: 21, 1: 9}),
+        ({1: 1}, {1: 1}),
+        ({0: 99, 1: 1}, {0: 30, 1: 0}),
+        ({}, {}),
+    ],
 )
 def test_places_go_by_largest_remainder(counts, quotas):
     assert sampling.proportional_quotas(counts, 0.3) == quotas
 
 
-@pytest.mark.parametrize(("n_rows", "n_test"), [(0, {}), (1, {1: 1}), (10, {0: 2, 1: 1}), (50_001, {0: 12_001, 1: 3000})])
+@pytest.mark.parametrize(
+    ("n_rows", "n_test"), [(0, {}), (1, {1: 1}), (10, {0: 2, 1: 1}), (50_001, {0: 12_001, 1: 3000})]
+)
 def test_the_split_has_exact_sizes(spark, n_rows, n_test):
     rows = sampling.stratified_split(labelled(spark, n_rows), "id", "label", 0.3).collect()
     assert len({row.id for row in rows}) == len(rows) == n_rows
@@ -38,20 +46,19 @@ def test_folds_are_even_within_classes_and_overall(spark, n_rows):
         assert max(sizes) - min(sizes) <= 1
 
 
-DRAWS = {
-    "split": lambda rows, seed: sampling.stratified_split(rows, "id", "label", 0.3, seed).selectExpr(
-        "id", "int(split = 'test') AS drawn"
-    ),
-    "folds": lambda rows, seed: sampling.stratified_folds(rows, "id", "label", 5, seed).selectExpr("id", "fold AS drawn"),
-    "sample": lambda rows, seed: sampling.sample_ids(rows, "id", 2000, seed=seed).selectExpr("id", "sample_no AS drawn"),
-    "donors": lambda rows, seed: sampling.pair_with_donors(rows, "id", "label", 1, seed).selectExpr(
-        "id", "donor_id % 100000 AS drawn"
-    ),
-}
-
+@pytest.mark.parametrize(
+    ("operator", "arguments", "outcome"),
+    [
+        (sampling.stratified_split, ("label", 0.3), "int(split = 'test')"),
+        (sampling.stratified_folds, ("label", 5), "fold"),
+        (sampling.sample_ids, (2000,), "sample_no"),
+        (sampling.pair_with_donors, ("label", 1), "donor_id % 100000"),
+    ],
+)
+def test_draws_depend_on_the_seed_and_not_on_layout_or_id_order(spark, operator, arguments, outcome):
+    def draw(rows, seed):
+        return operator(rows, "id", *arguments, seed=seed).selectExpr("id", f"{outcome} AS drawn")
 
-@pytest.mark.parametrize("draw", DRAWS.values(), ids=DRAWS)
-def test_draws_depend_on_the_seed_and_not_on_layout_or_id_order(spark, draw):
     rows = labelled(spark, 4000)
     first = sorted(draw(rows, 1).collect())
     assert sorted(draw(rows.repartition(11).sortWithinPartitions("label"), 1).collect()) == first
@@ -80,7 +87,8 @@ def test_the_id_sample_is_numbered_without_gaps(spark, tables_dir):
 
 
 def test_each_repeat_is_another_permutation_of_the_whole_column(spark, tables_dir):
-    prices = {row["listing_id"]: row["price"] for row in table_records(tables_dir, "encoded_rows") if row["split"] == "train"}
+    encoded = table_records(tables_dir, "encoded_rows")
+    prices = {row["listing_id"]: row["price"] for row in encoded if row["split"] == "train"}
     rows = resampling.permute_feature(spark, tables_dir).collect()
     assert all((row.price, row.shuffled_price) == (prices[row.listing_id], prices[row.donor_id]) for row in rows)
     everyone = sorted((repeat, listing_id) for repeat in range(10) for listing_id in prices)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -35,9 +36,9 @@ def test_a_log_entry_is_written_whole_and_once(spark, workspace):
         log.append("a", failing_rows(spark))
     assert not list(Path(log.location.path).iterdir())
     assert log.read(schema="id bigint").isEmpty()
-    for key, size in (("a", 2), ("a", 50), ("b", 3)):
+    for key, size in (("a", 2), ("a", 50), ("../b:*", 3)):
         log.append(key, spark.range(size))
-    assert (log.keys(), log.read().count(), log.read("b").count()) == (["a", "b"], 5, 3)
+    assert (log.keys(), log.read().count(), log.read("../b:*").count()) == (["../b:*", "a"], 5, 3)
 
 
 def test_a_document_replaces_top_level_members_only(workspace):
@@ -73,7 +74,7 @@ def test_existing_ids_are_left_alone(spark, tmp_path):
 
 def test_merged_documents_equal_applying_the_writes_in_turn(spark, tables_dir):
     expected = {}
-    for write in sorted(table_records(tables_dir, "dataset_info"), key=lambda row: (row["written_at"], row["update_id"])):
+    for write in sorted(table_records(tables_dir, "dataset_info"), key=itemgetter("written_at", "update_id")):
         try:
             members = json.loads(write["info_json"]).items()
         except (AttributeError, TypeError, ValueError):
