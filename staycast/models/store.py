@@ -42,6 +42,8 @@ class ModelStore:
     """
 
     def __init__(self, workspace: Workspace, tables_dir: str | None = None) -> None:
+        if tables_dir and not Location(workspace.spark, tables_dir).exists():
+            raise FileNotFoundError(f"there is no tables folder {tables_dir}")
         self.workspace = workspace
         self.tables_dir = tables_dir
 

@@ -6,8 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Walks advance together in groups that fit the processor's cache.
-_WALKS_PER_GROUP = 32_768
+# Walks advance together in tiles whose rows and nodes stay in the processor's cache.
+_ROWS_PER_TILE = 1024
+_TREES_PER_TILE = 20
 
 
 class Trees(NamedTuple):
@@ -47,13 +48,13 @@ def flatten(nodes: pa.Table) -> Trees:
 
 def scores(trees: Trees, rows: np.ndarray) -> np.ndarray:
     """For each row the mean, over the trees, of the share of class 1 at its leaf."""
-    values, result = rows.ravel(), np.empty(len(rows))
-    for group, starts, nodes in _walks(trees, rows):
+    values, total = rows.ravel(), np.zeros(len(rows))
+    for tile, starts, nodes in _tiles(trees, rows):
         for _ in range(trees.depth):
             goes_left = values.take(starts + trees.slots.take(nodes)) <= trees.thresholds.take(nodes)
             nodes = trees.successors.take(2 * nodes + goes_left)
-        result[group] = trees.shares.take(nodes).reshape(-1, len(trees.roots)).mean(axis=1)
-    return result
+        _add_tree_by_tree(total[tile], trees.shares.take(nodes))
+    return total / len(trees.roots)
 
 
 def swapped_scores(trees: Trees, rows: np.ndarray, donors: np.ndarray) -> np.ndarray:
@@ -61,35 +62,40 @@ def swapped_scores(trees: Trees, rows: np.ndarray, donors: np.ndarray) -> np.nda
 
     A tree is walked again only for the few inputs whose swap would turn the row off its own path.
     """
-    n_trees, width = len(trees.roots), rows.shape[1]
-    values, result = np.concatenate([rows.ravel(), donors.ravel()]), np.empty(rows.shape)
-    for group, starts, nodes in _walks(trees, rows):
-        roots, forks = nodes, np.zeros((len(nodes), width), dtype=bool)
+    values, width = np.concatenate([rows.ravel(), donors.ravel()]), rows.shape[1]
+    total, changes = np.zeros(len(rows)), np.zeros(rows.size)
+    for tile, starts, roots in _tiles(trees, rows):
+        nodes, forks = roots, np.zeros((len(roots), width), dtype=bool)
         for _ in range(trees.depth):
             slots, thresholds = trees.slots.take(nodes), trees.thresholds.take(nodes)
             goes_left = values.take(starts + slots) <= thresholds
             turned = np.flatnonzero(goes_left != (values.take(starts + slots + rows.size) <= thresholds))
             forks[turned, slots.take(turned)] = True
             nodes = trees.successors.take(2 * nodes + goes_left)
-        shares = trees.shares.take(nodes)
+        own_shares = trees.shares.take(nodes)
+        _add_tree_by_tree(total[tile], own_shares)
 
         walks, swapped = np.divmod(np.flatnonzero(forks), width)
-        nodes, starts = roots.take(walks), starts.take(walks)
+        nodes, fork_starts = roots.take(walks), starts.take(walks)
         for _ in range(trees.depth):
             slots = trees.slots.take(nodes)
-            goes_left = values.take(starts + slots + (slots == swapped) * rows.size) <= trees.thresholds.take(nodes)
-            nodes = trees.successors.take(2 * nodes + goes_left)
-        own = shares.reshape(-1, n_trees).mean(axis=1)
-        cells = walks // n_trees * width + swapped
-        changes = np.bincount(cells, trees.shares.take(nodes) - shares.take(walks), len(own) * width)
-        result[group] = own[:, None] + changes.reshape(-1, width) / n_trees
-    return result
+            inputs = values.take(fork_starts + slots + (slots == swapped) * rows.size)
+            nodes = trees.successors.take(2 * nodes + (inputs <= trees.thresholds.take(nodes)))
+        np.add.at(changes, fork_starts + swapped, trees.shares.take(nodes) - own_shares.take(walks))
+    return (total[:, None] + changes.reshape(rows.shape)) / len(trees.roots)
 
 
-def _walks(trees: Trees, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Groups of rows; for each row and tree, where the row starts among the flat values, and the tree's root."""
-    group_size = max(1, _WALKS_PER_GROUP // len(trees.roots))
+def _tiles(trees: Trees, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A tile's rows and, for each of its trees and rows, where the row starts among the flat values and the root."""
     row_starts = np.arange(len(rows)) * rows.shape[1]
-    for first in range(0, len(rows), group_size):
-        group = slice(first, first + group_size)
-        yield group, row_starts[group].repeat(len(trees.roots)), np.tile(trees.roots, len(row_starts[group]))
+    for first_row in range(0, len(rows), _ROWS_PER_TILE):
+        tile = slice(first_row, first_row + _ROWS_PER_TILE)
+        for first_tree in range(0, len(trees.roots), _TREES_PER_TILE):
+            roots = trees.roots[first_tree : first_tree + _TREES_PER_TILE]
+            yield tile, np.tile(row_starts[tile], len(roots)), roots.repeat(len(row_starts[tile]))
+
+
+def _add_tree_by_tree(total: np.ndarray, shares: np.ndarray) -> None:
+    """A fixed order of additions keeps a row's score independent of the batch that it comes in."""
+    for of_one_tree in shares.reshape(-1, len(total)):
+        total += of_one_tree

@@ -76,22 +76,15 @@ def category_dictionary(
 
 def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column its exact `n_values` and `approx_distinct`, from one pass that shuffles only sketches."""
-    estimates = ", ".join(
-        f"struct({literal(name)} AS column_name, count({quote(name)}) AS n_values, "
-        f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_SKETCH_BITS})) AS approx_distinct)"
-        for name in columns
-    )
-    return rows.selectExpr(f"array({estimates}) AS estimates").selectExpr("inline(estimates)")
+    sketches = _per_column(rows, columns, f"count({{0}}) AS n_values, hll_sketch_agg({{0}}, {_SKETCH_BITS}) AS sketch")
+    # A sketch that was never merged estimates from the order in which it saw the values; a merged one does not.
+    return sketches.selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(hll_union(sketch, sketch)) AS approx_distinct")
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column its exact count `n` and `approx_median`, from one pass that shuffles only sketches."""
-    estimates = ", ".join(
-        f"struct({literal(name)} AS column_name, count({quote(name)}) AS n, "
-        f"percentile_approx(CAST({quote(name)} AS DOUBLE), 0.5, {QUANTILE_ACCURACY}) AS approx_median)"
-        for name in columns
-    )
-    return rows.selectExpr(f"array({estimates}) AS estimates").selectExpr("inline(estimates)")
+    median = f"percentile_approx(CAST({{0}} AS DOUBLE), 0.5, {QUANTILE_ACCURACY})"
+    return _per_column(rows, columns, f"count({{0}}) AS n, {median} AS approx_median")
 
 
 def row_hash(columns: Sequence[str]) -> str:
@@ -104,3 +97,9 @@ def content_digest(columns: Sequence[str]) -> str:
     """An aggregate expression that changes with any value but not with the order or partitioning of the rows."""
     total = f"sum(CAST({row_hash(columns)} AS DECIMAL(28, 0)))"
     return f"md5(concat_ws(':', CAST(count(*) AS STRING), CAST({total} AS STRING)))"
+
+
+def _per_column(rows: DataFrame, columns: Sequence[str], measures: str) -> DataFrame:
+    """One row per `column_name` with the aggregates `measures`, in which `{0}` stands for the column."""
+    results = ", ".join(f"struct({literal(name)} AS column_name, {measures.format(quote(name))})" for name in columns)
+    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")

@@ -8,6 +8,7 @@ from staycast.functions.numeric import digamma
 from staycast.functions.sql import quote_all, text_array
 from staycast.operators.columns import aggregate
 from staycast.operators.ordering import rank_report, running_totals
+from staycast.runtime import materialize
 
 N_BINS = 10
 N_NEIGHBOURS = 3
@@ -62,7 +63,7 @@ def neighbour_information(rows: DataFrame, inputs: Sequence[str], label: str, k:
         _cells(rows, inputs, label).where("value IS NOT NULL"), ["slot", "label", "value"], "count(*) AS n"
     ).selectExpr("*", "1 AS n_values")
     in_class = running_totals(counts, ["slot", "label"], ["value"], ["n", "n_values"]).where("n_total > 1")
-    crowded = _with_rows_inside(_neighbour_intervals(in_class, k))
+    crowded = _with_rows_inside(materialize(_neighbour_intervals(in_class, k)))
     mean_term = f"sum(n * ({digamma('n_same')} - {digamma('n_total')} - {digamma('n_any')})) / sum(n)"
     gains = aggregate(crowded, ["slot"], "sum(n) AS n", f"greatest({digamma('sum(n)')} + {mean_term}, 0D) AS gain")
     slots = rows.sparkSession.range(len(inputs), numPartitions=1).selectExpr("CAST(id AS INT) AS slot")
@@ -98,9 +99,7 @@ def _neighbour_intervals(in_class: DataFrame, k: int) -> DataFrame:
 def _with_rows_inside(intervals: DataFrame) -> DataFrame:
     """Count the `n_any` other rows of any class in each interval, by sorting its ends in among the values."""
     owner = ["slot", "label", "value", "n", "n_total", "n_same"]
-    marks = intervals.selectExpr(
-        *owner, "stack(3, low, -1, 0L, value, 0, n, high, 1, 0L) AS (place, side, weight)"
-    )
+    marks = intervals.selectExpr(*owner, "stack(3, low, -1, 0L, value, 0, n, high, 1, 0L) AS (place, side, weight)")
     counted = running_totals(marks, ["slot"], ["place", "side", "label", "value"], ["weight"])
     return aggregate(counted.where("side != 0"), owner, "sum(side * weight_before) - 1 AS n_any")
 

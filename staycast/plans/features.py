@@ -11,7 +11,7 @@ from staycast.listings.cleaning import Layout, clean_listings, fit_cleaning
 from staycast.listings.identity import earliest_per_listing, provenance, with_downloads
 from staycast.listings.reports import describe_columns, lineage_records
 from staycast.models.examples import TRAIN
-from staycast.operators.columns import aggregate, text_columns
+from staycast.operators.columns import aggregate, numeric_columns, text_columns
 from staycast.operators.encoding import Encoder, fit_encoder
 from staycast.operators.profiling import category_dictionary
 from staycast.operators.relevance import binned_information, label_correlation
@@ -72,7 +72,11 @@ def prepare(workspace: Workspace, raw: DataFrame, rates: DataFrame, source: str,
         "n_dropped_rows": cleaning.layout.n_distinct_rows - n_prepared,
     }
     logger.info("prepared %d rows; %s", n_prepared, dropped)
-    fitted = {"columns_dtypes": dict(prepared.dtypes), "fill_values": cleaning.fill_values}
+    fitted = {
+        "columns_dtypes": dict(prepared.dtypes),
+        "numeric_columns": numeric_columns(prepared),
+        "fill_values": cleaning.fill_values,
+    }
     workspace.document("metadata").merge(schema_members(cleaning.layout, config) | fitted | dropped)
 
 
@@ -142,7 +146,9 @@ def store_categories(workspace: Workspace, dictionary: DataFrame) -> DataFrame:
     table = workspace.table("categories")
     table.replace(dictionary)
     stored = table.read()
-    sizes = aggregate(stored, ["column_name"], "sum(length(category) + 1) AS n_chars").collect()
+    # A column with more categories than the limit has more characters too, so the others need not be measured.
+    measured = stored.where(f"category_no <= {MAX_INLINE_CATEGORY_CHARS}")
+    sizes = aggregate(measured, ["column_name"], "sum(length(category) + 1) AS n_chars").collect()
     values: dict[str, list[str]] = {name: [] for name, n_chars in sorted(sizes) if n_chars <= MAX_INLINE_CATEGORY_CHARS}
     for row in sorted(stored.where(stored.column_name.isin(list(values))).collect()):
         values[row.column_name].append(row.category)

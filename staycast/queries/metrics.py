@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.evaluation.approximate import estimated_deciles, estimated_ranking_metrics
-from staycast.evaluation.calibration import histogram, quantile_reliability, reliability_errors, uniform_reliability
+from staycast.evaluation.calibration import bin_by_size, bin_by_width, histogram, reliability_curve, reliability_errors
 from staycast.evaluation.curve import as_counts, quantile_edges, score_curve
 from staycast.evaluation.gains import decile_gains
 from staycast.evaluation.ranking import ranking_metrics
@@ -66,17 +66,17 @@ def log_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibration_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reliability curve over ten bins of equal width."""
-    return uniform_reliability(_counts(spark, tables_dir), GROUP)
+    return reliability_curve(bin_by_width(_counts(spark, tables_dir)), GROUP)
 
 
 def calibration_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reliability curve over bins of about equal size."""
-    return quantile_reliability(materialize(_curve(spark, tables_dir)), GROUP)
+    return reliability_curve(bin_by_size(materialize(_curve(spark, tables_dir)), GROUP), GROUP)
 
 
 def calibration_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brier score and expected and maximum calibration error."""
-    return reliability_errors(_counts(spark, tables_dir), GROUP)
+    return reliability_errors(bin_by_width(_counts(spark, tables_dir)), GROUP)
 
 
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer partitions than cores over all of them before costly parsing; leave others alone."""
+    """Deal a scan with fewer partitions than cores over all of them before costly work; leave others alone."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores)
 

@@ -38,7 +38,7 @@ def requested_ids(lookups: DataFrame) -> DataFrame:
 
 def lookup_results(lookups: DataFrame, encoded: DataFrame, model: ServedModel | None) -> DataFrame:
     """The prediction and coordinates of every known listing in each lookup. A popular listing is scored once."""
-    asked = materialize(requested_ids(lookups))
+    asked = requested_ids(materialize(lookups))
     predictions = materialize(predict_encoded(_asked_for(encoded, asked), model).select(*RESULT_COLUMNS))
     return lookup_join(asked, predictions, [ID]).select("request_id", *RESULT_COLUMNS)
 
@@ -48,8 +48,9 @@ def responses(lookups: DataFrame, encoded: DataFrame, model: ServedModel | None)
 
     The entries are regrouped by request, so a group is never larger than the body that it came from.
     """
-    entries = materialize(
-        lookups.where("problem IS NULL")
+    entries = (
+        materialize(lookups)
+        .where("problem IS NULL")
         .selectExpr("request_id", "posexplode_outer(entries) AS (position, entry)")
         .selectExpr("*", f"{parse_id('entry')} AS {ID}")
     )

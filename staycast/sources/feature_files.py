@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a feature set. Ids become bigints with every digit kept; other CSV fields stay text until they are used."""
-    rows = spark.read.parquet(path) if _is_parquet(path) else spark.read.csv(path, **CSV_OPTIONS)
+    rows = spark.read.parquet(path) if _is_parquet(path) else spark.read.csv(path, **CSV_OPTIONS, enforceSchema=False)
     if dict(rows.dtypes).get(ID, "bigint") == "bigint":
         return rows
     return with_columns(rows, {ID: parse_long(f"CAST({ID} AS STRING)")})

@@ -13,7 +13,7 @@ from staycast.listings.rules import MEDIAN_COLUMNS
 from staycast.operators.columns import numeric_columns, rename_if_present, text_columns
 from staycast.operators.encoding import Encoder, fit_encoder, scaler_statistics
 from staycast.operators.imputation import MEAN, MEDIAN, MODE, learn_fill_values
-from staycast.operators.profiling import coerce_numeric, content_digest, null_shares
+from staycast.operators.profiling import approximate_distinct_counts, coerce_numeric, content_digest, null_shares
 from staycast.queries.cleaning import approx_imputation_medians
 from staycast.queries.metadata import approx_category_counts
 from staycast.runtime import local_frame
@@ -120,3 +120,10 @@ def test_estimated_distinct_counts_are_close(spark, tables_dir):
         values = [row[name] for row in listings if row[name] not in (None, *MISSING_MARKERS)]
         assert n_values == len(values)
         assert estimate == pytest.approx(len(set(values)), rel=0.05, abs=2)
+
+
+def test_repeats_and_layout_do_not_change_an_estimated_distinct_count(spark):
+    once = spark.range(30_000, numPartitions=1).selectExpr("string(id) AS many", "string(id % 900) AS few")
+    layouts = [once, once.sortWithinPartitions("many"), once.union(once).repartition(5)]
+    estimates = (approximate_distinct_counts(rows, once.columns).select("approx_distinct") for rows in layouts)
+    assert len({tuple(estimate.collect()) for estimate in estimates}) == 1

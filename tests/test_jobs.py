@@ -118,6 +118,11 @@ def test_contradictory_settings_are_refused(settings):
         Config.from_toml(settings)
 
 
+def test_a_mistyped_tables_folder_is_not_taken_for_an_empty_registry(workspace, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ModelStore(workspace, str(tmp_path / "mistyped"))
+
+
 def test_a_search_makes_the_first_champion_and_a_retraining_challenges_it(spark, workspace, tiny_tables_dir):
     store, config = ModelStore(workspace), Config(n_trials=2, n_folds=2)
     tables = read_table(spark, tiny_tables_dir, "encoded_rows"), read_table(spark, tiny_tables_dir, "occupancy_labels")
