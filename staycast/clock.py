@@ -8,9 +8,8 @@ PARTITION_FORMAT = "%Y%m%d_%H%M%S"
 RUN_NAME_FORMAT = "%Y-%m-%dT%H:%M:%S"
 DOCUMENT_FORMAT = "%Y/%m/%d-%H:%M:%S"
 
-# The same inside a query, whatever the session's time zone. A replayed micro-batch keeps its first time.
+# `utc_now` inside a query, whatever the session's time zone.
 UTC_NOW_SQL = "convert_timezone('UTC', localtimestamp())"
-PARTITION_LABEL_SQL = f"translate(substring(CAST({UTC_NOW_SQL} AS STRING), 1, 19), ' -:', '_')"
 
 
 def utc_now() -> datetime:

@@ -14,7 +14,8 @@ from staycast.models.forest import Forest
 from staycast.models.training import ForestParams
 from staycast.runtime import local_frame
 from staycast.schemas import TABLE_SCHEMAS
-from staycast.sources.locations import Location
+from staycast.sources.locations import Location, file_name
+from staycast.sources.outputs import Document
 from staycast.sources.tables import read_table, table_path
 from staycast.sources.workspace import Workspace
 
@@ -69,18 +70,21 @@ class ModelStore:
         rows = local_frame(self.workspace.spark, finished, TABLE_SCHEMAS["training_runs"])
         self.workspace.log("training_runs").append(key, rows)
 
-    def save_forest(self, run_id: str, forest: Forest, params: ForestParams) -> Forest:
-        """Store a run's forest with its input names and parameters, and return it as loaded again."""
+    def save_forest(self, run_id: str, forest: Forest, params: ForestParams, **notes: str) -> Forest:
+        """Store a run's forest with its input names, parameters and any notes, and return it as loaded again."""
         self.workspace.log("forest_nodes").append(run_id, forest.nodes.selectExpr(f"{literal(run_id)} AS run_id", "*"))
-        description = {"input_names": forest.input_names, "params": asdict(params)}
-        self.workspace.document(f"forests/{run_id}").merge(description)
+        self.description(run_id).merge({"input_names": forest.input_names, "params": asdict(params), **notes})
         return self.load_forest(run_id)
 
+    def description(self, run_id: str) -> Document:
+        """What `save_forest` stored beside a run's nodes."""
+        return self.workspace.document(f"forests/{file_name(run_id)}")
+
     def load_forest(self, run_id: str, input_names: Sequence[str] | None = None) -> Forest:
         """A run's forest. The input names may be omitted for one that `save_forest` stored."""
         own = self.workspace.log("forest_nodes")
         if input_names is None:
-            input_names = self.workspace.document(f"forests/{run_id}").read()["input_names"]
+            input_names = self.description(run_id).read()["input_names"]
         if own.entry(run_id).exists():
             return Forest(own.read(run_id), input_names)
         return Forest(self._given("forest_nodes").where(f"run_id = {literal(run_id)}"), input_names)

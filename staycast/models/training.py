@@ -2,7 +2,7 @@
 
 The trees are fitted as regressions on the 0/1 label. A node's variance is then half its Gini impurity, so the
 splits are those of a Gini classifier and a leaf predicts its share of class 1. MLlib's classifier would merge
-sibling leaves that vote for the same class, which on unbalanced data discards much of the ranking.
+sibling leaves that vote for the same class, which on unbalanced data blurs the ranking.
 """
 
 import math
@@ -100,8 +100,7 @@ class TrainingSet:
         path = scratch_path(spark, "trees")
         with _fitting:
             # `fit` would go on to wrap every tree in a Python object, which takes longer than growing a small one.
-            model = estimator._fit_java(self.rows)
-        model.save(path)
+            estimator._fit_java(self.rows).save(path)
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data")
         return _as_nodes(saved, self.input_names, trees.start, params)
 

@@ -18,6 +18,7 @@ from staycast.session import case_sensitive
 from staycast.sources.feature_files import read_features_with_ids
 from staycast.sources.locations import Location
 from staycast.sources.outputs import LogTable
+from staycast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -28,11 +29,46 @@ RUN_LOG_SCHEMA = """
     n_predicted_high bigint, run_name string, features_uri string, output_path string"""
 
 
+class PredictionTable:
+    """Predictions in Parquet partitions `ts=YYYYmmdd_HHMMSS`, one per run, each appearing whole or not at all."""
+
+    def __init__(self, workspace: Workspace, location: Location) -> None:
+        self.workspace = workspace
+        self._partitions = LogTable(location, key_name="ts")
+
+    def append(self, run_id: str, predictions: DataFrame) -> datetime:
+        """Write a run's partition, unless an earlier attempt did, and return its UTC time."""
+        scored_at = self._claim_time(run_id)
+        self._partitions.append(scored_at.strftime(PARTITION_FORMAT), predictions.select(*PREDICTION_COLUMNS))
+        return scored_at
+
+    def path_of(self, scored_at: datetime) -> str:
+        return self._partitions.entry(scored_at.strftime(PARTITION_FORMAT)).path
+
+    def read(self, scored_at: datetime | None = None) -> DataFrame:
+        """All predictions, or those of one run."""
+        return self._partitions.read(scored_at and scored_at.strftime(PARTITION_FORMAT), PREDICTION_SCHEMA)
+
+    def _claim_time(self, run_id: str) -> datetime:
+        """A second that no other run has used. A retry finds its own again."""
+        memo = self.workspace.progress(run_id, "scored_at")
+        while not memo.exists():
+            now = utc_now()
+            label = now.strftime(PARTITION_FORMAT)
+            claim = self._partitions.location / "_claims" / label
+            if claim.exists() or self._partitions.entry(label).exists():
+                time.sleep(1 - now.microsecond / 1e6)
+            else:
+                claim.write_text(run_id)
+                memo.write_text(label)
+        return datetime.strptime(memo.read_text(), PARTITION_FORMAT)
+
+
 def score_features(store: ModelStore, config: Config, run_key: str) -> DataFrame:
     """Score a feature set, or its test rows if it names splits, and return the predictions as stored.
 
-    The partition appears whole or not at all and is logged only then. If no version holds the configured alias,
-    nothing is written and there are no predictions.
+    The run is logged once its partition is complete. If no version holds the configured alias, nothing is written
+    and there are no predictions.
     """
     workspace, spark = store.workspace, store.workspace.spark
     model = store.resolve(config.model_name, config.model_alias)
@@ -42,15 +78,14 @@ def score_features(store: ModelStore, config: Config, run_key: str) -> DataFrame
 
     run_id = run_id_of(model.name, model.alias, model.version, run_key)
     features_path = config.features_path or workspace.table("encoded").current().path
-    output = LogTable(Location(spark, config.output_path or (workspace.root / "predictions").path), key_name="ts")
-    scored_at = _claim_time(workspace.progress(run_id, "scored_at"), output)
-    partition = scored_at.strftime(PARTITION_FORMAT)
+    folder = Location(spark, config.output_path) if config.output_path else workspace.root / "predictions"
+    output = PredictionTable(workspace, folder)
     with case_sensitive(spark):
         features = read_features_with_ids(spark, features_path)
-        predictions = predict_encoded(features.where(TEST) if "split" in features.columns else features, model)
-        output.append(partition, predictions.select(*PREDICTION_COLUMNS))
+        wanted = features.where(TEST) if "split" in features.columns else features
+        scored_at = output.append(run_id, predict_encoded(wanted, model))
 
-    stored = output.read(partition, PREDICTION_SCHEMA)
+    stored = output.read(scored_at)
     record = stored.selectExpr(
         f"{literal(model.name)} AS model_name",
         f"{literal(model.alias)} AS model_alias",
@@ -60,21 +95,7 @@ def score_features(store: ModelStore, config: Config, run_key: str) -> DataFrame
         "count_if(prediction = 1) AS n_predicted_high",
         f"'predictions_{scored_at.strftime(RUN_NAME_FORMAT)}' AS run_name",
         f"{literal(features_path)} AS features_uri",
-        f"{literal(output.entry(partition).path)} AS output_path",
+        f"{literal(output.path_of(scored_at))} AS output_path",
     )
     workspace.log("prediction_runs").append(run_id, record)
     return stored
-
-
-def _claim_time(memo: Location, output: LogTable) -> datetime:
-    """A second that no other run into this output has used. A retry finds its own again in `memo`."""
-    while not memo.exists():
-        now = utc_now()
-        partition = now.strftime(PARTITION_FORMAT)
-        claim = output.location / "_claims" / partition
-        if claim.exists() or output.entry(partition).exists():
-            time.sleep(1 - now.microsecond / 1e6)
-        else:
-            claim.write_text(memo.path)
-            memo.write_text(partition)
-    return datetime.strptime(memo.read_text(), PARTITION_FORMAT)

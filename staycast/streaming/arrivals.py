@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from staycast.session import scoped_settings
@@ -23,11 +22,11 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, fi
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-    """Process everything that has arrived, batch by batch, and stop. A batch that fails raises here."""
-    checkpoint = workspace.root / "checkpoints" / name
+def catch_up(stream: DataFrame, workspace: Workspace, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Give `handle` everything that has arrived, batch by numbered batch, and stop. A batch that fails raises here."""
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     with scoped_settings(workspace.spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+        query = writer.start(checkpointLocation=(workspace.root / "checkpoints" / name).path)
         try:
             query.awaitTermination()
         finally:
@@ -51,4 +50,4 @@ def append_to_logs(
         finally:
             batch.unpersist()
 
-    catch_up(stream.writeStream.foreachBatch(append), workspace, name)
+    catch_up(stream, workspace, name, append)

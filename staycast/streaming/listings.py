@@ -74,7 +74,7 @@ class LatestListings:
 
     def follow(self, raw: DataFrame) -> DataFrame:
         """Take in the raw listings that have arrived and return the table."""
-        catch_up(raw.writeStream.foreachBatch(self._upsert), self.workspace, "latest_listings")
+        catch_up(raw, self.workspace, "latest_listings", self._upsert)
         return self.read()
 
     def read(self) -> DataFrame:

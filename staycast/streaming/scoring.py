@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from staycast.clock import PARTITION_LABEL_SQL
-from staycast.models.store import ServedModel
+from staycast.models.store import ServedModel, run_id_of
 from staycast.operators.joins import lookup_join
-from staycast.plans.scoring import PREDICTION_COLUMNS, PREDICTION_SCHEMA
-from staycast.runtime import local_frame, materialize
+from staycast.plans.scoring import PredictionTable
+from staycast.runtime import materialize
 from staycast.schemas import ID
 from staycast.serving.lookups import parse_lookups, requested_ids
 from staycast.serving.predictions import predict_encoded
@@ -22,14 +21,15 @@ def score_arrivals(features: DataFrame, model: ServedModel | None, workspace: Wo
 
     Without a model nothing is consumed, so the rows wait for a later call.
     """
-    spark, output = workspace.spark, workspace.root / "streamed_predictions"
+    name = "streamed_predictions"
+    output = PredictionTable(workspace, workspace.root / name)
+
+    def score(batch: DataFrame, batch_no: int) -> None:
+        output.append(run_id_of(name, batch_no), predict_encoded(batch, model))
+
     if model:
-        predictions = predict_encoded(features, model).selectExpr(*PREDICTION_COLUMNS, f"{PARTITION_LABEL_SQL} AS ts")
-        writer = predictions.writeStream.format("parquet").partitionBy("ts").option("path", output.path)
-        catch_up(writer, workspace, "streamed_predictions")
-    if not output.exists():
-        return local_frame(spark, [], PREDICTION_SCHEMA)
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(output.path).select(*PREDICTION_COLUMNS)
+        catch_up(features, workspace, name, score)
+    return output.read()
 
 
 def answer_lookups(

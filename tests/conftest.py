@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from staycast.models import forest
 from staycast.session import build_session, scoped_settings
 from staycast.sources.workspace import Workspace
 
@@ -39,3 +40,10 @@ def many_partitions(spark):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with scoped_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["broadcast", "joined"])
+def either_forest_size(request, monkeypatch):
+    """Run a test as it is, and again as if every forest were too large to broadcast."""
+    if request.param == "joined":
+        monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 0)

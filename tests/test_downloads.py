@@ -1,8 +1,6 @@
 """CSV downloads against Python's own reader. The files built here, the broken ones too, are made up for the tests."""
 
-import csv
 import gzip
-import io
 import re
 from collections import Counter, defaultdict
 
@@ -12,7 +10,8 @@ from staycast.listings.identity import OVERVIEW_COLUMNS
 from staycast.plans.deliveries import merge_deliveries, start_current_listings
 from staycast.queries import ingestion
 from staycast.schemas import LISTING_TYPES
-from staycast.sources.downloads import NULL_SPELLINGS, column_kinds, parse_downloads, read_city_files
+from staycast.sources.downloads import column_kinds, parse_downloads, read_city_files
+from tests.plain_csv import downloaded_records, read_with_python
 from tests.support import assert_same_records, download_table, listing, records, table_of, table_records
 
 AWKWARD_FILE = (
@@ -27,31 +26,9 @@ AWKWARD_RECORDS = [
 ]
 
 
-def read_with_python(text):
-    """The header, and the numbered sound records as dictionaries of text."""
-    header, *rows = list(filter(None, csv.reader(io.StringIO(text or "", newline="")))) or [[]]
-    return header, [
-        (number, {name: value for name, value in zip(header, row, strict=False) if value not in NULL_SPELLINGS})
-        for number, row in enumerate(rows)
-        if len(row) <= len(header)
-    ]
-
-
-def typed(value, kind):
-    try:
-        return value if kind == "string" else {"bigint": int, "double": float}[kind](value)
-    except (TypeError, ValueError):
-        return None
-
-
 @pytest.fixture(scope="module")
 def delivered(tables_dir):
-    return [
-        {name: typed(record.get(name), kind) for name, kind in LISTING_TYPES.items()}
-        | {"file_id": file["file_id"], "record_no": number, "city": file["city"]}
-        for file in table_records(tables_dir, "listing_files")
-        for number, record in read_with_python(file["csv_text"])[1]
-    ]
+    return downloaded_records(tables_dir)
 
 
 def test_downloads_are_read_as_python_reads_them(spark, tables_dir, delivered):

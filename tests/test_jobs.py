@@ -5,8 +5,9 @@ import math
 import re
 from collections import defaultdict
 from dataclasses import replace
+from operator import itemgetter
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from staycast import cli
@@ -16,13 +17,25 @@ from staycast.plans import features as feature_job
 from staycast.plans.nightly import refresh
 from staycast.plans.retraining import retrain
 from staycast.plans.scoring import score_features
-from staycast.queries import cleaning_sql, features, metadata, metadata_sql, predictions
+from staycast.queries import cleaning_sql, features, features_sql, metadata, metadata_sql, predictions, training
+from staycast.schemas import LISTING_TYPES, PASS_THROUGH
 from staycast.session import case_sensitive
 from staycast.sources.feature_files import write_features
 from staycast.sources.locations import Location
 from staycast.sources.outputs import LogTable
 from staycast.sources.tables import read_table, table_path
-from tests.support import assert_same_records, pairwise_auc, records, run_sql, stopping_at, table_records, with_tables
+from tests.plain_csv import downloaded_records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_records,
+    pairwise_auc,
+    records,
+    run_sql,
+    stopping_at,
+    table_of,
+    table_records,
+    with_tables,
+)
 
 
 def first_prepared_rows(tables_dir):
@@ -74,17 +87,24 @@ def test_the_split_takes_each_listings_first_usable_row(spark, tables_dir):
     assert_stratified(listings)
 
 
-def test_the_daily_build_adds_the_downloads_and_standardises_the_train_rows(spark, tables_dir):
-    listings = features.daily_feature_build(spark, tables_dir).toPandas().set_index("listing_id", verify_integrity=True)
-    stored = first_prepared_rows(tables_dir)
-    assert set(stored.index) < set(listings.index)
-    shared = listings.loc[stored.index]
-    unchanged = shared.scrape_id == stored.scrape_id
-    assert (shared.scrape_id <= stored.scrape_id).all() and shared.price[unchanged].equals(stored.price[unchanged])
+def test_the_daily_build_equals_cleaning_and_encoding_stored_and_downloaded_rows_together(spark, tables_dir, tmp_path):
+    downloaded = sorted(downloaded_records(tables_dir), key=itemgetter("file_id"))
+    keyed = [row for row in table_records(tables_dir, "listings") + downloaded if row["id"] and row["scrape_id"]]
+    distinct = sorted({itemgetter(*LISTING_TYPES)(row): row for row in keyed}.values(), key=itemgetter("scrape_id"))
+    # With a scrape of its own for every row, in order of precedence, the SQL for stored listings applies.
+    renumbered = table_of(spark, "listings", [row | {"scrape_id": place} for place, row in enumerate(distinct)])
+    expected = first_prepared_rows(with_tables(tables_dir, tmp_path / "raw", listings=renumbered))
+
+    built = features.daily_feature_build(spark, tables_dir)
+    listings = built.toPandas().set_index("listing_id", verify_integrity=True).sort_index()
     assert_stratified(listings)
-    numeric = np.array(listings.features[listings.split == "train"].tolist(), dtype=float)[:, :20]
-    assert np.nanmean(numeric, axis=0) == pytest.approx(0, abs=1e-9)
-    assert np.nanstd(numeric, axis=0) == pytest.approx(1)
+    assert listings[["price", "high_occupancy"]].equals(expected[["price", "high_occupancy"]])
+    assert list(listings.scrape_id) == [distinct[place]["scrape_id"] for place in expected.scrape_id]
+
+    divided = expected.assign(split=listings.split, lat=expected.latitude, lon=expected.longitude).reset_index()
+    feature_rows = spark.createDataFrame(pa.Table.from_pandas(divided))
+    split_dir = with_tables(tables_dir, tmp_path / "split", feature_rows=feature_rows)
+    assert_matches_sql(built.select(*PASS_THROUGH, "features"), features_sql.ENCODED_FEATURES, split_dir)
 
 
 def test_the_command_line_takes_settings_and_resumes_at_the_unfinished_stage(workspace, tiny_tables_dir, tmp_path):
@@ -171,6 +191,13 @@ def test_the_nightly_chain_resumes_without_a_second_version_or_repeated_predicti
     assert pairwise_auc(scored.high_occupancy, scored.score) > 0.7
 
 
+def test_a_stored_champion_that_is_not_beaten_scores_the_nights_test_set(spark, tables_dir, tmp_path):
+    unbeatable = read_table(spark, tables_dir, "training_runs").selectExpr("* EXCEPT (test_auc)", "1D AS test_auc")
+    scored = training.nightly_refresh(spark, with_tables(tables_dir, tmp_path, training_runs=unbeatable)).toPandas()
+    assert set(scored.model_version) == {ModelStore.over_tables(spark, tables_dir).resolve().version}
+    assert pairwise_auc(scored.high_occupancy, scored.score) > 0.7
+
+
 def test_scoring_reads_csv_keeps_earlier_partitions_and_leaves_none_after_a_failure(
     spark, workspace, tiny_tables_dir, tmp_path
 ):

@@ -35,6 +35,7 @@ def stopping_before_the_report():
     return stopping_at(LogTable, "append", lambda log, *_: "/reports/" in log.location.path)
 
 
+@pytest.mark.usefixtures("either_forest_size")
 def test_rows_are_scored_once_and_a_failed_batch_shows_nothing(spark, workspace, deliver, champion, tiny_tables_dir):
     encoded = read_table(spark, tiny_tables_dir, "encoded_rows")
     train, test = encoded.where("split = 'train'"), encoded.where("split = 'test'")
