@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from staycast.functions.parsing import matches
 from staycast.functions.sql import literal, literals
 
 # Whole cells that stand for "no value" in the raw store.
@@ -10,6 +11,7 @@ MISSING_MARKERS = ("", ".", "-", "N/A")
 
 # What becomes a space, in this order: tags without a line feed inside, non-ASCII runs, and runs of white space.
 _MARKUP_PATTERNS = (r"<[^>\n]*>", r"[^\x00-\x7F]+", r"\s+")
+_PRINTABLE_ASCII = "(?>[ -~]*)"
 _OUTSIDE_SLUG = "[^a-z0-9]+"
 _LIST_PUNCTUATION = r"""[\[\]'"]"""
 
@@ -21,9 +23,12 @@ def null_if_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
 
 def strip_markup(text: str) -> str:
     """Pure ASCII text: tags, non-ASCII runs and white space collapse into single spaces, and the ends are trimmed."""
+    stripped = text
     for pattern in _MARKUP_PATTERNS:
-        text = f"regexp_replace({text}, {literal(pattern)}, ' ')"
-    return f"trim({text})"
+        stripped = f"regexp_replace({stripped}, {literal(pattern)}, ' ')"
+    # Most cells hold nothing to replace, which is far cheaper to find out than to try.
+    is_plain = f"{matches(text, _PRINTABLE_ASCII)} AND NOT contains({text}, '<') AND NOT contains({text}, '  ')"
+    return f"trim(IF({is_plain}, {text}, {stripped}))"
 
 
 def list_tokens(text: str) -> str:

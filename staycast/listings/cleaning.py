@@ -9,10 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from staycast.functions.parsing import parse_flag
 from staycast.functions.sql import quote
+from staycast.functions.text import strip_markup
 from staycast.listings import rules
 from staycast.listings.identity import copy_key, distinct_rows, earliest_per_listing, provenance, without_copies
-from staycast.operators.columns import rename_if_present, with_columns
+from staycast.operators.columns import map_columns, rename_if_present, with_columns
 from staycast.operators.encoding import distinct_tokens, multi_hot
 from staycast.operators.imputation import fill_gaps, learn_fill_values
 from staycast.operators.joins import lookup_join
@@ -71,7 +73,8 @@ def clean_listings(raw: DataFrame, rates: DataFrame, cleaning: Cleaning) -> Data
 
     Flag names can differ in case alone, so build and write the result under `session.case_sensitive`.
     """
-    rows = _apply_rules(without_copies(raw.where(rules.IS_USABLE)), rates, cleaning.fill_values)
+    usable = without_copies(raw.where(rules.IS_USABLE))
+    rows = _apply_rules(usable, rates, cleaning.fill_values, wanted=cleaning.layout.columns)
     flagged = multi_hot(rows, rules.VERIFICATION_FLAGS, cleaning.layout.flag_names)
     return flagged.selectExpr(*map(quote, cleaning.layout.columns), *provenance(raw))
 
@@ -80,7 +83,8 @@ def clean_features(raw: DataFrame, rates: DataFrame, features: Sequence[str] = F
     """Keys, `features` and target of each listing's first prepared row, read from only the columns they need."""
     fill_values = _learn_fill_values(raw, [name for name in features if name in rules.FILL_STRATEGIES])
     earliest = earliest_per_listing(raw.where(rules.IS_USABLE), key="id")
-    return _apply_rules(earliest, rates, fill_values).selectExpr(ID, "scrape_id", *features, TARGET, *provenance(raw))
+    rows = _apply_rules(earliest, rates, fill_values, wanted=features)
+    return rows.selectExpr(ID, "scrape_id", *features, TARGET, *provenance(raw))
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
@@ -99,6 +103,12 @@ def imputed_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_gaps(completed_rows(raw, columns), _learn_fill_values(raw, columns))
 
 
+def polish(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The last step for text columns: markup is stripped, and those that are flags become 0 or 1."""
+    flags = {name: parse_flag(name) for name in columns if name in rules.FLAG_COLUMNS}
+    return with_columns(map_columns(rows, columns, strip_markup), flags)
+
+
 def in_dollars(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Divide the numeric `price` by its city's `rate`, 1 if it has none; add `local_price` and `log_price`."""
     rate = "coalesce(rate, 1D)"
@@ -113,11 +123,13 @@ def _learn_fill_values(raw: DataFrame, columns: Sequence[str]) -> dict[str, floa
     return learn_fill_values(completed_rows(raw, columns), strategies) if columns else {}
 
 
-def _apply_rules(raw: DataFrame, rates: DataFrame, fill_values: Mapping[str, float | str | None]) -> DataFrame:
+def _apply_rules(
+    raw: DataFrame, rates: DataFrame, fill_values: Mapping[str, float | str | None], wanted: Sequence[str]
+) -> DataFrame:
     return (
         raw.selectExpr(*(f"{rules.completed(name)} AS {name}" for name in LISTING_TYPES), *provenance(raw))
         .transform(fill_gaps, fill_values)
-        .transform(with_columns, {name: rules.polished(name) for name in rules.TEXT_COLUMNS})
+        .transform(polish, [name for name in rules.TEXT_COLUMNS if name in ("city", *wanted)])
         .transform(in_dollars, rates)
         .transform(with_columns, {TARGET: rules.HIGH_OCCUPANCY})
         .transform(rename_if_present, "id", ID)

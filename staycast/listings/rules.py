@@ -1,7 +1,7 @@
 """The cleaning rules that look at a single raw row, as SQL expressions."""
 
-from staycast.functions.parsing import first_digits, parse_flag, parse_money, parse_percent
-from staycast.functions.text import list_tokens, null_if_missing, strip_markup, word_tokens
+from staycast.functions.parsing import first_digits, parse_money, parse_percent
+from staycast.functions.text import list_tokens, null_if_missing, word_tokens
 from staycast.operators.imputation import MEAN, MEDIAN, MODE
 from staycast.schemas import LISTING_TYPES, REVIEW_SCORES
 
@@ -52,11 +52,6 @@ def completed(name: str) -> str:
     return f"coalesce({parsed(name)}, {fallback})"
 
 
-def polished(name: str) -> str:
-    """The last step for a text column: markup is stripped, and a flag becomes 0 or 1."""
-    return parse_flag(strip_markup(name)) if name in FLAG_COLUMNS else strip_markup(name)
-
-
 IS_USABLE = " AND ".join(f"{parsed(name)} IS NOT NULL" for name in REQUIRED_COLUMNS)
 AMENITY_TOKENS = word_tokens(parsed("amenities"))
 VERIFICATION_FLAGS = (

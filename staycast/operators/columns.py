@@ -1,13 +1,13 @@
 """Reshaping of columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from staycast.functions.sql import literal, quote
+from staycast.functions.sql import literal, quote, quote_all
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -28,6 +28,15 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def map_columns(rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+    """Apply one SQL `rule` to several columns of one type.
+
+    The rule stands in the plan once rather than once per column, which keeps the generated code short.
+    """
+    mapped = rows.selectExpr("*", f"transform(array({quote_all(columns)}), cell -> {rule('cell')}) AS _mapped")
+    return with_columns(mapped, {name: f"_mapped[{index}]" for index, name in enumerate(columns)}).drop("_mapped")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Group by `keys`, or by nothing, and compute aggregates given as SQL expressions."""
     return rows.groupBy(*[F.expr(key) for key in keys]).agg(*[F.expr(measure) for measure in measures])

@@ -19,7 +19,7 @@ from staycast.operators.sampling import class_balance, class_counts, stratified_
 from staycast.operators.vectors import input_columns
 from staycast.runtime import concurrently, materialize
 from staycast.schemas import ID, PASS_THROUGH, TARGET
-from staycast.session import case_sensitive
+from staycast.session import case_sensitive, wide_rows
 from staycast.sources.downloads import download_problems, parse_downloads, sound_records
 from staycast.sources.tables import read_table, table_path
 from staycast.sources.workspace import Workspace
@@ -60,7 +60,8 @@ def prepare(workspace: Workspace, raw: DataFrame, rates: DataFrame, source: str,
     cleaning = fit_cleaning(raw, config.features)
     table, lineage = workspace.table("prepared"), workspace.log("lineage")
     with case_sensitive(workspace.spark):
-        table.replace(clean_listings(raw, rates, cleaning))
+        with wide_rows(workspace.spark):
+            table.replace(clean_listings(raw, rates, cleaning))
         prepared = table.read()
         n_prepared, _, _ = concurrently(
             prepared.count,

@@ -6,7 +6,6 @@ from staycast.clock import new_run_key
 from staycast.config import Config
 from staycast.listings import cleaning, reports, rules
 from staycast.listings.identity import distinct_rows, first_appearances
-from staycast.operators.columns import with_columns
 from staycast.operators.encoding import distinct_tokens, multi_hot
 from staycast.operators.imputation import fit_fill_values
 from staycast.operators.profiling import approximate_medians
@@ -63,14 +62,14 @@ def fill_listing_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = [name for name in rules.FLAG_COLUMNS if name not in rules.FILL_STRATEGIES]
     raw = read_table(spark, tables_dir, "listings")
     rows = cleaning.completed_rows(raw, [*rules.REVIEW_DATES, "has_availability", *flags])
-    return with_columns(rows, {name: rules.polished(name) for name in flags})
+    return cleaning.polish(rows, flags)
 
 
 def strip_listing_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and free text of each distinct row without tags, non-ASCII characters or surplus white space."""
     texts = ["name", "host_name", *rules.FREE_TEXT_COLUMNS]
     rows = cleaning.completed_rows(read_table(spark, tables_dir, "listings"), texts)
-    return with_columns(rows, {name: rules.polished(name) for name in texts})
+    return cleaning.polish(rows, texts)
 
 
 def verification_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

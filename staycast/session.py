@@ -45,3 +45,8 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep columns apart whose names, taken from the data, differ only in case (`verif_email`, `verif_Email`)."""
     return scoped_settings(spark, {"spark.sql.caseSensitive": "true"})
+
+
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Generate code operator by operator. Fused over 80 rewritten columns, it runs at about half the speed."""
+    return scoped_settings(spark, {"spark.sql.codegen.wholeStage": "false"})
