@@ -79,7 +79,7 @@ class LicenseScanner:
         self,
         templates: Sequence[Template] | None = None,
         cues: str = CUES,
-        min_saving: float = 0.5,
+        min_saving: float = 0.15,
         min_agreement: float = 0.85,
     ) -> None:
         self.templates = standard_templates() if templates is None else list(templates)
@@ -180,8 +180,9 @@ def _spelled(words: list[str]) -> bytes:
 
 
 def _padded(block: bytes) -> bytes:
-    """Zstandard stores a block as it is unless it shrinks by enough, and seeks no match in the last bytes."""
-    return block + bytes(64)
+    """Zstandard stores, entropy-codes or leaves unmatched the end of a tiny input by thresholds whose effects would
+    drown a short notice's saving. A fixed tail of literals and zeros puts every block on the same side of them."""
+    return block + bytes(range(128, 192)) + bytes(64)
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
