@@ -1,9 +1,16 @@
 """The labelled texts that classifiers are fitted on."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.blocks import whole_text
+from staycast.llm.blocks import list_rows, map_blocks, whole_text
+from staycast.llm.similarity_sketch import sketch_sets
+from staycast.llm.words import shingle_sets
+from staycast.runtime import materialize
+
+_SKETCH_BINS = 4
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
@@ -21,3 +28,21 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     joined = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return joined.select(whole_text().alias("text"), "label").distinct()
+
+
+def without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin out the result of `labelled_texts` to about one of each group of near copies.
+
+    Otherwise every rare word of a much-copied text would look like a cause of its label. A text stays if it comes
+    first among those that share its value in all bins of a small similarity sketch but one.
+    """
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        values = sketch_sets(*shingle_sets(texts, 5), _SKETCH_BINS).view(np.int64)
+        return list_rows(values.ravel(), np.arange(len(texts) + 1) * _SKETCH_BINS)
+
+    keyed = examples.withColumn("digest", F.xxhash64("text", "label"))
+    values = keyed.select("digest", "label", F.explode_outer(map_blocks(sketch, F.col("text"), "array<bigint>")))
+    firsts = values.groupBy("label", "col").agg(F.min("digest").alias("digest"))
+    originals = firsts.groupBy("digest").count().where(F.col("count") >= _SKETCH_BINS - 1)
+    return keyed.join(F.broadcast(materialize(originals)), "digest", "semi").drop("digest")

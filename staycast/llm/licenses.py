@@ -26,7 +26,14 @@ from staycast.llm.license_templates import Template, standard_templates
 CUES = "licen[cs]|copyright|reserved|permission|redistribut|unencumbered|commons|gpl|\\bcc0?\\b"
 # Words that do not matter to a notice, other spellings, and words whose gain or loss makes it another notice.
 FILLER_WORDS = frozenset({"a", "an", "of", "terms", "the", "v", "version"})
-SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
+SPELLINGS = {
+    "agplv": "agpl",
+    "gplv": "gpl",
+    "lgplv": "lgpl",
+    "licence": "license",
+    "licenced": "licensed",
+    "noderivs": "noderivatives",
+}
 NEGATIONS = frozenset({"never", "no", "not"})
 DECISIVE_WORDS = NEGATIONS | {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
 

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from staycast.llm.blocks import list_rows, map_blocks, row_numbers, row_totals, struct_rows, whole_text
 from staycast.llm.boosting import sigmoid
 from staycast.llm.crf import SpanTagger, Tokens, fit_tagger, tokenize
-from staycast.llm.examples import labelled_texts
+from staycast.llm.examples import labelled_texts, without_near_copies
 from staycast.llm.weak_labels import SPANS_TYPE, find_cues, label_passages
 from staycast.runtime import materialize
 
 MIN_TOXICITY = 0.5
 # Added to a text's length in tokens, so that one doubtful word does not make a very short text dense in abuse.
 LENGTH_PRIOR = 50
+# Marginals count only above this, or those of harmless words would add up to abuse in a long text.
+NOISE_FLOOR = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, and the logistic weights that turn its expected number and density of toxic tokens into a score."""
+    """A tagger, and the logistic weights that turn the peak and the density of its marginals into a score."""
 
     tagger: SpanTagger
     calibration: np.ndarray
@@ -44,7 +46,7 @@ def fit_toxicity_model(
     Pass a `tagger` if there are hand-marked spans to fit one on; otherwise token labels are inferred from the labels
     of the documents. Null labels are ignored, and without any label the model finds nothing toxic.
     """
-    examples = materialize(labelled_texts(docs, labels, max_rows))
+    examples = without_near_copies(materialize(labelled_texts(docs, labels, max_rows)))
     tagger = tagger or fit_span_tagger(label_passages(examples, find_cues(examples)))
 
     def evidence_lists(texts: pa.Array) -> pa.Array:
@@ -97,15 +99,16 @@ def _assessment(model: ToxicityModel) -> Column:
 
 
 def _evidence(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """Per text: a constant, and the logarithms of the expected number and percentage of toxic tokens."""
-    expected = row_totals(marginals, tokens.offsets)
+    """Per text: a constant, and on log scales the certainty of the worst token and the percentage of toxic ones."""
+    expected = row_totals(np.maximum(marginals - NOISE_FLOOR, 0) / (1 - NOISE_FLOOR), tokens.offsets)
     percentage = 100 * expected / (np.diff(tokens.offsets) + LENGTH_PRIOR)
-    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(percentage)])
+    peak = row_totals(marginals, tokens.offsets, np.maximum)
+    return np.column_stack([np.ones(len(expected)), -np.log1p(-0.999 * peak), np.log1p(percentage)])
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, l2: float = 0.3, n_steps: int = 25) -> np.ndarray:
     """Logistic regression by Newton's method, drawn towards weights that call a text without toxic tokens clean."""
-    prior, weights = np.array([-3.0, 1.0, 3.0]), np.zeros(3)
+    prior, weights = np.array([-3.0, 0.5, 3.0]), np.zeros(3)
     for _ in range(n_steps):
         fitted = sigmoid(evidence @ weights)
         curvature = (evidence.T * fitted * (1 - fitted)) @ evidence + l2 * np.eye(3)
