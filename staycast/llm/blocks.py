@@ -5,6 +5,7 @@ row starts, followed by the total.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,14 @@ ROW_OVERHEAD_BYTES = 256
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+class BuiltPerTask:
+    """For kernels whose cached properties hold native objects: these are not pickled, and each task builds its own."""
+
+    def __getstate__(self) -> dict:
+        cached = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text and malformed bytes as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

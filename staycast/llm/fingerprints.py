@@ -19,6 +19,8 @@ WIDTH = 8
 RETRY_WIDTHS = tuple(WIDTH * 8**retry for retry in range(1, 13))
 PEELING_STEPS = 24
 
+_CELL_FIELDS = ("place", "count", "digest", "check")
+
 
 def sketch_text(text: Column) -> Column:
     """A struct of the paragraph `digests` of a whole text and their `cells`. A null text has no paragraphs."""
@@ -49,7 +51,8 @@ def reconcile(old: Column, new: Column) -> Column:
     """The digests `removed` from and `added` to the sketch `old` by the sketch `new`, and their `likeness`.
 
     Where peeling gets stuck, both are sketched again eight times as wide; `width` tells where it went through.
-    Likeness is the share of all their paragraphs that both have, and 1 if neither has any.
+    Likeness is the share of all their paragraphs that both have, and 1 if neither has any. Select the sketches first
+    and pass them by name, as each is used many times.
     """
 
     def retry(found: Column, width: Column) -> Column:
@@ -78,14 +81,13 @@ def compare_versions(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
         docs.select("doc_id", sketch_text(F.col("text")).alias(name)).repartition("doc_id").distinct()
         for docs, name in ((old_docs, "old"), (new_docs, "new"))
     )
-    versions = (F.coalesce(name, sketch_text(F.lit(""))) for name in ("old", "new"))
-    changes = old.join(new, "doc_id", "full").select("doc_id", reconcile(*versions).alias("changes"))
+    versions = old.join(new, "doc_id", "full").withColumns(
+        {name: F.coalesce(name, sketch_text(F.lit(""))) for name in ("old", "new")}
+    )
+    changes = versions.select("doc_id", reconcile(F.col("old"), F.col("new")).alias("changes"))
     return changes.select("doc_id", "changes.*")
 
 
-_CELL_FIELDS = ("place", "count", "digest", "check")
-
-
 def _cell(*values: Column) -> Column:
     return record(**{name: value.cast("bigint") for name, value in zip(_CELL_FIELDS, values, strict=True)})
 

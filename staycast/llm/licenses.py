@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from staycast.llm.blocks import map_blocks, whole_text
+from staycast.llm.blocks import BuiltPerTask, map_blocks, whole_text
 from staycast.llm.license_templates import Template, standard_templates
 
 # A block is a candidate if one of its words matches this; every template must.
@@ -75,7 +75,7 @@ class _Dictionary:
         self.full_saving = len(plain.compress(_padded(wording))) - len(self.compressor.compress(_padded(wording)))
 
 
-class LicenseScanner:
+class LicenseScanner(BuiltPerTask):
     """Confirms a template if at least `min_agreement` of its and the notice's words are shared, in order.
 
     Those that differ must not include a number or a decisive word. Templates are tried if they save at least

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from staycast.llm.backtracking import BacktrackingSplitter
-from staycast.llm.blocks import binary_rows, flat_bytes, map_blocks, struct_rows, whole_text
+from staycast.llm.blocks import BuiltPerTask, binary_rows, flat_bytes, map_blocks, struct_rows, whole_text
 from staycast.llm.token_ids import ID_BYTES, ID_TYPE, SegmentCache, byte_pairs, pack_ids
 
 SPACE_MARK = "▁"
@@ -22,7 +22,7 @@ _PROBE = "  Ｆull-width ﬁt,\tunbelievably  OVERCOMPLICATED tokenizations \U0
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
-class PieceCodec:
+class PieceCodec(BuiltPerTask):
     """A BPE model with byte fallback that keeps white space and does not normalise; other models are refused."""
 
     def __init__(self, model_path: str) -> None:

@@ -63,8 +63,8 @@ def test_own_templates_need_a_cue():
         LicenseScanner(own)
 
 
-def test_the_end_of_a_long_text_is_scanned(spark):
-    row = scan_licenses(documents(spark, [f"{LONG_TEXT} é under CC BY 4.0"])).first()
+def test_the_end_of_a_long_text_is_scanned(spark, scanner):
+    row = scan_licenses(documents(spark, [f"{LONG_TEXT} é under CC BY 4.0"]), scanner).first()
     assert (row.licenses, row.findings[0].start) == (["CC-BY-4.0"], len(LONG_TEXT) + 3)
 
 
