@@ -77,7 +77,12 @@ def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, width: int, residuals: np.ndarray, curvatures: np.ndarray, params: BoostingParams
+    bins: np.ndarray,
+    nodes: np.ndarray,
+    width: int,
+    residuals: np.ndarray,
+    curvatures: np.ndarray,
+    params: BoostingParams,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of the `width` nodes of a level, the feature to split on and the last bin that goes left."""
     cells = nodes * params.n_bins + bins

@@ -17,7 +17,7 @@ class CentroidGraph:
 
     @classmethod
     def over(cls, centroids: np.ndarray) -> "CentroidGraph":
-        """Link each centroid to near ones in different directions, and to the next in a ring so that all are reached."""
+        """Link each centroid to near ones in different directions, and all in a ring so that none is cut off."""
         near, distances = nearest(centroids, centroids, 2 * GRAPH_DEGREE + 1)
         diverse_first = np.argsort(~unshadowed(centroids, near[:, 1:], distances[:, 1:]), axis=1, kind="stable")
         chosen = np.take_along_axis(near[:, 1:], diverse_first[:, :GRAPH_DEGREE], axis=1)
@@ -42,7 +42,8 @@ class CentroidGraph:
             best = beam[rows, np.where(done, np.inf, distances).argmin(axis=1)[:, None]]
             expanded[rows, best] = True
             reached = self.neighbours[best[:, 0]]
-            fresh = np.where(seen[rows, reached], np.inf, np.linalg.norm(self.centroids[reached] - queries[:, None], axis=2))
+            fresh = np.linalg.norm(self.centroids[reached] - queries[:, None], axis=2)
+            fresh[seen[rows, reached]] = np.inf
             seen[rows, reached] = True
             beam, distances = np.hstack([beam, reached]), np.hstack([distances, fresh])
             closest = np.argsort(distances, axis=1, kind="stable")[:, :width]

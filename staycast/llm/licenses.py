@@ -97,7 +97,8 @@ class LicenseScanner(BuiltPerTask):
 
     def scan(self, texts: pa.Array) -> pa.Array:
         has_cue = pc.match_substring_regex(texts, self.cues.pattern, ignore_case=True).to_pylist()
-        return pa.array([self.findings(texts[at].as_py()) if cued else [] for at, cued in enumerate(has_cue)], _FINDINGS)
+        found = [self.findings(texts[at].as_py()) if cued else [] for at, cued in enumerate(has_cue)]
+        return pa.array(found, _FINDINGS)
 
     def findings(self, text: str) -> list[Finding]:
         """The notices in the order of the text. Of those that overlap, the one with the most agreeing words stays."""
@@ -208,4 +209,5 @@ def _densest(runs: list[Match]) -> list[Match]:
 
 
 def _precedence(found: Finding) -> tuple[int, int, int, str]:
-    return len(found.missing_words + found.added_words) - found.matched_words, -found.saved_bytes, found.start, found.license
+    agreement = found.matched_words - len(found.missing_words) - len(found.added_words)
+    return -agreement, -found.saved_bytes, found.start, found.license

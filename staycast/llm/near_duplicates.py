@@ -24,6 +24,7 @@ from staycast.llm.components import connected_components
 from staycast.llm.overlaps import label_tiles
 from staycast.llm.similarity_sketch import band_keys, bands_needed, sketch_sets
 from staycast.llm.words import shingle_sets
+from staycast.operators.columns import aggregate
 from staycast.operators.joins import lookup_join
 from staycast.runtime import materialize
 
@@ -73,7 +74,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = materialize(
-        linkable.groupBy("digest", "n_shingles", "buckets").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        aggregate(linkable, ["digest", "n_shingles", "buckets"], "min(doc_id) AS doc_id", "count(*) AS n")
     )
     copied = originals.where("n > 1").select("digest", F.col("doc_id").alias("label"))
     copy_links = linkable.select("digest", "doc_id").join(copied, "digest").select("doc_id", "label")
@@ -100,11 +101,11 @@ def _near_links(texts: DataFrame, originals: DataFrame, similarity: Similarity)
     candidates = lookup_join(texts, materialize(_home_tiles(members)), ["doc_id"])
     packed = map_blocks(similarity.packed_sets, whole_text(), "binary")
     sets = materialize(candidates.select("doc_id", "tiles", packed.alias("shingles")))
-    placed = sets.selectExpr("doc_id", "shingles", "inline(tiles)").selectExpr("*", "explode(sequence(low, high)) AS block")
+    placed = sets.selectExpr("*", "inline(tiles)").selectExpr("*", "explode(sequence(low, high)) AS block")
     labels = materialize(label_tiles(placed, ["home", "block"], similarity.percent))
     links = labels.select("doc_id", "label")
 
-    standing = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.min(F.struct("home", "block")).alias("tile"))
+    standing = aggregate(labels, ["doc_id"], "min(label) AS label", "min(struct(home, block)) AS tile")
     unsettled = _in_unsettled_buckets(members.drop("pivot").join(standing, "doc_id"))
     if unsettled.isEmpty():
         return links

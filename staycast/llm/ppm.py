@@ -55,7 +55,8 @@ def build_tree(counted: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
             remaining = 1 - np.bincount(owners, lower_counts[suffixes]) / lower_totals[suffixes[firsts]]
         else:
             remaining = 1 - n_symbols / 256
-        levels.append(Level(ngrams, np.log2(totals[owners] / counts), contexts, np.log2(totals / n_symbols * remaining)))
+        escape_bits = np.log2(totals / n_symbols * remaining)
+        levels.append(Level(ngrams, np.log2(totals[owners] / counts), contexts, escape_bits))
         lower_counts, lower_totals = counts, totals[owners]
     return levels
 

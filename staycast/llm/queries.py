@@ -99,7 +99,8 @@ def _labels_held_out() -> Column:
 
 
 def _training_labels(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, "labels").where(~_labels_held_out()).select("doc_id", F.col(name).alias("label"))
+    labels = read_table(spark, tables_dir, "labels")
+    return labels.where(~_labels_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
 def _marked(results: DataFrame, held_out: Column) -> DataFrame:

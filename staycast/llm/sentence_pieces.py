@@ -44,7 +44,8 @@ class PieceCodec(BuiltPerTask):
 
         # Text may be cut before any character whose first byte never follows the byte before it within a piece.
         self._separable = np.arange(2**16) & 0xC0 != 0x80
-        self._separable[[first << 8 | second for piece in self._ids for first, second in pairwise(piece.encode())]] = False
+        within_pieces = [first << 8 | second for piece in self._ids for first, second in pairwise(piece.encode())]
+        self._separable[within_pieces] = False
         self._cache = SegmentCache()
         if self._to_ids(BacktrackingSplitter(self._scores).split(f" {_PROBE}")) != model.encode(_PROBE):
             raise ValueError(f"{model_path} is not a BPE model with byte fallback and without normalisation")

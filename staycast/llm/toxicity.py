@@ -66,7 +66,8 @@ def fit_span_tagger(passages: DataFrame, max_rows: int = 40_000) -> SpanTagger:
     Each has a `text` and its toxic `spans`, as `start` and exclusive `end` in characters from 0; null means none.
     A token is toxic if it starts within a span.
     """
-    marked = passages.select(whole_text().alias("text"), F.array_compact(F.col("spans").cast(SPANS_TYPE)).alias("spans"))
+    known_spans = F.array_compact(F.col("spans").cast(SPANS_TYPE))
+    marked = passages.select(whole_text().alias("text"), known_spans.alias("spans"))
     sample = marked.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
     tokens, spans = tokenize(sample["text"].combine_chunks()), sample["spans"].combine_chunks()
     places = row_numbers(tokens.offsets) << 32 | tokens.starts

@@ -41,7 +41,8 @@ def _walk(nodes: DataFrame) -> DataFrame:
     turns = parents.selectExpr("stack(2, 2 * eldest, 2 * serial, 2 * serial + 1, 2 * youngest + 1) AS (step, previous)")
     turns = turns.where("step IS NOT NULL").withColumn("turns", F.lit(True))
     sizes = materialize(nodes.groupBy("group").agg((2 * F.count("*")).alias("n_steps")))
-    steps = lookup_join(nodes, sizes, ["group"]).selectExpr("explode(array(2 * serial, 2 * serial + 1)) AS step", "n_steps")
+    sized = lookup_join(nodes, sizes, ["group"])
+    steps = sized.selectExpr("explode(array(2 * serial, 2 * serial + 1)) AS step", "n_steps")
     return steps.join(turns, "step", "left").selectExpr(
         "step",
         "n_steps",

@@ -12,10 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.llm.blocks import list_rows, offsets_of
 from staycast.llm.centroids import CentroidGraph, balanced_centroids, nearest, squared_distances, unshadowed
+from staycast.operators.columns import aggregate
 from staycast.runtime import local_frame, materialize
 
 logger = logging.getLogger(__name__)
@@ -120,12 +123,13 @@ def build_index(vectors: DataFrame, n_vectors: int, n_dimensions: int, params: I
     @F.arrow_udf("array<bigint>")
     def posting_lists(embeddings: pa.Array) -> pa.Array:
         near, distances = nearest(_matrix(embeddings), centroids, params.replicas)
+        # A copy is wasted on a list whose centroid lies close to one already chosen, as queries visit the two together.
         chosen = (distances <= params.boundary_ratio * distances[:, :1]) & unshadowed(centroids, near, distances / 2)
-        return pa.ListArray.from_arrays(np.insert(chosen.sum(axis=1).cumsum(), 0, 0), near[chosen])
+        return list_rows(near[chosen], offsets_of(chosen.sum(axis=1)))
 
     posted = materialize(vectors.withColumn("lists", posting_lists("embedding")))
     entries = posted.selectExpr("posexplode(lists) AS (rank, list)")
-    counts = entries.groupBy("list").agg(F.count("*").alias("all"), F.count_if(F.col("rank") == 0).alias("home")).toArrow()
+    counts = aggregate(entries, ["list"], "count(*) AS all", "count_if(rank = 0) AS home").toArrow()
     sizes = (np.bincount(counts["list"], counts[name], len(centroids)).astype(np.int64) for name in ("all", "home"))
     return VectorIndex(posted, CentroidGraph.over(centroids), *sizes, params)
 
@@ -161,14 +165,15 @@ def search_index(index: VectorIndex, queries: DataFrame, router: Router, k: int)
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists = router.select(_matrix(batch["embedding"]))
-            yield batch.append_column("lists", pa.ListArray.from_arrays(np.searchsorted(rows, range(len(batch) + 1)), lists))
+            yield batch.append_column("lists", list_rows(lists, np.searchsorted(rows, range(len(batch) + 1))))
 
     block_size = index.params.block_size
     routed = materialize(queries.mapInArrow(route, index.vectors.schema))
-    visits, postings = (rows.selectExpr("vec_id", "embedding", "explode(lists) AS list") for rows in (routed, index.vectors))
+    visits, postings = (rows.selectExpr("*", "explode(lists) AS list") for rows in (routed, index.vectors))
     shards = pa.table({"list": np.arange(len(index.list_sizes)), "n_shards": -(-index.list_sizes // block_size)})
     crowds = visits.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias("n_crowds"))
-    layout = F.broadcast(materialize(crowds.join(queries.sparkSession.createDataFrame(shards), "list").where("n_shards > 0")))
+    filled = queries.sparkSession.createDataFrame(shards).where("n_shards > 0")
+    layout = F.broadcast(materialize(crowds.join(F.broadcast(filled), "list")))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.join(layout, "list").selectExpr(
@@ -216,4 +221,4 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pa.compute.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)
+    return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)

@@ -31,7 +31,8 @@ def junk(generator, text):
 def documents(spark, texts):
     """`doc_id` and `text` from texts, numbered from 0, or from pairs of both."""
     pairs = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
-    return local_frame(spark, ({"doc_id": doc_id, "text": text} for doc_id, text in pairs), "doc_id bigint, text string")
+    rows = ({"doc_id": doc_id, "text": text} for doc_id, text in pairs)
+    return local_frame(spark, rows, "doc_id bigint, text string")
 
 
 def labels_of(spark, labels):

@@ -33,7 +33,8 @@ def compared(spark):
         }
         for shared, removed, added in CHANGES
     ]
-    sketches = local_frame(spark, rows, "old string, new string").select(*(sketch_text(F.col(name)).alias(name) for name in ("old", "new")))
+    texts = local_frame(spark, rows, "old string, new string")
+    sketches = texts.select(*(sketch_text(F.col(name)).alias(name) for name in texts.columns))
     old, new = F.col("old"), F.col("new")
     stored = compare_fingerprints(as_fingerprint(old), as_fingerprint(new))
     return sketches.select("*", reconcile(old, new).alias("changes"), stored.alias("stored")).collect()
@@ -62,5 +63,6 @@ def test_odd_rows_get_fingerprints_of_bounded_length(spark):
 def test_snapshots_are_compared_by_id(spark):
     old = odd_documents(spark).where("doc_id IN (1, 4) OR doc_id IS NULL")
     new = documents(spark, [(1, ""), (4, f"{PLAIN_TEXT}\nOne more."), (7, "Brand new.")])
-    changes = {row.doc_id: (len(row.removed), len(row.added), row.likeness) for row in compare_versions(old, new).collect()}
+    compared = compare_versions(old, new).collect()
+    changes = {row.doc_id: (len(row.removed), len(row.added), row.likeness) for row in compared}
     assert changes == {1: (0, 0, 1), 4: (0, 1, 0.75), 7: (0, 1, 0), None: (3, 0, 0)}

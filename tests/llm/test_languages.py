@@ -73,7 +73,8 @@ def test_a_pruned_model_keeps_to_its_size_and_its_chances_sum_to_one(spark, trai
 def test_short_held_out_texts_get_their_language(spark, model):
     generator = random.Random(60)
     expected = list(LANGUAGES) * 20
-    found = sorted(identify_languages(documents(spark, [prose(generator, 4, LANGUAGES[lang]) for lang in expected]), model).collect())
+    docs = documents(spark, [prose(generator, 4, LANGUAGES[lang]) for lang in expected])
+    found = sorted(identify_languages(docs, model).collect())
     assert [row.lang_pred for row in found] == expected and all(0.5 < row.score <= 1 for row in found)
 
 
@@ -90,4 +91,5 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    assert identify_languages(documents(spark, ["text"]), fit_language_model(labelled(spark, []))).first().lang_pred == "und"
+    unlearned = fit_language_model(labelled(spark, []))
+    assert identify_languages(documents(spark, ["text"]), unlearned).first().lang_pred == "und"

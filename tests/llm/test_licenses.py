@@ -52,7 +52,7 @@ def test_a_reworded_comment_is_confirmed_with_its_differences(scanner):
 
 
 def test_numbered_clauses_are_no_difference(scanner):
-    numbered = wording_of("BSD-3-Clause").replace("Redistributions of", "\n1. Redistributions of").replace("Neither", "\n3. Neither")
+    numbered = wording_of("BSD-3-Clause").replace("met: ", "met:\n1. ").replace("Neither", "\n3. Neither")
     assert [found.license for found in scanner.findings(numbered)] == ["BSD-3-Clause"]
 
 

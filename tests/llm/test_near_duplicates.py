@@ -4,7 +4,6 @@ import itertools
 import random
 import re
 import string
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -51,7 +50,8 @@ def texts():
         [fresh(generator.randint(1, 60)) for _ in range(40)],
     ]
     corpus = [" ".join(words) for group in groups for words in group]
-    corpus += ["One Two", "one\x0btwo\r\n", "two one", "É x", "é x", "one\xa0two", "a a a a a", "a a a a a a a"] + ["copy"] * 150
+    corpus += ["One Two", "one\x0btwo\r\n", "two one", "É x", "é x", "one\xa0two", "a a a a a", "a a a a a a a"]
+    corpus += ["copy"] * 150
     generator.shuffle(corpus)
     return corpus
 
@@ -84,17 +84,20 @@ def test_a_shuffled_chain_becomes_one_star(spark):
 
 
 def test_odd_rows_are_linked_with_nothing(spark):
-    found = by_id(find_near_duplicates(odd_documents(spark), replace(Similarity(), percent=100)))
+    found = by_id(find_near_duplicates(odd_documents(spark), Similarity(percent=100)))
     assert all(row.kept and row.component_id == doc_id for doc_id, row in found.items())
-    assert [found[doc_id].n_shingles for doc_id in (1, 2, 3, -(2**63), 2**63 - 1)] == [0, 0, 0, 1, len(shingles(LONG_TEXT))]
+    assert [found[doc_id].n_shingles for doc_id in (1, 2, 3, -(2**63))] == [0, 0, 0, 1]
+    assert found[2**63 - 1].n_shingles == len(shingles(LONG_TEXT))
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     late_change = LONG_TEXT[: len(LONG_TEXT) * 2 // 3]
-    docs = odd_documents(spark).union(with_clashing_columns(documents(spark, [(8, f"New {LONG_TEXT}"), (9, late_change)])))
+    variants = documents(spark, [(8, f"New {LONG_TEXT}"), (9, late_change)])
+    docs = odd_documents(spark).union(with_clashing_columns(variants))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.collect(), key=str) == sorted({row for row in docs.collect() if row.doc_id != 2**63 - 1}, key=str)
+    expected = {row for row in docs.collect() if row.doc_id != 2**63 - 1}
+    assert sorted(kept.collect(), key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_stays_empty(spark):

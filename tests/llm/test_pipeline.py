@@ -33,7 +33,8 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, corpus_dir, tmp_path):
     packed = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
-    kept = [{row.doc_id for row in spark.read.parquet(f"{tmp_path}/{name}.parquet").collect()} for name, _ in corpus_pipeline.STAGES]
+    written = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES)
+    kept = [{row.doc_id for row in table.collect()} for table in written]
     assert kept[0] == {at for at in range(N_PLAIN) if not is_toxic(at)} | {N_PLAIN, N_PLAIN + 1}
     assert kept[1] == kept[0] - set(filter(is_junk, range(N_PLAIN)))
     assert kept[2] == kept[1] - {N_PLAIN, N_PLAIN + 1} == {row.doc_id for row in packed.collect()}

@@ -29,7 +29,8 @@ def model(spark, corpus):
 
 
 def test_statistics_equal_hand_counts():
-    found = {name: values[1] for name, values in text_statistics(pa.array(["go", "Go go | 42.\nGo go | 42.\nÉté"])).items()}
+    statistics = text_statistics(pa.array(["go", "Go go | 42.\nGo go | 42.\nÉté"]))
+    found = {name: values[1] for name, values in statistics.items()}
     assert (found["characters"], found["words"], found["lines"]) == (27, 9, 3)
     assert [found[f"{kind}_share"] * 27 for kind in ("capital", "digit", "symbol")] == pytest.approx([3, 4, 2])
     assert [found[f"{kind}_share"] * 9 for kind in ("stutter", "top_word", "repeated_word")] == pytest.approx([2, 4, 5])
@@ -53,7 +54,8 @@ def test_trees_learn_an_interaction_and_the_flat_walk_equals_a_plain_one():
         return leaf(row, tree, 2 * node + (2 if row[trees.features[tree, node]] > trees.thresholds[tree, node] else 1))
 
     scores = trees.probabilities(rows[2500:])
-    assert scores == pytest.approx([sigmoid(trees.base + sum(leaf(row, tree) for tree in range(30))) for row in rows[2500:]])
+    sums = np.array([sum(leaf(row, tree) for tree in range(30)) for row in rows[2500:]])
+    assert scores == pytest.approx(sigmoid(trees.base + sums))
     assert ((scores > 0.5) == labels[2500:]).mean() > 0.97
 
 

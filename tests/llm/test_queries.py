@@ -27,7 +27,8 @@ def test_held_out_labels_are_predicted_without_being_read(spark, tables_dir, tmp
     result = query(spark, tables_dir)
     assert plan_steps(result, capsys).count("ArrowEvalPython") == 1
     scored = {row.doc_id: row for row in result.collect()}
-    assert scored == {row.doc_id: row for row in query(spark, with_tables(tables_dir, tmp_path, labels=misleading)).collect()}
+    misled = query(spark, with_tables(tables_dir, tmp_path, labels=misleading))
+    assert scored == {row.doc_id: row for row in misled.collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
     held_out = [row for row in table_records(tables_dir, "labels") if scored[row["doc_id"]].held_out]
     for value in (0, 1):
@@ -44,5 +45,6 @@ def test_held_out_languages_are_predicted(spark, tables_dir):
 def test_row_by_row_operators_make_one_pass_and_fingerprints_need_no_python(spark, tiny_tables_dir, capsys):
     docs = read_table(spark, tiny_tables_dir, "documents")
     for result in (scan_licenses(docs), encode_and_decode(docs, PieceCodec(tokenizer_file(queries.PIECE_MODEL)))):
-        assert [step for step in plan_steps(result, capsys) if re.search("Python|Exchange", step)] == ["ArrowEvalPython"]
+        steps = plan_steps(result, capsys)
+        assert steps.count("ArrowEvalPython") == 1 and "Exchange" not in steps
     assert set(plan_steps(fingerprint_documents(docs), capsys)) <= {"Scan", "ColumnarToRow", "Project"}

@@ -37,13 +37,14 @@ def messages(spark, rows):
 
 @pytest.fixture(scope="module")
 def parts(spark):
-    return {(row.conv_id, row.part): row for row in build_conversations(messages(spark, THREADS), part_size=5).collect()}
+    built = build_conversations(messages(spark, THREADS), part_size=5)
+    return {(row.conv_id, row.part): row for row in built.collect()}
 
 
 def test_replies_follow_what_they_quote_and_lose_their_quotes(parts):
     thread = parts[1, 0].messages + parts[1, 1].messages
     assert [message.position for message in thread] == list(range(8))
-    assert [(message.turn, message.reply_to, message.quote_level, message.depth, message.text) for message in thread] == [
+    assert [(sent.turn, sent.reply_to, sent.quote_level, sent.depth, sent.text) for sent in thread] == [
         (0, None, None, 0, THREADS[0][3]),
         (2, 0, 1, 1, "Monday suits me."),
         (4, 2, 1, 2, "Settled."),
@@ -88,7 +89,11 @@ def test_the_order_of_chains_stars_and_forests_equals_a_recursive_walk(spark):
     def walk(group, parent=None, depth=0):
         return [step for node in children[group, parent] for step in [(node, depth), *walk(group, node, depth + 1)]]
 
-    rows = [{"group": group, "node": node, "parent": parent} for (group, parent), nodes in children.items() for node in nodes]
+    rows = [
+        {"group": group, "node": node, "parent": parent}
+        for (group, parent), nodes in children.items()
+        for node in nodes
+    ]
     ordered = depth_first(local_frame(spark, rows, "group string, node int, parent int"))
     expected = [(group, position, *step) for group in shapes for position, step in enumerate(walk(group))]
     assert sorted(ordered.select("group", "position", "node", "depth").collect()) == sorted(expected)

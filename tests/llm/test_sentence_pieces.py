@@ -53,7 +53,8 @@ def test_runs_with_tied_scores_and_glued_pieces_are_coded_as_by_the_library(code
 
 def test_any_ids_are_decoded_as_by_the_library(codec, library):
     generator = random.Random(90)
-    awkward = [0, 1, 2, *library.piece_to_id(["<0x20>", "<0xC3>", "<0xA9>", "<0xE2>", "<0x96>", "<0x81>", "▁", "▁a", "b"])]
+    pieces = ["<0x20>", "<0xC3>", "<0xA9>", "<0xE2>", "<0x96>", "<0x81>", "▁", "▁a", "b"]
+    awkward = [0, 1, 2, *library.piece_to_id(pieces)]
     rows = [generator.choices(awkward, k=generator.randint(1, 6)) for _ in range(3000)]
     assert codec.decode(pa.array(map(pack_ids, rows))).to_pylist() == [library.decode(ids) for ids in rows]
 

@@ -59,7 +59,8 @@ def test_a_long_chain_of_extreme_scores_stays_finite():
 
 def test_tokens_have_character_offsets_and_features_without_case():
     tokens = tokenize(pa.array(["", "“Été” — İyi,x", "été"]))
-    assert (tokens.offsets.tolist(), tokens.starts.tolist(), tokens.ends.tolist()) == ([0, 0, 3, 4], [1, 8, 12, 0], [4, 11, 13, 3])
+    assert tokens.offsets.tolist() == [0, 0, 3, 4]
+    assert (tokens.starts.tolist(), tokens.ends.tolist()) == ([1, 8, 12, 0], [4, 11, 13, 3])
     assert (tokens.features[:, 0] == tokens.features[:, 3]).all()
 
 

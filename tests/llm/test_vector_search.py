@@ -41,10 +41,11 @@ def test_recall_holds_for_queries_that_tuning_never_saw_though_a_third_of_the_ve
 
     assert index.home_sizes.sum() == 3000 < index.list_sizes.sum()
     assert len(router.select(matrix[1::20])[0]) < 150 * len(index.list_sizes) / 4
-    assert [(row.query_id, row.rank) for row in found] == [(query, rank) for query in range(0, 3000, 20) for rank in range(1, 11)]
+    assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 20) for rank in range(1, 11)]
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
     assert all(math.isclose(row.score, math.dist(matrix[row.query_id], matrix[row.vec_id])) for row in found)
-    order = {query: np.argsort(np.linalg.norm(matrix - matrix[query], axis=1), kind="stable") for query in range(0, 3000, 20)}
+    distances = {query: np.linalg.norm(matrix - matrix[query], axis=1) for query in range(0, 3000, 20)}
+    order = {query: np.argsort(own, kind="stable") for query, own in distances.items()}
     truth = {query: others[others != query][:10] for query, others in order.items()}
     assert np.mean([row.vec_id in truth[row.query_id] for row in found]) >= 0.9
     assert [row.vec_id for row in found[:10]] == list(range(3, 33, 3))
@@ -52,7 +53,8 @@ def test_recall_holds_for_queries_that_tuning_never_saw_though_a_third_of_the_ve
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     spoilt = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0]), *enumerate(spoilt, 10)]
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0])]
+    rows += enumerate(spoilt, 10)
     vectors = with_clashing_columns(vectors_of(spark, rows))
     found = sorted(nearest_neighbours(vectors, vectors).collect())
     assert found == [(1, 1, 2, 2), (1, 2, 3, 2), (2, 1, 1, 2), (2, 2, 3, 4), (3, 1, 1, 2), (3, 2, 2, 4)]
