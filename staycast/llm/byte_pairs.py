@@ -1,42 +1,53 @@
 """Tokenize blocks of texts with a byte-level BPE file of the `tokenizers` library."""
 
+import codecs
 import json
-import os
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from staycast.llm.token_ids import SegmentCache, byte_pairs
 
 _LAST_SPACE = 0x3000
+# Added tokens of this form hold no place where a text is cut, and are never taken for a word.
+_ADDED_TOKEN = re.compile(r"<[^\s.,]*>")
 
 
 class BytePairEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     The file is read where the encoder is made, so executors need no copy. It must split text by the standard
-    byte-level pattern, under which no token reaches from another character into white space.
+    byte-level pattern, whose parts are runs of letters, of digits, of other signs or of white space.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
-        standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        takes_space = any(
-            token["rstrip"] or any(map(str.isspace, token["content"])) for token in settings["added_tokens"]
+        is_standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
+        alters = any(settings[step] for step in ("normalizer", "truncation", "padding")) or any(
+            token["rstrip"] or token["lstrip"] or not _ADDED_TOKEN.fullmatch(token["content"])
+            for token in settings["added_tokens"]
         )
-        alters = any(settings[step] for step in ("normalizer", "truncation", "padding"))
-        if alters or takes_space or not standard.items() <= splitter.items():
+        if alters or not is_standard:
             raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
 
-        # Whether two bytes can be the end of a white-space character.
-        self._ends_space = np.zeros((256, 256), bool)
+        # In the vocabulary, printable bytes stand for themselves and the others take the characters from 256 on.
+        alphabet = set(ByteLevel.alphabet())
+        stand_ins = iter(sorted(character for character in alphabet if ord(character) >= 256))
+        self._characters = "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
+        # Whether two bytes can be the end of a white-space character, and whether they must be that of a letter.
+        self._ends_space, self._ends_letter = np.zeros((2, 256, 256), bool)
         for space in filter(str.isspace, map(chr, range(_LAST_SPACE + 1))):
             self._ends_space[..., *space.encode()[-2:]] = True
+        for letter in filter(str.isalpha, map(chr, range(0x800))):
+            self._ends_letter[..., *letter.encode()] = True
         self._cache = SegmentCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -45,13 +56,23 @@ class BytePairEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
-        after_space = self._ends_space.ravel()[byte_pairs(np.insert(data, 0, 0))[:-1]]
-        return ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~after_space
+        """Before a run of white space, between a letter and a stop or comma, and after a lone line feed."""
+        before, following = byte_pairs(np.insert(data, 0, 0))[:-1], data[1:]
+        starts_space = ((following == ord(" ")) | (following == ord("\n"))) & ~self._ends_space.take(before)
+        cuts = starts_space | ((following == ord(".")) | (following == ord(","))) & self._ends_letter.take(before)
+        is_printable = (following > ord(" ")) & (following <= ord("~"))
+        cuts[1:] |= (starts_space & (following == ord("\n")))[:-1] & is_printable[1:]
+        return cuts
 
-    def _encode_segments(self, segments: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
+        """A word is one part of the pattern, so it goes straight to the merges, which is several times as fast."""
+        merge = self._tokenizer.model.tokenize
+        for segment in segments:
+            if segment.removeprefix(" ").isalpha():
+                spelling, _ = codecs.charmap_decode(segment.encode(), "strict", self._characters)
+                yield [token.id for token in merge(spelling)]
+            else:
+                yield self._tokenizer.encode(segment, add_special_tokens=False).ids

@@ -1,6 +1,7 @@
 """The plan against packing piece by piece, and packed sequences against the tokenizer."""
 
 import random
+import sys
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from staycast.llm.queries import PACKING_TOKENIZER
 from staycast.llm.token_ids import pack_ids, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
+AWKWARD_PARTS = [*" \n\t\r\xa0\u3000\x1cé1.,a", "'s", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def ids_of():
@@ -63,12 +66,17 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     assert len(plan_packing({length: generator.randrange(10**9) for length in range(1, 2049)}, 2048)) < 20_000
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from([*" \n\t\r\xa0　\x1cé1.a", "'s", "<|endoftext|>"])).map("".join), min_size=1))
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1))
 def test_segments_give_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [pack_ids(ids_of(text)) for text in texts]
 
 
+def test_every_letter_is_one_to_the_tokenizer_too():
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    assert len(Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).pre_tokenizer.pre_tokenize_str(letters)) == 1
+
+
 def test_a_tokenizer_that_cannot_be_cut_at_spaces_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairEncoder(tokenizer_file("word_bpe_49k.json"))
