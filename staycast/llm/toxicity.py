@@ -80,14 +80,15 @@ def fit_span_tagger(passages: DataFrame, max_rows: int = 40_000) -> SpanTagger:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = MIN_TOXICITY) -> DataFrame:
-    """`doc_id`, `score`, the expected `toxic_tokens`, their `spans` and `predicted` (1 from `threshold` on).
+    """`doc_id`, `score`, `predicted` (1 from `threshold` on), the expected `toxic_tokens` and their `spans`.
 
     Spans are the runs of tokens that are more likely toxic than not, in characters from 0 with exclusive ends. Every
     input row gives one row, also if it is repeated or has no id, and nothing is shuffled. A null text is the empty
     text and has no spans, a long one is one chain, and columns other than `doc_id` and `text` are ignored.
     """
     assessed = docs.select("doc_id", _assessment(model).alias("found")).select("doc_id", "found.*")
-    return assessed.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return assessed.select("doc_id", "score", predicted.alias("predicted"), "toxic_tokens", "spans")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = MIN_TOXICITY) -> DataFrame:
