@@ -1,16 +1,30 @@
 """Typed access to loose JSON through Spark's variant type, which keeps `1`, `"1"` and `true` apart."""
 
 from staycast.functions.parsing import DECIMAL, parse_double
+from staycast.functions.sql import literal
+
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_document(text: str) -> str:
     """The JSON value of `text`, or null if it is malformed.
 
     Spark's parser stops after the first value. Reading the text as the first of two array items makes it reject
-    whatever trails that value.
+    whatever trails that value. The second item is the text's own digest, which the text cannot spell out itself.
+    """
+    items = f"""CAST(try_parse_json(concat('[', {text}, ',"', md5({text}), '"]')) AS array<variant>)"""
+    is_whole = f"size(items) = 2 AND CAST(items[1] AS STRING) = md5({text})"
+    return f"transform(array({items}), items -> CASE WHEN {is_whole} THEN items[0] END)[0]"
+
+
+def items_as_written(text: str, member: str) -> str:
+    """The items of an array in the well-formed JSON object `text`: strings by content, numbers as they are spelled.
+
+    Spark would write `1e2` as `100.0`, so numbers are read from a copy of the text in which they are quoted.
     """
-    items = f"CAST(try_parse_json(concat('[', {text}, ',0]')) AS array<variant>)"
-    return f"transform(array({items}), items -> CASE WHEN size(items) = 2 THEN items[0] END)[0]"
+    quoted = f"""regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
+    parsed, spelled = (f"from_json({source}, '{member} array<string>').{member}" for source in (text, quoted))
+    return f"zip_with({parsed}, {spelled}, (item, spelling) -> IF(left(item, 1) IN ('[', '{{'), item, spelling))"
 
 
 def as_type(value: str, sql_type: str, path: str = "$") -> str:

@@ -1,5 +1,6 @@
 """Safe spelling of names and values inside Spark SQL expressions."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
@@ -41,3 +42,8 @@ def literals(values: Iterable[str | float | None]) -> str:
 def text_array(values: Iterable[str]) -> str:
     """A constant array of strings, typed even when it is empty."""
     return f"CAST(array({literals(values)}) AS array<string>)"
+
+
+def constant_array(values: Iterable[str | int], element_type: str) -> str:
+    """A constant array that is a single node of the plan, however long it is."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"

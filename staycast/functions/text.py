@@ -10,7 +10,8 @@ from staycast.functions.sql import literal, literals
 MISSING_MARKERS = ("", ".", "-", "N/A")
 
 # What becomes a space, in this order: tags without a line feed inside, non-ASCII runs, and runs of white space.
-_MARKUP_PATTERNS = (r"<[^>\n]*>", r"[^\x00-\x7F]+", r"\s+")
+# An unclosed `<` is matched to the end of its line and put back, or each further `<` would scan that line again.
+_MARKUP_REPLACEMENTS = {r"<[^>\n]*+>|(<[^>\n]*+)": "$1 ", r"[^\x00-\x7F]+": " ", r"\s+": " "}
 _PRINTABLE_ASCII = "(?>[ -~]*)"
 _OUTSIDE_SLUG = "[^a-z0-9]+"
 _LIST_PUNCTUATION = r"""[\[\]'"]"""
@@ -24,8 +25,8 @@ def null_if_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
 def strip_markup(text: str) -> str:
     """Pure ASCII text: tags, non-ASCII runs and white space collapse into single spaces, and the ends are trimmed."""
     stripped = text
-    for pattern in _MARKUP_PATTERNS:
-        stripped = f"regexp_replace({stripped}, {literal(pattern)}, ' ')"
+    for pattern, replacement in _MARKUP_REPLACEMENTS.items():
+        stripped = f"regexp_replace({stripped}, {literal(pattern)}, {literal(replacement)})"
     # Most cells hold nothing to replace, which is far cheaper to find out than to try.
     is_plain = f"{matches(text, _PRINTABLE_ASCII)} AND NOT contains({text}, '<') AND NOT contains({text}, '  ')"
     return f"trim(IF({is_plain}, {text}, {stripped}))"

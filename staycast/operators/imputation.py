@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from staycast.functions.sql import literal, quote
-from staycast.operators.columns import aggregate, with_columns
+from staycast.operators.columns import aggregate, union_all, with_columns
 from staycast.operators.ordering import running_totals
-from staycast.runtime import materialize
+from staycast.runtime import local_frame, materialize
 
 MEDIAN, MEAN, MODE = "median", "mean", "mode"
 
@@ -29,8 +29,9 @@ def fit_fill_values(rows: DataFrame, strategies: Mapping[str, str]) -> DataFrame
         raise ValueError(f"unknown strategies: {sorted(unknown)}")
     cells = rows.selectExpr(f"inline(array({', '.join(_cell(*pair) for pair in strategies.items())}))")
     counts = materialize(aggregate(cells, cells.columns, "count(*) AS n"))
+    listed = ({"column_name": name, "strategy": strategy, "n": 0} for name, strategy in strategies.items())
     statistics = aggregate(
-        counts,
+        union_all([counts, local_frame(rows.sparkSession, listed, "column_name string, strategy string, n bigint")]),
         ["column_name", "strategy"],
         f"{_SUM} / sum(n) FILTER (WHERE number IS NOT NULL) AS mean",
         "(min(struct(-n, text)) FILTER (WHERE text IS NOT NULL)).text AS text_value",

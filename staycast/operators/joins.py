@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
-from staycast.functions.sql import quote
+from staycast.functions.sql import quote, quote_all
 from staycast.operators.columns import aggregate
 from staycast.runtime import materialize
 
@@ -48,6 +48,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     """A key outside the `HOT_KEYS` commonest holds under 1/`HOT_KEYS` of the rows and is joined without salt."""
     salts = aggregate(rows, keys, f"ceil(count(*) / {ROWS_PER_SALT}) AS _n_salts").where("_n_salts > 1")
     hot = F.broadcast(materialize(salts.orderBy(F.desc("_n_salts")).limit(HOT_KEYS)))
-    salted = rows.join(hot, keys, "left").selectExpr("*", "pmod(spark_partition_id(), nvl(_n_salts, 1)) AS _salt")
+    # The row's values split a key that lies in one partition, and the partition splits rows that are all alike.
+    values = quote_all(field.name for field in rows.schema if isinstance(field.dataType, NumericType | StringType))
+    salt = f"pmod(xxhash64(spark_partition_id(), struct({values})), nvl(_n_salts, 1)) AS _salt"
+    salted = rows.join(hot, keys, "left").selectExpr("*", salt)
     copied = table.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, nvl(_n_salts, 1) - 1)) AS _salt")
     return salted.drop("_n_salts").join(copied.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")

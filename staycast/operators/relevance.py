@@ -24,7 +24,7 @@ def label_correlation(rows: DataFrame, inputs: Sequence[str], label: str) -> Dat
         """CASE WHEN min(value) < max(value) AND min(label) < max(label)
                 THEN try_divide(covar_pop(value, label), stddev_pop(value) * stddev_pop(label)) END AS correlation""",
     )
-    return rank_report(_named(correlations, inputs), "round(correlation, 9) NULLS LAST, input_name")
+    return rank_report(_named(correlations, inputs).fillna({"n": 0}), "round(correlation, 9) NULLS LAST, input_name")
 
 
 def binned_information(rows: DataFrame, inputs: Sequence[str], label: str, n_bins: int = N_BINS) -> DataFrame:
@@ -49,7 +49,7 @@ def binned_information(rows: DataFrame, inputs: Sequence[str], label: str, n_bin
         "CAST(count(*) AS INT) AS n_bins",
         f"greatest(({_entropy_sum('sum(n_high)', 'sum(n)')} - {within_bins}) / sum(n), 0D) AS gain",
     )
-    return _named(gains, inputs)
+    return _named(gains, inputs).fillna(0)
 
 
 def neighbour_information(rows: DataFrame, inputs: Sequence[str], label: str, k: int = N_NEIGHBOURS) -> DataFrame:
@@ -66,8 +66,7 @@ def neighbour_information(rows: DataFrame, inputs: Sequence[str], label: str, k:
     crowded = _with_rows_inside(materialize(_neighbour_intervals(in_class, k)))
     mean_term = f"sum(n * ({digamma('n_same')} - {digamma('n_total')} - {digamma('n_any')})) / sum(n)"
     gains = aggregate(crowded, ["slot"], "sum(n) AS n", f"greatest({digamma('sum(n)')} + {mean_term}, 0D) AS gain")
-    slots = rows.sparkSession.range(len(inputs), numPartitions=1).selectExpr("CAST(id AS INT) AS slot")
-    return _named(slots.join(gains, "slot", "left").fillna(0), inputs)
+    return _named(gains, inputs).fillna(0)
 
 
 def _neighbour_intervals(in_class: DataFrame, k: int) -> DataFrame:
@@ -116,4 +115,7 @@ def _cells(rows: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
 
 
 def _named(by_slot: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return by_slot.selectExpr(f"{text_array(inputs)}[slot] AS input_name", "* EXCEPT (slot)")
+    """One row for every input, also for one without a row in `by_slot`."""
+    slots = by_slot.sparkSession.range(len(inputs), numPartitions=1).selectExpr("CAST(id AS INT) AS slot")
+    name = f"{text_array(inputs)}[slot] AS input_name"
+    return slots.join(by_slot, "slot", "left").selectExpr(name, "* EXCEPT (slot)")

@@ -1,6 +1,8 @@
 """Small aids for running jobs: shared scratch space, checkpoints, guarded collects and parallel actions."""
 
+import atexit
 import operator
+import re
 import tempfile
 import threading
 import uuid
@@ -22,15 +24,13 @@ _checkpoint_setup = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    A cluster without that setting is refused. Only a session in local mode, whose one process is its executor, gets
+    a temporary folder instead, which is removed when the process ends.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="staycast-"))
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_mode_folder(context.master))
         return context.getCheckpointDir()
 
 
@@ -65,10 +65,18 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
 
 
-def concurrently(*actions: Callable[[], Any]) -> list[Any]:
+def concurrently(*actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order; any failure is raised."""
     spark = SparkSession.active()
     # Spark notes the running query in a thread's job properties, so each action needs its own copy of the caller's.
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(operator.call, inheriting))
+
+
+def _local_mode_folder(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.TemporaryDirectory(prefix="staycast-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from staycast.functions.json_values import parse_document
+from staycast.functions.json_values import items_as_written, parse_document
 from staycast.functions.parsing import parse_id
 from staycast.models.store import ServedModel
 from staycast.operators.columns import aggregate
@@ -16,8 +16,8 @@ RESULT_COLUMNS = (ID, "prediction", "score", "lat", "lon", "model_version")
 
 
 def parse_lookups(requests: DataFrame) -> DataFrame:
-    """Each lookup's `entries` as text, which keeps every digit of an id, or the `problem` with its body."""
-    entries = "from_json(body, 'ids array<string>').ids"
+    """Each lookup's `entries` as written, which keeps every digit of an id, or the `problem` with its body."""
+    entries = items_as_written("body", "ids")
     return (
         distinct_requests(requests, "ids")
         .selectExpr("*", f"{parse_document('body')} IS NOT NULL AS is_json")
@@ -39,7 +39,7 @@ def requested_ids(lookups: DataFrame) -> DataFrame:
 def lookup_results(lookups: DataFrame, encoded: DataFrame, model: ServedModel | None) -> DataFrame:
     """The prediction and coordinates of every known listing in each lookup. A popular listing is scored once."""
     asked = requested_ids(materialize(lookups))
-    predictions = materialize(predict_encoded(_asked_for(encoded, asked), model).select(*RESULT_COLUMNS))
+    predictions = materialize(predict_encoded(asked_for(encoded, asked), model).select(*RESULT_COLUMNS))
     return lookup_join(asked, predictions, [ID]).select("request_id", *RESULT_COLUMNS)
 
 
@@ -54,7 +54,7 @@ def responses(lookups: DataFrame, encoded: DataFrame, model: ServedModel | None)
         .selectExpr("request_id", "posexplode_outer(entries) AS (position, entry)")
         .selectExpr("*", f"{parse_id('entry')} AS {ID}")
     )
-    known = _asked_for(encoded, entries)
+    known = asked_for(encoded, entries)
     if model:
         results = predict_encoded(known, model).selectExpr(ID, f"struct({', '.join(RESULT_COLUMNS)}) AS result")
     else:
@@ -81,5 +81,6 @@ def as_json_lines(answers: DataFrame) -> DataFrame:
     return answers.selectExpr("""format_string('{"request_id":%s,"response":%s}', request_id, response) AS line""")
 
 
-def _asked_for(encoded: DataFrame, asked: DataFrame) -> DataFrame:
+def asked_for(encoded: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of the listings whose id occurs in `asked`."""
     return encoded.join(asked.select(ID).distinct(), ID, "left_semi")

@@ -1,7 +1,9 @@
 """Feature sets exchanged as files: Parquet where the path ends in `.parquet`, else CSV with a header."""
 
 import logging
+import re
 from collections.abc import Iterable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,12 +14,15 @@ from staycast.functions.sql import quote
 from staycast.operators.columns import aggregate, union_all, with_columns
 from staycast.operators.joins import lookup_join
 from staycast.operators.ordering import running_totals
-from staycast.runtime import local_frame, materialize
+from staycast.runtime import concurrently, local_frame, materialize
 from staycast.schemas import ID
 from staycast.sources.downloads import CSV_OPTIONS
 
 logger = logging.getLogger(__name__)
 
+# Spark's error conditions for a source that is absent, empty, damaged or without ids. Other errors are raised.
+_UNREADABLE = re.compile("PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE|UNRESOLVED_COLUMN")
+
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a feature set. Ids become bigints with every digit kept; other CSV fields stay text until they are used."""
@@ -56,14 +61,20 @@ def read_features_with_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def available_ids(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The distinct ids in those of the feature sets that exist and can be opened; only the id column is read."""
-    sources = [local_frame(spark, [], f"{ID} bigint")]
-    for path in dict.fromkeys(paths):
+    """The distinct ids in those of the feature sets that exist and can be read to their end; only ids are read."""
+
+    def ids_in(path: str) -> DataFrame:
         try:
-            sources.append(read_features(spark, path).select(ID))
+            return materialize(read_features(spark, path).select(ID))
         except (PySparkException, Py4JJavaError) as error:
+            if not _UNREADABLE.search(str(error)):
+                raise
             logger.warning("skipping %s: %s", path, str(error).splitlines()[0])
-    return union_all(sources).dropna().distinct()
+            return no_ids
+
+    no_ids = local_frame(spark, [], f"{ID} bigint")
+    sources = concurrently(*(partial(ids_in, path) for path in dict.fromkeys(paths)))
+    return union_all([no_ids, *sources]).dropna().distinct()
 
 
 def _is_parquet(path: str) -> bool:

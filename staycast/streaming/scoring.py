@@ -7,7 +7,7 @@ from staycast.operators.joins import lookup_join
 from staycast.plans.scoring import PredictionTable
 from staycast.runtime import materialize
 from staycast.schemas import ID
-from staycast.serving.lookups import parse_lookups, requested_ids
+from staycast.serving.lookups import asked_for, parse_lookups, requested_ids
 from staycast.serving.predictions import predict_encoded
 from staycast.serving.requests import request_problems
 from staycast.sources.workspace import Workspace
@@ -37,16 +37,16 @@ def answer_lookups(
 ) -> DataFrame:
     """Append one answer per new lookup and id, report malformed lookups, and return all answers so far.
 
-    The listings are scored once per call, so each batch joins three columns and not all inputs. Without a model
-    nothing is consumed.
+    A batch scores only the listings that it asks for, each once. Without a model nothing is consumed.
     """
-    if model:
-        predictions = materialize(predict_encoded(encoded, model).select(ID, "prediction", "score"))
 
-        def route(lookups: DataFrame) -> dict[str, DataFrame]:
-            asked = lookup_join(requested_ids(lookups), predictions, [ID], "left")
-            answers = asked.selectExpr("request_id", ID, "score IS NOT NULL AS found", "prediction", "score")
-            return {"lookup_answers": answers, "reports/malformed_lookups": request_problems(lookups)}
+    def route(lookups: DataFrame) -> dict[str, DataFrame]:
+        asked = requested_ids(lookups)
+        predictions = materialize(predict_encoded(asked_for(encoded, asked), model).select(ID, "prediction", "score"))
+        answered = lookup_join(asked, predictions, [ID], "left")
+        answers = answered.selectExpr("request_id", ID, "score IS NOT NULL AS found", "prediction", "score")
+        return {"lookup_answers": answers, "reports/malformed_lookups": request_problems(lookups)}
 
+    if model:
         append_to_logs(parse_lookups(requests), workspace, "lookup_answers", route)
     return workspace.log("lookup_answers").read(schema=ANSWER_SCHEMA)

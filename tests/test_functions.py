@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 
 import pytest
 
@@ -95,3 +96,21 @@ def test_any_value_and_name_survive_quoting(spark):
     values = [*texts, 0.1 + 0.2, -1e-300, math.inf, -(2**63), None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.b `c`").selectExpr(quote("a.b `c`")).first()[0] == 0
+
+
+def test_many_unclosed_tags_are_stripped_in_linear_time(spark):
+    evaluate(spark, text.strip_markup, ["<b>warm</b>"])
+    started = time.monotonic()
+    assert evaluate(spark, text.strip_markup, ["< " * 40_000 + "\n<b>end"]) == ["< " * 40_000 + "end"]
+    assert time.monotonic() - started < 5
+
+
+def test_a_text_cannot_pass_for_json_by_closing_the_wrapper(spark):
+    forged = ['{"ids":[1]},0] junk', '{"ids":[1]},"x"] junk', '{"ids":[1]}]', "1,2"]
+    assert evaluate(spark, json_rule(lambda value: f"{value} IS NULL"), [*forged, "{}"]) == [True] * 4 + [False]
+
+
+def test_numbers_in_a_list_keep_their_spelling(spark):
+    body = r'{"other": -1, "ids": [1e2, 1.50, -0, 7, "a\"1.0\\", null, true, [1.5]]}'
+    items = evaluate(spark, lambda value: json_values.items_as_written(value, "ids"), [body])
+    assert items == [["1e2", "1.50", "-0", "7", 'a"1.0\\', None, "true", "[1.5]"]]

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from staycast.operators import relevance
+from staycast.operators import neighbours, relevance
 from staycast.operators.neighbours import nearest_neighbours
 from staycast.operators.oversampling import oversample
 from staycast.queries import features, resampling
@@ -59,6 +59,15 @@ def test_the_search_in_blocks_finds_nearly_all_neighbours_though_a_third_of_the_
     assert sorted(nearest_neighbours(points.repartition(5), "id", 5, block_rows=300).collect()) == pairs
 
 
+def test_both_queries_find_true_neighbours_over_several_blocks(spark, tables_dir, minority, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", len(minority) // 3)
+    fifth = fifth_distances(minority)
+    for pairs in (resampling.minority_neighbours(spark, tables_dir), resampling.smote_oversample(spark, tables_dir)):
+        ends = pairs.select("listing_id", "neighbour_id").dropna().collect()
+        is_true = [math.dist(minority[own], minority[other]) <= fifth[own] * (1 + 1e-9) for own, other in ends]
+        assert np.mean(is_true) >= 0.9
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 3])
 def test_too_few_points_name_all_the_others(spark, n_points):
     pairs = nearest_neighbours(points_frame(spark, np.eye(3)[:n_points]), "id", 5)

@@ -99,3 +99,11 @@ def test_members_keep_their_spelling_and_a_late_write_does_not_win(spark, worksp
     merge_writes(workspace, writes(1, '{"A": "old", "a": true}'))
     document = workspace.table("dataset_documents").read().first().document
     assert document == '{"A":"é \\"","[n]":null,"a":true,"a.b":{"z":1.50,"y":[1E5,-0]}}'
+
+
+def test_a_source_with_a_damaged_later_part_is_skipped_whole(spark, tmp_path):
+    sound, damaged = str(tmp_path / "sound.parquet"), str(tmp_path / "damaged.parquet")
+    write_features(spark.range(2).toDF("listing_id"), sound)
+    write_features(spark.range(5, 9, numPartitions=2).toDF("listing_id"), damaged)
+    Path(damaged, "part-99999.parquet").write_text("made up for the test: not Parquet")
+    assert sorted(available_ids(spark, [sound, damaged]).collect()) == [(0,), (1,)]
