@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 from types import ModuleType
 
@@ -12,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.clock import new_run_key
 from staycast.config import Config
 from staycast.models.store import ModelStore
+from staycast.plans import promotion
+from staycast.plans.deliveries import CURRENT_LISTINGS, merge_deliveries, start_current_listings
 from staycast.plans.features import build_features
-from staycast.plans.nightly import refresh, retrain_on_workspace
+from staycast.plans.fresh_listings import score_downloads
+from staycast.plans.nightly import refresh, resume_search_on_workspace, retrain_on_workspace
 from staycast.plans.scoring import score_features
+from staycast.plans.serving import serve_requests
 from staycast.queries import (
     cleaning,
     features,
@@ -28,6 +33,8 @@ from staycast.queries import (
     training,
 )
 from staycast.session import build_session
+from staycast.sources.dataset_info import merge_writes
+from staycast.sources.tables import read_table, table_path
 from staycast.sources.workspace import Workspace
 
 QUERY_MODULES = (
@@ -47,6 +54,13 @@ _JOBS = {
     "retrain": "fit a new model on the workspace, register it and promote it if it is better",
     "score": "append the served model's predictions under a time partition",
     "nightly": "all three in a chain",
+    "serve": "answer the table of requests from the workspace's features, encoder and model",
+    "score-downloads": "predict for downloaded listings with the saved fill values, encoder and model",
+    "resume-search": "finish the parameter search that was cut short last and refit its best trial",
+    "register": "give each finished run in the experiment log a version",
+    "promote": "judge the versions that await a decision against their champion",
+    "deliver": "merge the downloads into the workspace's table of current listings",
+    "merge-metadata": "merge the logged writes into the workspace's data set documents",
 }
 
 
@@ -88,15 +102,33 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config = Config.from_toml(arguments.config.read_text()) if arguments.config else Config()
     run_key = arguments.run_key or new_run_key()
     print(f"run key: {run_key}")
+    store, table = ModelStore(workspace, arguments.tables), partial(read_table, spark, arguments.tables)
     match arguments.command:
         case "features":
             build_features(workspace, arguments.tables, config, run_key)
         case "retrain":
-            retrain_on_workspace(ModelStore(workspace, arguments.tables), config, run_key).show()
+            retrain_on_workspace(store, config, run_key).show()
         case "score":
-            score_features(ModelStore(workspace, arguments.tables), config, run_key).show()
+            score_features(store, config, run_key).show()
         case "nightly":
             refresh(workspace, arguments.tables, config, run_key).show()
+        case "serve":
+            serve_requests(workspace, table("api_requests"), config, run_key)
+        case "score-downloads":
+            source = table_path(arguments.tables, "listing_files")
+            score_downloads(store, table("listing_files"), table("exchange_rates"), source, config, run_key).show()
+        case "resume-search":
+            resume_search_on_workspace(store, config, run_key).show()
+        case "register":
+            promotion.register(store, store.runs())
+        case "promote":
+            promotion.promote(store, store.runs())
+        case "deliver":
+            if not workspace.table(CURRENT_LISTINGS).exists():
+                start_current_listings(workspace, table("listings"))
+            merge_deliveries(workspace, table("listing_files")).groupBy("outcome").count().show()
+        case "merge-metadata":
+            merge_writes(workspace, table("dataset_info")).show()
 
 
 def _parser() -> argparse.ArgumentParser:

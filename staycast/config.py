@@ -1,7 +1,8 @@
 """Settings of the jobs."""
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from staycast.schemas import CATEGORICAL_FEATURES, FEATURES, TARGET
 
@@ -16,13 +17,17 @@ CHALLENGER = "challenger"
 class Config:
     """What the feature, training and scoring jobs can be told.
 
-    `read_downloads` adds the table `listing_files` to the stored listings. `slug_indicators` names one-hot columns as
-    served models expect them (`room_type_private_room`); without it they keep the category's exact text.
+    Raw listings come from the table `listings` if `read_stored`, from the table `listing_files` if `read_downloads`,
+    and from `city_files`, which maps cities to their CSV files. `slug_indicators` names one-hot columns as served
+    models expect them (`room_type_private_room`); without it they keep the category's exact text. With `n_trials` 0,
+    the first forest takes the default parameters instead of searched ones.
     `model_alias`, `features_path` and `output_path` belong to the scoring job; the paths default to the workspace's
     encoded table and its `predictions` folder.
     """
 
+    read_stored: bool = True
     read_downloads: bool = True
+    city_files: Mapping[str, str] = field(default_factory=dict)
     target: str = TARGET
     features: tuple[str, ...] = FEATURES
     categorical_features: tuple[str, ...] = CATEGORICAL_FEATURES
@@ -39,8 +44,8 @@ class Config:
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise ValueError(f"test_share must lie between 0 and 1, not {self.test_share}")
-        if self.n_trials < 1 or self.n_folds < 2:
-            raise ValueError("a search needs at least one trial and two folds")
+        if self.n_trials < 0 or self.n_folds < 2:
+            raise ValueError("a search needs at least two folds, and its trials cannot be negative")
         if self.target in self.features:
             raise ValueError(f"the target {self.target} cannot be a feature")
         if strays := set(self.categorical_features) - set(self.features):

@@ -53,7 +53,7 @@ def fit_cleaning(raw: DataFrame, features: Sequence[str] = FEATURES) -> Cleaning
     a small say in them.
     """
     layout, fill_values = concurrently(
-        lambda: fit_layout(raw, features), lambda: _learn_fill_values(raw, list(rules.FILL_STRATEGIES))
+        lambda: fit_layout(raw, features), lambda: fill_values_of(raw, list(rules.FILL_STRATEGIES))
     )
     return Cleaning(layout, fill_values)
 
@@ -65,7 +65,7 @@ def fit_layout(raw: DataFrame, features: Sequence[str] = FEATURES) -> Layout:
         null_profile(raw).collect, lambda: distinct_tokens(verifications, rules.VERIFICATION_FLAGS)
     )
     sparse = sorted(row.column_name for row in profile if row.dropped and row.column_name not in features)
-    return Layout(sparse, flag_names, n_distinct_rows=profile[0].n_rows if profile else 0)
+    return Layout(sparse, flag_names, n_distinct_rows=profile[0].n_rows)
 
 
 def clean_listings(raw: DataFrame, rates: DataFrame, cleaning: Cleaning) -> DataFrame:
@@ -74,16 +74,16 @@ def clean_listings(raw: DataFrame, rates: DataFrame, cleaning: Cleaning) -> Data
     Flag names can differ in case alone, so build and write the result under `session.case_sensitive`.
     """
     usable = without_copies(raw.where(rules.IS_USABLE))
-    rows = _apply_rules(usable, rates, cleaning.fill_values, wanted=cleaning.layout.columns)
+    rows = apply_rules(usable, rates, cleaning.fill_values, wanted=cleaning.layout.columns)
     flagged = multi_hot(rows, rules.VERIFICATION_FLAGS, cleaning.layout.flag_names)
     return flagged.selectExpr(*map(quote, cleaning.layout.columns), *provenance(raw))
 
 
 def clean_features(raw: DataFrame, rates: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Keys, `features` and target of each listing's first prepared row, read from only the columns they need."""
-    fill_values = _learn_fill_values(raw, [name for name in features if name in rules.FILL_STRATEGIES])
+    fill_values = fill_values_of(raw, [name for name in features if name in rules.FILL_STRATEGIES])
     earliest = earliest_per_listing(raw.where(rules.IS_USABLE), key="id")
-    rows = _apply_rules(earliest, rates, fill_values, wanted=features)
+    rows = apply_rules(earliest, rates, fill_values, wanted=features)
     return rows.selectExpr(ID, "scrape_id", *features, TARGET, *provenance(raw))
 
 
@@ -100,7 +100,7 @@ def completed_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def imputed_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`completed_rows` with the remaining gaps filled by each column's median, mean or mode."""
-    return fill_gaps(completed_rows(raw, columns), _learn_fill_values(raw, columns))
+    return fill_gaps(completed_rows(raw, columns), fill_values_of(raw, columns))
 
 
 def polish(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,14 +118,16 @@ def in_dollars(rows: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _learn_fill_values(raw: DataFrame, columns: Sequence[str]) -> dict[str, float | str | None]:
+def fill_values_of(raw: DataFrame, columns: Sequence[str]) -> dict[str, float | str | None]:
+    """The median, mean or mode of each of `columns` over the distinct rows."""
     strategies = {name: rules.FILL_STRATEGIES[name] for name in columns}
     return learn_fill_values(completed_rows(raw, columns), strategies) if columns else {}
 
 
-def _apply_rules(
+def apply_rules(
     raw: DataFrame, rates: DataFrame, fill_values: Mapping[str, float | str | None], wanted: Sequence[str]
 ) -> DataFrame:
+    """Clean each row on its own with the given fill values; of the text columns, only the `wanted` are polished."""
     return (
         raw.selectExpr(*(f"{rules.completed(name)} AS {name}" for name in LISTING_TYPES), *provenance(raw))
         .transform(fill_gaps, fill_values)

@@ -1,19 +1,24 @@
 """Descriptions of the listings: what cleaning removes, what amenities and verifications occur, schema and lineage."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from staycast.functions.sql import literal, text_array
+from staycast.functions.sql import text_array
 from staycast.listings import rules
 from staycast.listings.cleaning import Layout
 from staycast.listings.identity import copy_key, distinct_rows
 from staycast.operators.columns import aggregate
 from staycast.operators.ordering import number_rows
 from staycast.operators.profiling import content_digest
+from staycast.runtime import local_frame
 from staycast.schemas import FEATURES, ID, TARGET
 
 COLUMN_DESCRIPTION_SCHEMA = "column_name string, column_no int, kind string, column_role string"
+LINEAGE_SCHEMA = """dataset string, n_rows bigint, n_columns int, target_column string, scrape_date string,
+                    schema_json string, digest string, source string"""
 
 
 def row_accounts(raw: DataFrame) -> DataFrame:
@@ -72,29 +77,33 @@ def describe_columns(layout: Layout, features: Sequence[str] = FEATURES, target:
     ]
 
 
-def lineage_records(raw: DataFrame, prepared: DataFrame, source: str, target: str = TARGET) -> DataFrame:
+def content_measures(rows: DataFrame) -> list[Column]:
+    """The aggregates `n_rows` and `digest`, to be selected from a table or observed while it is written."""
+    return [F.expr("count(*) AS n_rows"), F.expr(f"{content_digest(rows.columns)} AS digest")]
+
+
+def measure_raw(raw: DataFrame) -> dict[str, Any]:
+    """The `content_measures` of the raw listings and the `scrape_date` of their first row, from one pass."""
+    earliest = F.expr("min_by(last_scraped, struct(scrape_id, id)) AS scrape_date")
+    return raw.select(*content_measures(raw), earliest).first().asDict()
+
+
+def lineage_records(
+    raw: DataFrame,
+    raw_measures: Mapping[str, Any],
+    prepared: DataFrame,
+    prepared_measures: Mapping[str, Any],
+    source: str,
+    target: str = TARGET,
+) -> DataFrame:
     """One record each for the raw and the prepared table: size, schema, target, scrape date, digest and source."""
-    earliest = "min_by(last_scraped, struct(scrape_id, id))"
-    records = _lineage_record(raw, "raw", None, earliest).union(_lineage_record(prepared, "prepared", target, "NULL"))
-    return records.selectExpr(
-        "dataset",
-        "n_rows",
-        "n_columns",
-        "target_column",
-        "max(scrape_date) OVER () AS scrape_date",
-        "schema_json",
-        "digest",
-        f"{literal(source)} AS source",
-    )
 
+    def record(dataset: str, rows: DataFrame, measures: Mapping[str, Any]) -> dict[str, Any]:
+        shape = {"n_columns": len(rows.columns), "schema_json": rows.schema.json()}
+        return {"dataset": dataset, "source": source, "scrape_date": raw_measures["scrape_date"], **shape, **measures}
 
-def _lineage_record(rows: DataFrame, dataset: str, target: str | None, scrape_date: str) -> DataFrame:
-    return rows.selectExpr(
-        f"{literal(dataset)} AS dataset",
-        "count(*) AS n_rows",
-        f"{len(rows.columns)} AS n_columns",
-        f"CAST({literal(target)} AS STRING) AS target_column",
-        f"CAST({scrape_date} AS STRING) AS scrape_date",
-        f"{literal(rows.schema.json())} AS schema_json",
-        f"{content_digest(rows.columns)} AS digest",
-    )
+    records = [
+        record("raw", raw, raw_measures),
+        record("prepared", prepared, prepared_measures) | {"target_column": target},
+    ]
+    return local_frame(raw.sparkSession, records, LINEAGE_SCHEMA)

@@ -1,24 +1,18 @@
 """A forest kept as a table of nodes, and scoring with it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import literals, text_array
+from staycast.functions.sql import text_array
 from staycast.models import tree_walk
-from staycast.operators.columns import aggregate, union_all, with_columns
-from staycast.operators.joins import lookup_join
 from staycast.operators.vectors import as_matrix
-from staycast.runtime import collect_bounded, materialize
-
-# About 200 MB as arrays.
-MAX_BROADCAST_NODES = 5_000_000
-MAX_TREES = 10_000
+from staycast.runtime import materialize
 
 
 class Forest:
@@ -27,83 +21,87 @@ class Forest:
     A row goes left where its input is at most the threshold. Its score is the mean over the trees of
     `n_high / n_rows` at its leaf. An input that the trees use but `input_names` lacks counts as 0.
 
-    A forest of up to `MAX_BROADCAST_NODES` nodes is sent to the tasks and scores without a shuffle. A larger one
-    stays a table, and the rows descend it by one join per level.
+    The trees are broadcast in groups of about `nodes_per_group` nodes, one group at a time, and each row carries the
+    sum of its leaves from one to the next. Rows are never shuffled or multiplied. A single tree has to fit in memory.
     """
 
+    # About 40 MB as arrays.
+    nodes_per_group = 1_000_000
+
     def __init__(self, nodes: DataFrame, input_names: Sequence[str]) -> None:
         self.nodes = nodes
         self.input_names = list(input_names)
 
     @cached_property
+    def tree_sizes(self) -> dict[int, int]:
+        """The number of nodes of each tree, in order."""
+        return dict(sorted(self.nodes.groupBy("tree_no").count().collect()))
+
+    @property
     def n_nodes(self) -> int:
-        return self.nodes.count()
+        return sum(self.tree_sizes.values())
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the score of each row's `features`, which hold no nulls, as the column `name`."""
-        if self.n_nodes > MAX_BROADCAST_NODES:
-            return self._score_by_joins(rows, name)
-        trees = self._broadcast_trees
 
-        @F.arrow_udf("double")
-        def forest_score(features: pa.Array) -> pa.Array:
-            return pa.array(tree_walk.scores(tree_walk.Trees(*trees.value), _with_zero_slot(features)))
+        def with_group(trees: Broadcast) -> Column:
+            @F.arrow_udf("double")
+            def add_leaves(features: pa.Array, so_far: pa.Array) -> pa.Array:
+                totals = so_far.to_numpy().copy()
+                tree_walk.add_shares(totals, tree_walk.Trees(*trees.value), _with_zero_slot(features))
+                return pa.array(totals)
 
-        return rows.withColumn(name, forest_score("features"))
+            return add_leaves("features", name)
+
+        summed = self._sum_over_groups(rows.withColumn(name, F.lit(0.0)), name, with_group)
+        return summed.withColumn(name, F.col(name) / len(self.tree_sizes))
 
     def score_swaps(self, pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """For each row and input `slot`, the `score` of its `features` with that one entry from `donor_features`."""
-        if self.n_nodes > MAX_BROADCAST_NODES:
-            swaps = pairs.selectExpr(*keep, "features", "posexplode(donor_features) AS (slot, donated)")
-            swapped = with_columns(swaps, {"features": "transform(features, (own, i) -> IF(i = slot, donated, own))"})
-            return self.score(swapped).select(*keep, "slot", "score")
-        trees = self._broadcast_trees
 
-        @F.arrow_udf("array<double>")
-        def swapped_scores(features: pa.Array, donor_features: pa.Array) -> pa.Array:
-            rows, donors = _with_zero_slot(features), _with_zero_slot(donor_features)
-            table = tree_walk.swapped_scores(tree_walk.Trees(*trees.value), rows, donors)[:, :-1]
-            return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
+        def with_group(trees: Broadcast) -> Column:
+            @F.arrow_udf("array<double>")
+            def add_leaves(features: pa.Array, donor_features: pa.Array, so_far: pa.Array) -> pa.Array:
+                rows, donors = _with_zero_slot(features), _with_zero_slot(donor_features)
+                table = as_matrix(so_far) + tree_walk.swapped_sums(tree_walk.Trees(*trees.value), rows, donors)[:, :-1]
+                return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
+
+            return add_leaves("features", "donor_features", "sums")
+
+        start = pairs.selectExpr(*keep, "features", "donor_features", "array_repeat(0D, size(features)) AS sums")
+        sums = self._sum_over_groups(start, "sums", with_group).selectExpr(*keep, "posexplode(sums) AS (slot, total)")
+        return sums.selectExpr(*keep, "slot", f"total / {len(self.tree_sizes)} AS score")
 
-        return pairs.select(*keep, F.posexplode(swapped_scores("features", "donor_features")).alias("slot", "score"))
+    def _sum_over_groups(self, rows: DataFrame, name: str, with_group: Callable[[Broadcast], Column]) -> DataFrame:
+        for group in self._groups[:-1]:
+            trees = self._broadcast(group)
+            rows = materialize(rows.withColumn(name, with_group(trees)))
+            trees.destroy()
+        return rows.withColumn(name, with_group(self._last_group))
 
     @cached_property
-    def _steps(self) -> DataFrame:
-        """The nodes with each input as its slot in `features`; the slot after the last stands for a constant 0."""
+    def _groups(self) -> list[np.ndarray]:
+        sizes = np.array(list(self.tree_sizes.values()))
+        starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // self.nodes_per_group)) + 1
+        return np.split(np.array(list(self.tree_sizes)), starts)
+
+    @cached_property
+    def _last_group(self) -> Broadcast:
+        return self._broadcast(self._groups[-1])
+
+    def _broadcast(self, group: np.ndarray) -> Broadcast:
+        """The trees with each input as its slot in `features`; the slot after the last stands for a constant 0."""
         position = f"nullif(array_position({text_array(self.input_names)}, input_name), 0)"
-        return self.nodes.selectExpr(
+        steps = self.nodes.where(f"tree_no BETWEEN {group[0]} AND {group[-1]}").selectExpr(
             "tree_no",
             "node_no",
-            f"CAST(coalesce({position} - 1, {len(self.input_names)}) AS INT) AS slot",
+            f"CAST(coalesce(IF(left_node < 0, NULL, {position} - 1), {len(self.input_names)}) AS INT) AS slot",
             "threshold",
             "left_node",
             "right_node",
             "n_high / n_rows AS share",
         )
-
-    @cached_property
-    def _broadcast_trees(self) -> Broadcast:
-        return self.nodes.sparkSession.sparkContext.broadcast(tuple(tree_walk.flatten(self._steps.toArrow())))
-
-    def _score_by_joins(self, rows: DataFrame, name: str) -> DataFrame:
-        place = ["tree_no", "node_no"]
-        roots = collect_bounded(self.nodes.where("node_no = 0").select("tree_no"), MAX_TREES, "trees")
-        keyed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
-        tree_numbers = f"array({literals(root.tree_no for root in roots)})"
-        walks = keyed.selectExpr("_row", "features", f"explode({tree_numbers}) AS tree_no", "0L AS node_no")
-        leaves = []
-        while not leaves or not walks.isEmpty():
-            reached = materialize(self._steps.join(walks.select(*place).distinct(), place, "left_semi"))
-            level = materialize(lookup_join(walks, reached, place))
-            leaves.append(level.where("left_node < 0").select("_row", "share"))
-            walks = level.where("left_node >= 0").selectExpr(
-                "_row",
-                "features",
-                "tree_no",
-                "IF(coalesce(get(features, slot), 0D) <= threshold, left_node, right_node) AS node_no",
-            )
-        total = "aggregate(sort_array(collect_list(share)), 0D, (total, share) -> total + share)"
-        return keyed.join(aggregate(union_all(leaves), ["_row"], f"{total} / count(*) AS {name}"), "_row").drop("_row")
+        return self.nodes.sparkSession.sparkContext.broadcast(tuple(tree_walk.flatten(steps.toArrow())))
 
 
 def _with_zero_slot(features: pa.Array) -> np.ndarray:

@@ -7,8 +7,9 @@ from staycast.config import CHALLENGER, CHAMPION
 from staycast.operators.columns import aggregate, with_columns
 from staycast.operators.dedup import first_per_key
 
-_IS_CHAMPION = f"model_alias = '{CHAMPION}'"
-_IS_CHALLENGER = f"model_alias = '{CHALLENGER}'"
+IS_CHAMPION = f"model_alias = '{CHAMPION}'"
+IS_CHALLENGER = f"model_alias = '{CHALLENGER}'"
+FINISHED_FIT = "run_status = 'finished' AND run_kind != 'trial'"
 
 
 def versions_of_runs(runs: DataFrame, versions: DataFrame) -> DataFrame:
@@ -24,10 +25,15 @@ def versions_of_runs(runs: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def newest_finished_runs(runs: DataFrame) -> DataFrame:
-    """Each model's latest finished run other than a trial. The log does not say which inputs a run used."""
-    finished = runs.where("run_status = 'finished' AND run_kind != 'trial'")
-    newest = first_per_key(finished, ["model_name"], ["started_at DESC", "run_id DESC"])
-    return newest.selectExpr("model_name", "run_id", "CAST(array() AS array<string>) AS input_names")
+    """Each model's latest finished run other than a trial."""
+    newest = first_per_key(runs.where(FINISHED_FIT), ["model_name"], ["started_at DESC", "run_id DESC"])
+    return newest.select("model_name", "run_id")
+
+
+def model_heads(versions: DataFrame) -> DataFrame:
+    """Per model its `highest` version and that of its `champion`."""
+    champion = f"max(model_version) FILTER (WHERE {IS_CHAMPION}) AS champion"
+    return aggregate(versions, ["model_name"], "max(model_version) AS highest", champion)
 
 
 def register_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -36,13 +42,7 @@ def register_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
     A run that has a version keeps it, so registering twice changes nothing. The version becomes champion of a model
     without one; otherwise it becomes the only challenger, unless it is the champion already.
     """
-    models = aggregate(
-        versions,
-        ["model_name"],
-        "max(model_version) AS highest",
-        f"max(model_version) FILTER (WHERE {_IS_CHAMPION}) AS champion",
-    )
-    entries = versions_of_runs(runs, versions).join(models, "model_name", "left").selectExpr(
+    entries = versions_of_runs(runs, versions).join(model_heads(versions), "model_name", "left").selectExpr(
         "model_name",
         "run_id",
         "input_names",
@@ -73,10 +73,10 @@ def promotion_decisions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     holders = aggregate(
         versions.join(runs.select("run_id", "test_auc"), "run_id", "left"),
         ["model_name"],
-        f"max(model_version) FILTER (WHERE {_IS_CHAMPION}) AS champion_version",
-        f"max(model_version) FILTER (WHERE {_IS_CHALLENGER}) AS challenger_version",
-        f"max_by(test_auc, model_version) FILTER (WHERE {_IS_CHAMPION}) AS champion_auc",
-        f"max_by(test_auc, model_version) FILTER (WHERE {_IS_CHALLENGER}) AS challenger_auc",
+        f"max(model_version) FILTER (WHERE {IS_CHAMPION}) AS champion_version",
+        f"max(model_version) FILTER (WHERE {IS_CHALLENGER}) AS challenger_version",
+        f"max_by(test_auc, model_version) FILTER (WHERE {IS_CHAMPION}) AS champion_auc",
+        f"max_by(test_auc, model_version) FILTER (WHERE {IS_CHALLENGER}) AS challenger_auc",
     )
     return holders.selectExpr(
         "*",
@@ -95,6 +95,6 @@ def apply_decisions(versions: DataFrame, decisions: DataFrame) -> DataFrame:
     settled = decisions.where("decision IN ('promoted', 'kept')").select("model_name", "champion_after")
     alias = f"""
         CASE WHEN model_version = champion_after THEN '{CHAMPION}'
-             WHEN champion_after IS NOT NULL AND ({_IS_CHAMPION} OR {_IS_CHALLENGER}) THEN NULL
+             WHEN champion_after IS NOT NULL AND ({IS_CHAMPION} OR {IS_CHALLENGER}) THEN NULL
              ELSE model_alias END"""
     return with_columns(versions.join(settled, "model_name", "left"), {"model_alias": alias}).select(versions.columns)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from staycast.config import CHAMPION, PRODUCTION_MODEL
 from staycast.functions.sql import literal
 from staycast.models.forest import Forest
+from staycast.models.succession import DECISION_COLUMNS
 from staycast.models.training import ForestParams
+from staycast.operators.columns import aggregate, with_columns
+from staycast.operators.encoding import Encoder
 from staycast.runtime import local_frame
 from staycast.schemas import TABLE_SCHEMAS
 from staycast.sources.locations import Location, file_name
@@ -27,13 +30,14 @@ def run_id_of(*parts: str | int) -> str:
 
 @dataclass(frozen=True)
 class ServedModel:
-    """The version that holds an alias, with its forest."""
+    """The version that holds an alias, with its forest and, if that was saved with it, the encoder of its inputs."""
 
     name: str
     alias: str
     version: int
     run_id: str
     forest: Forest
+    encoder: Encoder | None = None
 
 
 class ModelStore:
@@ -53,12 +57,23 @@ class ModelStore:
         """The models in `tables_dir`, with a new scratch workspace for any changes."""
         return cls(Workspace.scratch(spark), tables_dir)
 
-    def versions(self) -> DataFrame:
+    def history(self) -> DataFrame:
+        """The registry with the decision that the promotion job made on each version; null where it made none."""
         own = self.workspace.table("model_versions")
-        return own.read() if own.exists() else self._given("model_versions")
+        stored = own.read() if own.exists() else self._given("model_versions")
+        blank = {name: f"CAST(NULL AS {kind})" for name, kind in DECISION_COLUMNS.items() if name not in stored.columns}
+        return with_columns(stored, blank)
+
+    def replace_history(self, history: DataFrame) -> None:
+        self.workspace.table("model_versions").replace(history)
+
+    def versions(self) -> DataFrame:
+        return self.history().drop(*DECISION_COLUMNS)
 
     def replace_versions(self, versions: DataFrame) -> None:
-        self.workspace.table("model_versions").replace(versions)
+        """Write the registry, keeping the decisions on the versions that stay."""
+        keys = ["model_name", "model_version"]
+        self.replace_history(versions.join(self.history().select(*keys, *DECISION_COLUMNS), keys, "left"))
 
     def runs(self) -> DataFrame:
         own = self.workspace.log("training_runs").read(schema=TABLE_SCHEMAS["training_runs"])
@@ -70,7 +85,7 @@ class ModelStore:
         rows = local_frame(self.workspace.spark, finished, TABLE_SCHEMAS["training_runs"])
         self.workspace.log("training_runs").append(key, rows)
 
-    def save_forest(self, run_id: str, forest: Forest, params: ForestParams, **notes: str) -> Forest:
+    def save_forest(self, run_id: str, forest: Forest, params: ForestParams, **notes: Any) -> Forest:
         """Store a run's forest with its input names, parameters and any notes, and return it as loaded again."""
         self.workspace.log("forest_nodes").append(run_id, forest.nodes.selectExpr(f"{literal(run_id)} AS run_id", "*"))
         self.description(run_id).merge({"input_names": forest.input_names, "params": asdict(params), **notes})
@@ -86,21 +101,37 @@ class ModelStore:
         if input_names is None:
             input_names = self.description(run_id).read()["input_names"]
         if own.entry(run_id).exists():
-            return Forest(own.read(run_id), input_names)
+            return Forest(own.read(run_id, TABLE_SCHEMAS["forest_nodes"]), input_names)
         return Forest(self._given("forest_nodes").where(f"run_id = {literal(run_id)}"), input_names)
 
+    def with_input_names(self, runs: DataFrame) -> DataFrame:
+        """Add to each run the sorted `input_names` that its stored forest splits on; none if it has no forest."""
+        own = self.workspace.log("forest_nodes").read(schema=TABLE_SCHEMAS["forest_nodes"])
+        splits = self._given("forest_nodes").union(own).where("left_node >= 0")
+        used = aggregate(splits, ["run_id"], "sort_array(collect_set(input_name)) AS input_names")
+        return with_columns(runs.join(used, "run_id", "left"), {"input_names": "coalesce(input_names, array())"})
+
     def holder(self, model_name: str, alias: str) -> Row | None:
         """The registry row of the version that holds an alias."""
         holders = self.versions().where(f"model_name = {literal(model_name)} AND model_alias = {literal(alias)}")
         return holders.orderBy(F.desc("model_version")).first()
 
     def resolve(self, model_name: str = PRODUCTION_MODEL, alias: str = CHAMPION) -> ServedModel | None:
-        """The model to score with, or None if no version holds the alias or its trees are not stored."""
+        """The model to score with, or None if no version holds the alias or its trees are not stored.
+
+        A version that names no inputs although its trees split is refused, as it would give every row one score.
+        """
         version = self.holder(model_name, alias)
         if version is None:
             return None
-        forest = self.load_forest(version.run_id, version.input_names)
-        return ServedModel(model_name, alias, version.model_version, version.run_id, forest) if forest.n_nodes else None
+        saved = self.description(version.run_id).read()
+        forest = self.load_forest(version.run_id, saved.get("input_names", version.input_names))
+        if not forest.n_nodes:
+            return None
+        if not forest.input_names and forest.n_nodes > len(forest.tree_sizes):
+            raise LookupError(f"version {version.model_version} of {model_name} has no input names")
+        encoder = Encoder(**saved["encoder"]) if saved.get("encoder") else None
+        return ServedModel(model_name, alias, version.model_version, version.run_id, forest, encoder)
 
     def _given(self, name: str) -> DataFrame:
         spark = self.workspace.spark

@@ -1,46 +1,44 @@
-"""Fitting random forests with MLlib and turning them into tables of nodes.
+"""Fitting random forests on all rows, as tables of nodes, after PLANET (Panda and others, 2009).
 
-The trees are fitted as regressions on the 0/1 label. A node's variance is then half its Gini impurity, so the
-splits are those of a Gini classifier and a leaf predicts its share of class 1. MLlib's classifier would merge
-sibling leaves that vote for the same class, which on unbalanced data blurs the ranking.
+The rows are binned once. The roots, and then level by level all nodes with more rows than a task should hold, are
+split from histograms that Spark sums over the partitions. Only this crown is collected. Below it, the rows of each
+branch are shuffled to one task, which grows the branch to its leaves. The forest is the same wherever the crown ends
+and however the rows are partitioned.
 """
 
 import math
-import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from staycast.config import SEED
 from staycast.functions.sql import text_array
+from staycast.models import tree_growth
 from staycast.models.forest import Forest
-from staycast.operators.columns import union_all
-from staycast.operators.sampling import class_counts, with_class_weights
-from staycast.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize, scratch_path
+from staycast.models.tree_growth import LEAF, N_BINS, Rules
+from staycast.operators.sampling import class_counts
+from staycast.operators.vectors import as_matrix
+from staycast.runtime import materialize
 from staycast.schemas import TARGET
 
-MAX_DEPTH = 30
-# MLlib holds the trees that it is growing in one JVM. Forests are therefore fitted in batches of trees with about
-# this many nodes at most, and only a few batches at a time.
-NODES_PER_BATCH = 250_000
-MAX_CONCURRENT_BATCHES = 12
+# Heap numbers of deeper nodes would not fit a bigint.
+MAX_DEPTH = 62
+# The most rows that a branch may have to be grown in one task.
+BRANCH_ROWS = 250_000
+# The bin edges are quantiles of a sample of this many rows.
+EDGE_SAMPLE_ROWS = 20_000
 
-_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_BATCHES)
-
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, leftChild: int, rightChild: int,
-                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+_INPUTS_TRIED = {"sqrt": math.sqrt, "log2": math.log2}
+_STEPS = "tree_no bigint, node_no bigint, slot int, threshold double, n_rows double, n_high double"
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """The shape of a forest, as the experiment log records it. Depths beyond `MAX_DEPTH` are cut to that."""
+    """The shape of a forest, as the experiment log records it."""
 
     n_estimators: int = 100
     max_depth: int = 6
@@ -50,80 +48,206 @@ class ForestParams:
     bootstrap: bool = True
     class_weight: str | None = None
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= MAX_DEPTH or min(self.n_estimators, self.min_samples_leaf) < 1:
+            raise ValueError(f"no forest can be grown with {self}")
+
     @classmethod
     def from_log(cls, params: Row) -> "ForestParams":
         """Logged parameters; one that is missing takes its default."""
         return cls(**{name: value for name, value in params.asDict().items() if value is not None})
 
 
-class TrainingSet:
-    """Labelled `features` laid out once for any number of fits.
+class Crown(NamedTuple):
+    """The top of all trees, roots first. `first_children` has the position of each node's left child, if any."""
+
+    nodes: np.ndarray
+    first_children: np.ndarray
+    rules: Rules
+
+    def reach(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a drawn row and the one among `targets`, positions of unsplit nodes, at which it ends."""
+        trees = np.unique(self.nodes["tree"][targets])
+        samples = [tree_growth.sample_of(rows, tree, self.rules) for tree in trees]
+        members, places = np.concatenate(samples), trees.repeat([len(sample) for sample in samples])
+        moving = np.arange(len(members))
+        while len(moving := moving[self.first_children[places[moving]] != LEAF]):
+            right = tree_growth.goes_right(rows, members[moving], places[moving], self.nodes)
+            places[moving] = self.first_children[places[moving]] + right
+        order = np.argsort(targets)
+        owners = order[np.minimum(np.searchsorted(targets[order], places), len(targets) - 1)]
+        arrived = targets[owners] == places
+        return members[arrived], owners[arrived]
+
+    def by_tree(self, positions: np.ndarray) -> list[np.ndarray]:
+        """Indices into `positions`, which are ordered by tree, one run per tree."""
+        return np.split(np.arange(len(positions)), np.flatnonzero(np.diff(self.nodes["tree"][positions])) + 1)
 
-    MLlib draws bootstrap samples by partition and position. Both are fixed here by the rows alone, so the same rows
-    give the same forest on any cluster and after a lost executor.
-    """
+
+class TrainingSet:
+    """Labelled `features`, binned once for any number of fits."""
 
     def __init__(self, examples: DataFrame, input_names: Sequence[str]) -> None:
-        counts = class_counts(examples, TARGET)
-        if not counts:
+        self.examples = materialize(examples.selectExpr(TARGET, "features", "xxhash64(*) AS key"))
+        self.counts = class_counts(self.examples, TARGET)
+        if not self.counts:
             raise ValueError("there are no labelled training rows to fit a model on")
+        if not self.counts.keys() <= {0, 1}:
+            raise ValueError(f"labels must be 0 or 1, not {set(self.counts)}")
         self.input_names = list(input_names)
-        self.n_rows = sum(counts.values())
-        rows = with_class_weights(examples.selectExpr(TARGET, "features", "xxhash64(*) AS place"), TARGET, counts)
-        placed = rows.repartition(_partitions_for(self.n_rows), "place").sortWithinPartitions("place")
-        self.rows = materialize(placed.select(TARGET, "weight", array_to_vector("features").alias("features")))
-
-    def fit_forest(self, params: ForestParams, seed: int = SEED, parallelism: int = MAX_CONCURRENT_ACTIONS) -> Forest:
-        """Fit a forest in enough batches to keep `parallelism` tasks busy. Its nodes lie in the shared folder."""
-        most_leaves = min(2 ** min(params.max_depth, MAX_DEPTH), math.ceil(self.n_rows / params.min_samples_leaf))
-        for_memory = params.n_estimators * 2 * most_leaves / NODES_PER_BATCH
-        n_batches = min(math.ceil(max(for_memory, parallelism / _partitions_for(self.n_rows))), params.n_estimators)
-        bounds = [params.n_estimators * batch // n_batches for batch in range(n_batches + 1)]
-        batches = concurrently(*(partial(self._fit_trees, params, range(*trees), seed) for trees in pairwise(bounds)))
-        return Forest(union_all(batches), self.input_names)
-
-    def _fit_trees(self, params: ForestParams, trees: range, seed: int) -> DataFrame:
-        estimator = RandomForestRegressor(
-            labelCol=TARGET,
-            numTrees=len(trees),
-            maxDepth=min(params.max_depth, MAX_DEPTH),
-            minInstancesPerNode=params.min_samples_leaf,
-            featureSubsetStrategy=params.max_features,
+        self.n_rows = sum(self.counts.values())
+        sample = as_matrix(self.examples.orderBy("key").limit(EDGE_SAMPLE_ROWS).toArrow()["features"])
+        self._edges = np.array([_bin_edges(values) for values in sample.T])
+        self._blocks = materialize(_binned(self.examples, self._edges))
+
+    def fit_forest(self, params: ForestParams, seed: int = SEED, branch_rows: int = BRANCH_ROWS) -> Forest:
+        """Fit a forest, whose nodes then lie in the shared folder. `branch_rows` has no effect on the result."""
+        rules = self._rules(params, seed)
+        large = np.arange(params.n_estimators)
+        crown = Crown(tree_growth.new_nodes(large, 0, 0), np.full(len(large), LEAF), rules)
+        buds = []
+        while len(large):
+            first_new, crown = len(crown.nodes), _split_across_partitions(self._blocks, crown, large)
+            opened = first_new + np.flatnonzero(tree_growth.may_split(crown.nodes[first_new:], rules))
+            is_large = crown.nodes["counts"][opened].sum(axis=1) > branch_rows
+            large, buds = opened[is_large], [*buds, opened[~is_large]]
+
+        buds = np.concatenate(buds)
+        buds = buds[np.argsort(crown.nodes["tree"][buds], kind="stable")]
+        top = _as_table(np.delete(crown.nodes, buds), self._edges, rules)
+        steps = self.examples.sparkSession.createDataFrame(top).coalesce(1)
+        if len(buds):
+            steps = steps.union(_grow_in_tasks(self._blocks, crown, buds, self._edges, branch_rows))
+        nodes = steps.selectExpr(
+            "tree_no",
+            "node_no",
+            f"coalesce(get({text_array(self.input_names)}, slot), '') AS input_name",
+            "threshold",
+            f"IF(slot = {LEAF}, -1L, 2 * node_no + 1) AS left_node",
+            f"IF(slot = {LEAF}, -1L, 2 * node_no + 2) AS right_node",
+            "n_rows",
+            "n_high",
+        )
+        return Forest(materialize(nodes), self.input_names)
+
+    def _rules(self, params: ForestParams, seed: int) -> Rules:
+        balancing = tuple(self.n_rows / len(self.counts) / self.counts.get(label, 1) for label in (0, 1))
+        return Rules(
+            n_inputs=len(self.input_names),
+            n_tried=max(int(_INPUTS_TRIED[params.max_features](len(self.input_names))), 1),
+            max_depth=params.max_depth,
+            min_split=params.min_samples_split,
+            min_leaf=params.min_samples_leaf,
             bootstrap=params.bootstrap,
-            cacheNodeIds=True,
-            # MLlib adds the partition number to its seed, so the seeds of two batches must lie far apart.
-            seed=seed + (trees.start << 32),
+            class_weights=balancing if params.class_weight == "balanced" else (1.0, 1.0),
+            seed=seed,
         )
-        if params.class_weight == "balanced":
-            estimator.setWeightCol("weight")
-        spark = self.rows.sparkSession
-        path = scratch_path(spark, "trees")
-        with _fitting:
-            # `fit` would go on to wrap every tree in a Python object, which takes longer than growing a small one.
-            estimator._fit_java(self.rows).save(path)
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data")
-        return _as_nodes(saved, self.input_names, trees.start, params)
-
-
-def _partitions_for(n_rows: int) -> int:
-    """Every partition sends a histogram for every node, so their number grows slowly until they are large."""
-    return math.ceil(max(math.sqrt(n_rows / 25_000), n_rows / 1_000_000))
-
-
-def _as_nodes(saved: DataFrame, input_names: Sequence[str], first_tree: int, params: ForestParams) -> DataFrame:
-    """MLlib has no `min_samples_split`; cutting the branches below smaller nodes gives the trees that it would."""
-    splits = f"leftChild >= 0 AND rawCount >= {params.min_samples_split}"
-    nodes = saved.select("treeID", "nodeData.*").selectExpr(
-        f"treeID + {first_tree}L AS tree_no",
-        "CAST(id AS BIGINT) AS node_no",
-        f"IF({splits}, {text_array(input_names)}[split.featureIndex], '') AS input_name",
-        f"IF({splits}, split.leftCategoriesOrThreshold[0], -2D) AS threshold",
-        f"IF({splits}, leftChild, -1L) AS left_node",
-        f"IF({splits}, rightChild, -1L) AS right_node",
-        "impurityStats[0] AS n_rows",
-        "impurityStats[1] AS n_high",
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Upper edges midway between values: after each value if there are few, else after quantiles. The last is inf."""
+    distinct = np.unique(values)
+    shares = np.arange(1, N_BINS + 1) / N_BINS
+    tops = np.quantile(distinct if len(distinct) <= N_BINS else values, shares, method="inverted_cdf")
+    return tops / 2 + np.append(distinct, np.inf)[np.searchsorted(distinct, tops, side="right")] / 2
+
+
+def _binned(examples: DataFrame, edges: np.ndarray) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.empty(len(batch), tree_growth.row_type(len(edges)))
+            rows["key"], rows["label"] = batch["key"].to_numpy(), batch[TARGET].to_numpy()
+            for slot, values in enumerate(as_matrix(batch["features"]).T):
+                rows["bins"][:, slot] = np.searchsorted(edges[slot, :-1], values)
+            yield pa.record_batch({"rows": [rows.tobytes()]})
+
+    return examples.mapInArrow(pack, "rows binary")
+
+
+def _unpacked(blocks: pa.RecordBatch | pa.Table, rules: Rules) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks["rows"].to_pylist()), tree_growth.row_type(rules.n_inputs))
+
+
+def _split_across_partitions(blocks: DataFrame, crown: Crown, large: np.ndarray) -> Crown:
+    """One pass over the rows. Histograms are shuffled by node, and only the splits are collected."""
+    rules = crown.rules
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (_unpacked(batch, rules) for batch in batches):
+            for own in (large[run] for run in crown.by_tree(large)):
+                counts = tree_growth.histograms(rows, *crown.reach(rows, own), crown.nodes[own], rules)
+                by_node = [part.tobytes() for part in np.moveaxis(counts, -1, 0)]
+                yield pa.record_batch({"position": own, "counts": by_node})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for position, counts in zip(*batch.to_pydict().values()):
+                totals[position] = totals.get(position, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+        for position, counts in totals.items():
+            node = crown.nodes[[position]]
+            children = tree_growth.split_nodes(node, counts.reshape(rules.n_tried, 2, N_BINS, 1), rules)
+            yield pa.record_batch({"position": [position], "family": [node.tobytes() + children.tobytes()]})
+
+    partial_counts = blocks.mapInArrow(count, "position bigint, counts binary").repartition("position")
+    families = sorted(partial_counts.mapInArrow(choose, "position bigint, family binary").collect())
+    nodes, first_children, n_nodes = [crown.nodes.copy()], crown.first_children.copy(), len(crown.nodes)
+    for position, packed in families:
+        family = np.frombuffer(packed, tree_growth.NODE)
+        nodes[0][position] = family[0]
+        if len(family) > 1:
+            nodes.append(family[1:])
+            first_children[position], n_nodes = n_nodes, n_nodes + 2
+    return Crown(np.concatenate(nodes), np.append(first_children, np.full(n_nodes - len(crown.nodes), LEAF)), rules)
+
+
+def _grow_in_tasks(blocks: DataFrame, crown: Crown, buds: np.ndarray, edges: np.ndarray, branch_rows: int) -> DataFrame:
+    """Grow the branches that start at `buds`. Small ones are bundled, and a row is sent to a bundle only once."""
+    rules, spark = crown.rules, blocks.sparkSession
+    sizes = crown.nodes["counts"][buds].sum(axis=1)
+    bundle_rows = min(branch_rows, math.ceil(sizes.sum() / spark.sparkContext.defaultParallelism))
+    bundles = ((sizes.cumsum() - sizes) // bundle_rows).astype(np.int32)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (_unpacked(batch, rules) for batch in batches):
+            held = np.zeros(0, np.int64)
+            for run in crown.by_tree(buds):
+                members, owners = crown.reach(rows, buds[run])
+                held = np.sort(np.append(held, bundles[run][owners] * np.int64(len(rows)) + members))
+                held = held[np.diff(held, prepend=-1) > 0]
+                # The last bundle of a tree may go on in the next one.
+                complete, held = np.split(held, [np.searchsorted(held, bundles[run[-1]] * np.int64(len(rows)))])
+                yield _by_bundle(rows, complete)
+            yield _by_bundle(rows, held)
+
+    def grow(parts: pa.Table) -> pa.Table:
+        bundle, rows = parts["bundle"][0].as_py(), _unpacked(parts, rules)
+        own = buds[slice(*np.searchsorted(bundles, [bundle, bundle + 1]))]
+        branches = tree_growth.grow_branches(rows, *crown.reach(rows, own), crown.nodes[own], rules)
+        return _as_table(branches, edges, rules)
+
+    n_tasks = min(int(bundles[-1]) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = blocks.mapInArrow(deal, "bundle int, rows binary").repartitionById(n_tasks, "bundle")
+    return dealt.groupBy("bundle").applyInArrow(grow, _STEPS)
+
+
+def _by_bundle(rows: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+    """Blocks of rows from sorted codes of the form bundle * len(rows) + row."""
+    bundles, members = np.divmod(wanted, len(rows))
+    firsts = np.flatnonzero(np.diff(bundles, prepend=-1))
+    parts = [rows.take(part).tobytes() for part in np.split(members, firsts)[1:]]
+    return pa.record_batch({"bundle": bundles[firsts].astype(np.int32), "rows": pa.array(parts, pa.binary())})
+
+
+def _as_table(nodes: np.ndarray, edges: np.ndarray, rules: Rules) -> pa.Table:
+    weights = nodes["counts"] * np.array(rules.class_weights)
+    return pa.table(
+        {
+            "tree_no": nodes["tree"].copy(),
+            "node_no": nodes["number"].copy(),
+            "slot": nodes["slot"].astype(np.int32),
+            "threshold": np.where(nodes["slot"] == LEAF, -2.0, edges[nodes["slot"], nodes["last_left"]]),
+            "n_rows": weights.sum(axis=1),
+            "n_high": weights[:, 1].copy(),
+        }
     )
-    if params.min_samples_split <= 2 * params.min_samples_leaf:
-        return nodes
-    reachable = nodes.selectExpr("tree_no", "explode(array(0L, left_node, right_node)) AS node_no").distinct()
-    return nodes.join(reachable, ["tree_no", "node_no"], "left_semi")

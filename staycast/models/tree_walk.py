@@ -1,6 +1,7 @@
 """Walking a batch of rows through the trees of a forest, inside a task."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,12 @@ def flatten(nodes: pa.Table) -> Trees:
     ordered = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     column = {name: ordered[name].to_numpy() for name in ordered.column_names}
     is_root, is_leaf = column["node_no"] == 0, column["left_node"] < 0
-    tree_base = np.cumsum(is_root) * (column["node_no"].max() + 1)
     children = np.column_stack([column["right_node"], column["left_node"]])
-    successors = np.searchsorted(tree_base + column["node_no"], tree_base[:, None] + children)
+    roots, successors = np.flatnonzero(is_root), np.empty_like(children)
+    for first, end in pairwise([*roots, len(ordered)]):
+        successors[first:end] = first + np.searchsorted(column["node_no"][first:end], children[first:end])
     successors[is_leaf] = np.flatnonzero(is_leaf)[:, None]
 
-    roots = np.flatnonzero(is_root)
     depth, inner = 0, roots[~is_leaf[roots]]
     while len(inner):
         below = np.unique(successors[inner])
@@ -46,19 +47,18 @@ def flatten(nodes: pa.Table) -> Trees:
     return Trees(roots, column["slot"].astype(np.intp), column["threshold"], successors.ravel(), column["share"], depth)
 
 
-def scores(trees: Trees, rows: np.ndarray) -> np.ndarray:
-    """For each row the mean, over the trees, of the share of class 1 at its leaf."""
-    values, total = rows.ravel(), np.zeros(len(rows))
+def add_shares(total: np.ndarray, trees: Trees, rows: np.ndarray) -> None:
+    """Add to each row's `total` the share of class 1 at its leaf of every tree."""
+    values = rows.ravel()
     for tile, starts, nodes in _tiles(trees, rows):
         for _ in range(trees.depth):
             goes_left = values.take(starts + trees.slots.take(nodes)) <= trees.thresholds.take(nodes)
             nodes = trees.successors.take(2 * nodes + goes_left)
         _add_tree_by_tree(total[tile], trees.shares.take(nodes))
-    return total / len(trees.roots)
 
 
-def swapped_scores(trees: Trees, rows: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """Entry (i, j) is the score of row i with input j, and only that, taken from donor i.
+def swapped_sums(trees: Trees, rows: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    """Entry (i, j) is the sum of the leaf shares of row i with input j, and only that, taken from donor i.
 
     A tree is walked again only for the few inputs whose swap would turn the row off its own path.
     """
@@ -82,7 +82,7 @@ def swapped_scores(trees: Trees, rows: np.ndarray, donors: np.ndarray) -> np.nda
             inputs = values.take(fork_starts + slots + (slots == swapped) * rows.size)
             nodes = trees.successors.take(2 * nodes + (inputs <= trees.thresholds.take(nodes)))
         np.add.at(changes, fork_starts + swapped, trees.shares.take(nodes) - own_shares.take(walks))
-    return (total[:, None] + changes.reshape(rows.shape)) / len(trees.roots)
+    return total[:, None] + changes.reshape(rows.shape)
 
 
 def _tiles(trees: Trees, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

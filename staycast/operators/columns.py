@@ -23,6 +23,11 @@ def rename_if_present(rows: DataFrame, old: str, new: str) -> DataFrame:
     return rows if new in rows.columns else rows.withColumnRenamed(old, new)
 
 
+def unused_name(name: str, taken: Sequence[str]) -> str:
+    """`name` with as many underscores before it as keep it out of `taken`."""
+    return unused_name(f"_{name}", taken) if name in taken else name
+
+
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace or add columns, given as SQL expressions, in one projection."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

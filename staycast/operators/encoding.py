@@ -6,13 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import literal, literals, quote, text_array
-from staycast.functions.text import slug_of
+from staycast.functions.sql import constant_array, literal, quote, text_array
+from staycast.functions.text import slug, slug_of
 from staycast.operators.columns import aggregate, stack_columns, union_all, with_columns
 from staycast.operators.ordering import running_totals
-from staycast.runtime import collect_bounded, concurrently
-
-MAX_INDICATORS = 10_000
+from staycast.runtime import concurrently
 
 
 @dataclass(frozen=True)
@@ -20,7 +18,10 @@ class Encoder:
     """What encoding has learned; `dataclasses.asdict` makes it a JSON document and `Encoder(**document)` loads it.
 
     `means` and `scales` hold None for a feature without train values. `categories` lists each feature's train
-    values in order; all but the first get an indicator, so the first, unseen values and null encode as zeros.
+    values in order; all but the first name an indicator. In training as in serving, an indicator is 1 exactly where a
+    row's value gives its name: `<feature>_<value>`, or with `slug_indicators` `<feature>_<slug of the value>`.
+
+    A row's indicators are built from one index per feature, so plans are as small for any number of categories.
     """
 
     means: Mapping[str, float | None]
@@ -29,34 +30,59 @@ class Encoder:
     slug_indicators: bool = False
 
     @property
-    def inputs(self) -> dict[str, str]:
-        """The model inputs in order, each name with the SQL expression that computes it."""
-        scaled = {
-            name: f"(CAST({quote(name)} AS DOUBLE) - {literal(mean)}) / {literal(self.scales[name])}"
-            for name, mean in self.means.items()
-        }
-        indicators = {
-            name: f"IF({quote(feature)} IN ({literals(values)}), 1D, 0D)"
-            for feature in self.categories
-            for name, values in self._values_by_indicator(feature).items()
-        }
-        return scaled | indicators
+    def input_names(self) -> list[str]:
+        """The model inputs in order: the numeric features, then the indicators."""
+        indicators = (f"{feature}_{suffix}" for feature in self.categories for suffix in self._suffixes(feature))
+        return [*self.means, *indicators]
 
-    def to_columns(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns `keep`, then one named column per input."""
-        inputs = self.inputs
-        return rows.selectExpr(*keep, *inputs.values()).toDF(*keep, *inputs)
+    @property
+    def input_array(self) -> str:
+        """The SQL expression of all inputs as one array. A null number stays null."""
+        return self._vector({feature: self._suffixes(feature) for feature in self.categories})
 
     def to_array(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, then all inputs as the array `features`."""
-        return rows.selectExpr(*keep, f"array({', '.join(self.inputs.values())}) AS features")
+        return rows.selectExpr(*keep, f"{self.input_array} AS features")
 
-    def _values_by_indicator(self, feature: str) -> dict[str, list[str]]:
-        """Categories whose names come out the same share one indicator."""
-        indicators: dict[str, list[str]] = {}
-        for value in self.categories[feature][1:]:
-            indicators.setdefault(f"{feature}_{slug_of(value) if self.slug_indicators else value}", []).append(value)
-        return indicators
+    def to_columns(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns `keep`, then one named column per input."""
+        names = self.input_names
+        entries = (f"features[{slot}]" for slot in range(len(names)))
+        return self.to_array(rows, keep).selectExpr(*keep, *entries).toDF(*keep, *names)
+
+    def to_model_inputs(self, rows: DataFrame, keep: Sequence[str], input_names: Sequence[str]) -> DataFrame:
+        """The columns `keep`, then the inputs that a model expects as `features`; unknown and null ones are 0."""
+        indicators = [name for name in input_names if name not in self.means]
+        suffixes = {
+            feature: [name.removeprefix(f"{feature}_") for name in indicators if name.startswith(f"{feature}_")]
+            for feature in self.categories
+        }
+        computed = [*self.means, *(f"{feature}_{suffix}" for feature in suffixes for suffix in suffixes[feature])]
+        slots = {name: slot for slot, name in enumerate(computed)}
+        wanted = constant_array([slots.get(name, -1) for name in input_names], "int")
+        # A generator keeps Spark from computing the vector anew for every input that is picked from it.
+        vectors = rows.selectExpr(*keep, f"explode(array({self._vector(suffixes)})) AS _computed")
+        picked = f"transform({wanted}, slot -> coalesce(get(_computed, slot), 0D))"
+        return vectors.selectExpr("* EXCEPT (_computed)", f"{picked} AS features")
+
+    def _suffixes(self, feature: str) -> list[str]:
+        values = self.categories[feature][1:]
+        return list(dict.fromkeys(map(slug_of, values) if self.slug_indicators else values))
+
+    def _vector(self, suffixes: Mapping[str, Sequence[str]]) -> str:
+        scaled = (
+            f"(double({quote(name)}) - {literal(mean)}) / {literal(self.scales[name])}"
+            for name, mean in self.means.items()
+        )
+        parts = [f"CAST(array({', '.join(scaled)}) AS array<double>)"]
+        for feature, own in suffixes.items():
+            value = f"string({quote(feature)})"
+            suffix = slug(value) if self.slug_indicators else value
+            place = f"int(array_position({constant_array(own, 'string')}, {suffix}))"
+            one_hot = f"""IF(place > 0, array_insert(array_repeat(0D, {len(own) - 1}), place, 1D),
+                             array_repeat(0D, {len(own)}))"""
+            parts.append(f"transform(array({place}), place -> {one_hot})[0]")
+        return f"concat({', '.join(parts)})"
 
 
 def fit_encoder(
@@ -121,9 +147,12 @@ def category_treatments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def distinct_tokens(rows: DataFrame, tokens: str) -> list[str]:
-    """The sorted tokens that occur in the array expression `tokens`, to name the columns of `multi_hot`."""
+    """The sorted tokens that occur in the array expression `tokens`, to name the columns of `multi_hot`.
+
+    They are collected because they become a schema, which every plan over that table holds in any case.
+    """
     found = rows.selectExpr(f"explode({tokens}) AS token").distinct()
-    return sorted(row.token for row in collect_bounded(found, MAX_INDICATORS, "tokens to make columns of"))
+    return sorted(row.token for row in found.collect())
 
 
 def multi_hot(rows: DataFrame, tokens: str, names: Sequence[str]) -> DataFrame:
@@ -142,5 +171,6 @@ def _category_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str
 
 
 def _sorted_categories(train: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    found = collect_bounded(_category_cells(train, features).distinct(), MAX_INDICATORS, "categories to encode")
+    """Each of these names a column of the encoded table."""
+    found = _category_cells(train, features).distinct().collect()
     return {name: sorted(row.category for row in found if row.feature == name) for name in features}

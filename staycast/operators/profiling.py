@@ -22,17 +22,17 @@ def null_shares(
     """Per column: `n_null` among `n_rows`, their `null_share`, and whether that gets the column `dropped`.
 
     Rows equal in `identity` count once. To find them, only the identity and a pattern of the row's gaps are
-    shuffled, not the row.
+    shuffled, not the row. Without rows, shares are null and no column is dropped.
     """
     pattern = "concat(" + ", ".join(f"IF({quote(name)} IS NULL, '1', '0')" for name in columns) + ")"
     distinct = rows.selectExpr(*identity, f"{pattern} AS gaps").distinct()
-    cells = aggregate(distinct, ["gaps"], "count(*) AS n").selectExpr(
-        "gaps", "n", f"posexplode({text_array(columns)}) AS (position, column_name)"
-    )
+    patterns = aggregate(distinct, ["gaps"], "count(*) AS n").union(rows.sparkSession.sql("SELECT '', 0L"))
+    cells = patterns.selectExpr("gaps", "n", f"posexplode({text_array(columns)}) AS (position, column_name)")
     counts = aggregate(
         cells, ["column_name"], "sum(IF(substring(gaps, position + 1, 1) = '1', n, 0)) AS n_null", "sum(n) AS n_rows"
     )
-    return counts.selectExpr("*", "n_null / n_rows AS null_share", f"n_null / n_rows > {literal(max_share)} AS dropped")
+    shares = counts.selectExpr("*", "try_divide(n_null, n_rows) AS null_share")
+    return shares.selectExpr("*", f"coalesce(null_share > {literal(max_share)}, false) AS dropped")
 
 
 def text_kinds(cells: DataFrame) -> DataFrame:
@@ -54,24 +54,35 @@ def text_kinds(cells: DataFrame) -> DataFrame:
 
 
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast each text column to bigint or double if every value allows it; one that does not keeps it text."""
+    """Cast each text column to bigint if all its values are integers, else to double if all are numbers.
+
+    One value that is no number, or too large for the type, keeps the whole column text, so no value is ever lost.
+    """
     verdicts = aggregate(
         stack_columns(rows, [], {name: quote(name) for name in columns}, "name", "value").where("value IS NOT NULL"),
         ["name"],
-        f"bool_and({matches('value', NUMBER)}) AS numeric",
-        f"bool_and({matches('value', INTEGER)} AND try_cast(value AS BIGINT) IS NOT NULL) AS whole",
+        f"bool_and({matches('value', INTEGER)}) AS whole",
+        "bool_and(try_cast(value AS BIGINT) IS NOT NULL) AS fit_bigint",
+        f"bool_and({matches('value', NUMBER)} AND abs(try_cast(value AS DOUBLE)) < double('inf')) AS fit_double",
     )
-    types = {row.name: "BIGINT" if row.whole else "DOUBLE" for row in verdicts.where("numeric").collect()}
+    numeric = verdicts.where("IF(whole, fit_bigint, fit_double)").collect()
+    types = {row.name: "BIGINT" if row.whole else "DOUBLE" for row in numeric}
     return with_columns(rows, {name: f"CAST({quote(name)} AS {sql_type})" for name, sql_type in types.items()})
 
 
-def category_dictionary(
+def distinct_categories(
     rows: DataFrame, columns: Sequence[str], clean: Callable[[str], str] = lambda text: text
 ) -> DataFrame:
-    """Each column's distinct non-null values after `clean`, as `category`, numbered from 0 by code point."""
+    """Per `column_name` its distinct non-null values after `clean`, as `category`."""
     cells = stack_columns(rows, [], {name: quote(name) for name in columns}, "column_name", "value")
-    categories = cells.where("value IS NOT NULL").selectExpr("column_name", f"{clean('value')} AS category")
-    return number_rows(categories.distinct(), ["column_name"], ["category"], "category_no")
+    return cells.where("value IS NOT NULL").selectExpr("column_name", f"{clean('value')} AS category").distinct()
+
+
+def category_dictionary(
+    rows: DataFrame, columns: Sequence[str], clean: Callable[[str], str] = lambda text: text
+) -> DataFrame:
+    """The `distinct_categories`, each column's numbered from 0 by code point."""
+    return number_rows(distinct_categories(rows, columns, clean), ["column_name"], ["category"], "category_no")
 
 
 def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

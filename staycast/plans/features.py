@@ -1,44 +1,51 @@
 """The feature job: downloads and raw store to prepared, split and encoded tables."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from staycast.clock import DOCUMENT_FORMAT, utc_now
 from staycast.config import Config
+from staycast.functions.sql import literal
 from staycast.listings.cleaning import Layout, clean_listings, fit_cleaning
 from staycast.listings.identity import earliest_per_listing, provenance, with_downloads
-from staycast.listings.reports import describe_columns, lineage_records
+from staycast.listings.reports import content_measures, describe_columns, lineage_records, measure_raw
 from staycast.models.examples import TRAIN
-from staycast.operators.columns import aggregate, numeric_columns, text_columns
+from staycast.operators.columns import numeric_columns, text_columns
 from staycast.operators.encoding import Encoder, fit_encoder
-from staycast.operators.profiling import category_dictionary
+from staycast.operators.profiling import distinct_categories
 from staycast.operators.relevance import binned_information, label_correlation
 from staycast.operators.sampling import class_balance, class_counts, stratified_split
 from staycast.operators.vectors import input_columns
-from staycast.runtime import concurrently, materialize
-from staycast.schemas import ID, PASS_THROUGH, TARGET
+from staycast.plans.raw_store import RawStore
+from staycast.runtime import concurrently, local_frame, materialize
+from staycast.schemas import ID, PASS_THROUGH, TABLE_SCHEMAS, TARGET
 from staycast.session import case_sensitive, wide_rows
-from staycast.sources.downloads import download_problems, parse_downloads, sound_records
 from staycast.sources.tables import read_table, table_path
 from staycast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# A column's categories are spelled out in the metadata document up to this many characters in all. The
-# `categories` table has those of every column.
-MAX_INLINE_CATEGORY_CHARS = 20_000
+_CATEGORIES = "categories_values_per_categorical"
 
 
 def build_features(workspace: Workspace, tables_dir: str, config: Config, run_key: str) -> None:
-    """Run the stages that `run_key` has not finished."""
-    spark = workspace.spark
-    raw, source = read_table(spark, tables_dir, "listings"), table_path(tables_dir, "listings")
+    """Run the stages that `run_key` has not finished. Stored listings are read where they lie, and never copied."""
+    spark, sources = workspace.spark, list(config.city_files.values())
+    raw, files = local_frame(spark, [], TABLE_SCHEMAS["listings"]), None
+    if config.read_stored:
+        raw = read_table(spark, tables_dir, "listings")
+        sources.append(table_path(tables_dir, "listings"))
     if config.read_downloads:
         files = read_table(spark, tables_dir, "listing_files")
-        workspace.run_once(run_key, "collect", lambda: collect_raw(workspace, raw, files))
-        raw, source = workspace.table("raw").read(), workspace.table("raw").current().path
+        sources.append(table_path(tables_dir, "listing_files"))
+    if config.read_downloads or config.city_files:
+        store = RawStore(workspace)
+        workspace.run_once(run_key, "collect", lambda: store.add(run_key, files, config.city_files))
+        raw = with_downloads(raw, store.listings())
+    source = ", ".join(sources)
     rates = read_table(spark, tables_dir, "exchange_rates")
     workspace.run_once(run_key, "prepare", lambda: prepare(workspace, raw, rates, source, config, run_key))
     workspace.run_once(run_key, "split", lambda: split(workspace, _read_prepared(workspace, raw, config), config))
@@ -46,28 +53,21 @@ def build_features(workspace: Workspace, tables_dir: str, config: Config, run_ke
     workspace.run_once(run_key, "profile", lambda: profile_train_set(workspace, config))
 
 
-def collect_raw(workspace: Workspace, stored: DataFrame, files: DataFrame) -> None:
-    """Write `raw`, the stored and the downloaded listings together, and report what could not be read."""
-    parsed = materialize(parse_downloads(files))
-    concurrently(
-        lambda: workspace.table("raw").replace(with_downloads(stored, sound_records(parsed))),
-        lambda: workspace.table("reports/download_problems").replace(download_problems(parsed)),
-    )
-
-
 def prepare(workspace: Workspace, raw: DataFrame, rates: DataFrame, source: str, config: Config, run_key: str) -> None:
     """Write `prepared`, describe it in the metadata document, and record where it came from and what was dropped."""
-    cleaning = fit_cleaning(raw, config.features)
-    table, lineage = workspace.table("prepared"), workspace.log("lineage")
+    cleaning, raw_measures = concurrently(lambda: fit_cleaning(raw, config.features), lambda: measure_raw(raw))
+    table, written = workspace.table("prepared"), Observation()
     with case_sensitive(workspace.spark):
         with wide_rows(workspace.spark):
-            table.replace(clean_listings(raw, rates, cleaning))
-        prepared = table.read()
-        n_prepared, _, _ = concurrently(
-            prepared.count,
-            lambda: store_categories(workspace, category_dictionary(prepared, text_columns(prepared))),
-            lambda: lineage.append(run_key, lineage_records(raw, prepared, source, config.target)),
+            cleaned = clean_listings(raw, rates, cleaning)
+            table.replace(cleaned.observe(written, *content_measures(cleaned)))
+        prepared, texts = table.read(), text_columns(cleaned)
+        lineage = lineage_records(raw, raw_measures, prepared, written.get, source, config.target)
+        concurrently(
+            lambda: store_categories(workspace, distinct_categories(prepared, texts), texts),
+            lambda: workspace.log("lineage").append(run_key, lineage),
         )
+    n_prepared = written.get["n_rows"]
     dropped = {
         "dropped_columns": cleaning.layout.sparse_columns,
         "n_dropped_rows": cleaning.layout.n_distinct_rows - n_prepared,
@@ -106,14 +106,14 @@ def encode(workspace: Workspace, features: DataFrame, config: Config) -> None:
             lambda: class_counts(features, "split"),
             lambda: workspace.table("encoded").replace(encoded, partition_by=["split"]),
         )
-    workspace.document("encoder").merge(asdict(encoder))
+    save_encoder(workspace, encoder)
     workspace.document("metadata").merge(
         {
             "standard_scaler_features": list(encoder.means),
             "standard_scaler_mean": list(encoder.means.values()),
             "standard_scaler_std": list(encoder.scales.values()),
             "one_hot_categories": encoder.categories,
-            "input_names": list(encoder.inputs),
+            "input_names": encoder.input_names,
             "n_train": sizes.get("train", 0),
             "n_test": sizes.get("test", 0),
         }
@@ -133,30 +133,47 @@ def profile_train_set(workspace: Workspace, config: Config) -> None:
         )
 
 
+def save_encoder(workspace: Workspace, encoder: Encoder) -> None:
+    workspace.document("encoder").merge(asdict(encoder))
+
+
 def load_encoder(workspace: Workspace) -> Encoder:
     return Encoder(**workspace.document("encoder").read())
 
 
+def load_fill_values(workspace: Workspace) -> dict[str, float | str | None]:
+    return workspace.document("metadata").read()["fill_values"]
+
+
 def read_labels(workspace: Workspace, config: Config) -> DataFrame:
     """The configured target of every listing, under the name that training expects."""
     return workspace.table("targets").read().selectExpr(ID, f"{config.target} AS {TARGET}").dropna()
 
 
-def store_categories(workspace: Workspace, dictionary: DataFrame) -> DataFrame:
-    """Write `categories`, note it and its short lists in the metadata document, and return it as stored."""
-    table = workspace.table("categories")
-    table.replace(dictionary)
-    stored = table.read()
-    # A column with more categories than the limit has more characters too, so the others need not be measured.
-    measured = stored.where(f"category_no <= {MAX_INLINE_CATEGORY_CHARS}")
-    sizes = aggregate(measured, ["column_name"], "sum(length(category) + 1) AS n_chars").collect()
-    values: dict[str, list[str]] = {name: [] for name, n_chars in sorted(sizes) if n_chars <= MAX_INLINE_CATEGORY_CHARS}
-    for row in sorted(stored.where(stored.column_name.isin(list(values))).collect()):
-        values[row.column_name].append(row.category)
-    workspace.document("metadata").merge(
-        {"categories_table": table.current().path, "categories_values_per_categorical": values}
-    )
-    return stored
+def encoded_listings(workspace: Workspace, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` of each listing's stored features and target, and its inputs as the array `features`."""
+    listings = workspace.table("features").read().join(workspace.table("targets").read().drop("split"), ID)
+    return load_encoder(workspace).to_array(listings, keep)
+
+
+def store_categories(workspace: Workspace, categories: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put all rows of `column_name` and `category` into the metadata document, and return them as stored.
+
+    Spark writes them as JSON parts, a folder per column. The document's head names the folder of each of `columns`,
+    or null for one without values.
+    """
+    document = workspace.document("metadata")
+    parts = document.parts(_CATEGORIES)
+    parts.replace(categories, partition_by=["column_name"], file_format="json")
+    version = parts.current()
+    folders = {name.removeprefix("column_name="): (version / name).path for name in version.names()}
+    document.merge({_CATEGORIES: {name: folders.get(name) for name in columns}})
+    return parts.read()
+
+
+def read_categories(workspace: Workspace, column: str) -> DataFrame:
+    """The rows that `store_categories` stored for one column."""
+    return workspace.document("metadata").parts(_CATEGORIES).read().where(f"column_name = {literal(column)}")
 
 
 def schema_members(layout: Layout, config: Config) -> dict:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from staycast.config import Config
 from staycast.models.store import ModelStore
-from staycast.plans.features import build_features, read_labels
-from staycast.plans.retraining import retrain
+from staycast.plans.features import build_features, load_encoder, read_labels
+from staycast.plans.retraining import resume_search, retrain
 from staycast.plans.scoring import score_features
 from staycast.session import case_sensitive
 from staycast.sources.workspace import Workspace
@@ -15,7 +15,16 @@ def retrain_on_workspace(store: ModelStore, config: Config, run_key: str) -> Dat
     """`retrain` on the tables that the feature job left in the store's workspace."""
     workspace = store.workspace
     with case_sensitive(workspace.spark):
-        return retrain(store, workspace.table("encoded").read(), read_labels(workspace, config), config, run_key)
+        encoded, labels = workspace.table("encoded").read(), read_labels(workspace, config)
+        return retrain(store, encoded, labels, config, run_key, load_encoder(workspace))
+
+
+def resume_search_on_workspace(store: ModelStore, config: Config, run_key: str) -> DataFrame:
+    """`resume_search` on those same tables."""
+    workspace = store.workspace
+    with case_sensitive(workspace.spark):
+        encoded, labels = workspace.table("encoded").read(), read_labels(workspace, config)
+        return resume_search(store, encoded, labels, config, run_key, load_encoder(workspace))
 
 
 def refresh(workspace: Workspace, tables_dir: str, config: Config, run_key: str) -> DataFrame:

@@ -10,10 +10,10 @@ from staycast.clock import PARTITION_FORMAT, RUN_NAME_FORMAT, utc_now
 from staycast.config import Config
 from staycast.functions.sql import literal
 from staycast.models.examples import TEST
-from staycast.models.store import ModelStore, run_id_of
+from staycast.models.store import ModelStore, ServedModel, run_id_of
 from staycast.runtime import local_frame
 from staycast.schemas import ID
-from staycast.serving.predictions import predict_encoded
+from staycast.serving.predictions import predict_encoded, predict_unencoded
 from staycast.session import case_sensitive
 from staycast.sources.feature_files import read_features_with_ids
 from staycast.sources.locations import Location
@@ -67,8 +67,8 @@ class PredictionTable:
 def score_features(store: ModelStore, config: Config, run_key: str) -> DataFrame:
     """Score a feature set, or its test rows if it names splits, and return the predictions as stored.
 
-    The run is logged once its partition is complete. If no version holds the configured alias, nothing is written
-    and there are no predictions.
+    By default that is the workspace's own, encoded as the model saw its inputs in training if its encoder is known. If
+    no version holds the configured alias, nothing is written and there are no predictions.
     """
     workspace, spark = store.workspace, store.workspace.spark
     model = store.resolve(config.model_name, config.model_alias)
@@ -76,15 +76,26 @@ def score_features(store: ModelStore, config: Config, run_key: str) -> DataFrame
         logger.warning("%s has no %s to score with; skipping", config.model_name, config.model_alias)
         return local_frame(spark, [], PREDICTION_SCHEMA)
 
-    run_id = run_id_of(model.name, model.alias, model.version, run_key)
+    if model.encoder and not config.features_path:
+        table = workspace.table("features")
+        predictions = predict_unencoded(table.read().where(TEST), [ID], model)
+        return publish_predictions(workspace, predictions, model, table.current().path, config, run_key)
+
     features_path = config.features_path or workspace.table("encoded").current().path
-    folder = Location(spark, config.output_path) if config.output_path else workspace.root / "predictions"
-    output = PredictionTable(workspace, folder)
     with case_sensitive(spark):
         features = read_features_with_ids(spark, features_path)
         wanted = features.where(TEST) if "split" in features.columns else features
-        scored_at = output.append(run_id, predict_encoded(wanted, model))
+        return publish_predictions(workspace, predict_encoded(wanted, model), model, features_path, config, run_key)
 
+
+def publish_predictions(
+    workspace: Workspace, predictions: DataFrame, model: ServedModel, features_path: str, config: Config, run_key: str
+) -> DataFrame:
+    """Append `predictions` under a time partition, log the run once that is complete, and return them as stored."""
+    run_id = run_id_of(model.name, model.alias, model.version, features_path, run_key)
+    folder = Location(workspace.spark, config.output_path) if config.output_path else workspace.root / "predictions"
+    output = PredictionTable(workspace, folder)
+    scored_at = output.append(run_id, predictions)
     stored = output.read(scored_at)
     record = stored.selectExpr(
         f"{literal(model.name)} AS model_name",

@@ -12,7 +12,7 @@ from staycast.operators import encoding, sampling
 from staycast.operators.columns import aggregate
 from staycast.operators.relevance import binned_information, label_correlation, neighbour_information
 from staycast.operators.vectors import align_inputs, input_columns
-from staycast.plans.features import build_features, encode, load_encoder, split
+from staycast.plans.features import build_features, encode, encoded_listings, load_encoder, split
 from staycast.runtime import materialize
 from staycast.schemas import CATEGORICAL_FEATURES, ID, NUMERIC_FEATURES, PASS_THROUGH, TARGET
 from staycast.sources.tables import read_table
@@ -39,8 +39,7 @@ def daily_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole feature job over the stored and the downloaded listings, and return each listing encoded."""
     workspace = Workspace.scratch(spark)
     build_features(workspace, tables_dir, _EXACT_CATEGORIES, new_run_key())
-    listings = workspace.table("features").read().join(workspace.table("targets").read().drop("split"), ID)
-    return load_encoder(workspace).to_array(listings, [ID, "scrape_id", "split", "lat", "lon", "price", TARGET])
+    return encoded_listings(workspace, [ID, "scrape_id", "split", "lat", "lon", "price", TARGET])
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

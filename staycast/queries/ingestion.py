@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.functions.sql import literal
 from staycast.listings.identity import OVERVIEW_COLUMNS
+from staycast.operators.columns import unused_name
 from staycast.plans.deliveries import merge_deliveries, start_current_listings
 from staycast.schemas import ID
-from staycast.sources.downloads import column_kinds, download_problems, parse_downloads
+from staycast.session import case_sensitive
+from staycast.sources.downloads import column_kinds, convert_downloads, download_problems, parse_downloads
 from staycast.sources.tables import read_table
 from staycast.sources.workspace import Workspace
 
+_VALUE_COLUMNS = {"bigint": "integer_value", "double": "decimal_value", "string": "text_value"}
+
 
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sound record of the downloads as a typed raw listing, with its file and its place there."""
@@ -25,6 +30,23 @@ def infer_column_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_kinds(read_table(spark, tables_dir, "listing_files"))
 
 
+def coerce_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the downloads with each wholly numeric column as numbers, and return every non-null field by its type."""
+    converted, names = convert_downloads(read_table(spark, tables_dir, "listing_files"))
+    with case_sensitive(spark):
+        named = converted.toDF(*(unused_name(key, names) for key in ("file_id", "record_no")), *names)
+        Workspace.scratch(spark).table("converted_downloads").replace(named)
+
+    def cell(name: str, field: str, own_type: str) -> str:
+        values = (field if sql_type == own_type else "NULL" for sql_type in _VALUE_COLUMNS)
+        return f"CAST(struct({literal(name)}, {', '.join(values)}) AS {cell_type})"
+
+    cell_type = f"struct<column_name: string, {', '.join(f'{name}: {kind}' for kind, name in _VALUE_COLUMNS.items())}>"
+    cells = ", ".join(cell(name, *field) for name, field in zip(names, converted.dtypes[2:], strict=True))
+    fields = converted.selectExpr("file_id", "record_no", f"inline(CAST(array({cells}) AS array<{cell_type}>))")
+    return fields.dropna("all", subset=list(_VALUE_COLUMNS.values()))
+
+
 def upsert_listing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each listing's newest row, merge the downloads in, and return the table with what happened to each."""
     workspace = Workspace.scratch(spark)

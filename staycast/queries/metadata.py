@@ -7,10 +7,16 @@ from staycast.config import Config
 from staycast.functions.text import null_if_missing, strip_markup
 from staycast.listings import rules
 from staycast.listings.cleaning import clean_listings, fit_cleaning, fit_layout
-from staycast.listings.reports import COLUMN_DESCRIPTION_SCHEMA, describe_columns, lineage_records
+from staycast.listings.reports import (
+    COLUMN_DESCRIPTION_SCHEMA,
+    content_measures,
+    describe_columns,
+    lineage_records,
+    measure_raw,
+)
 from staycast.operators import profiling
 from staycast.plans.features import schema_members, store_categories
-from staycast.runtime import local_frame
+from staycast.runtime import concurrently, local_frame
 from staycast.session import case_sensitive
 from staycast.sources.dataset_info import merge_writes
 from staycast.sources.tables import read_table, table_path
@@ -22,7 +28,7 @@ def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = read_table(spark, tables_dir, "listings").where(rules.IS_USABLE)
     texts = usable.selectExpr(*(f"{rules.parsed(name)} AS {name}" for name in rules.TEXT_COLUMNS))
     dictionary = profiling.category_dictionary(texts, rules.TEXT_COLUMNS, clean=strip_markup)
-    return store_categories(Workspace.scratch(spark), dictionary)
+    return store_categories(Workspace.scratch(spark), dictionary, rules.TEXT_COLUMNS)
 
 
 def approx_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +51,10 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lineage = Workspace.scratch(spark).log("lineage")
     with case_sensitive(spark):
         prepared = clean_listings(raw, rates, fit_cleaning(raw))
-        lineage.append(new_run_key(), lineage_records(raw, prepared, table_path(tables_dir, "listings")))
+        measured = prepared.select(content_measures(prepared))
+        raw_measures, measures = concurrently(lambda: measure_raw(raw), measured.first)
+    source = table_path(tables_dir, "listings")
+    lineage.append(new_run_key(), lineage_records(raw, raw_measures, prepared, measures.asDict(), source))
     return lineage.read().drop("source")
 
 

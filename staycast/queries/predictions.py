@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.clock import new_run_key
 from staycast.config import CHALLENGER, CHAMPION, Config
+from staycast.listings.cleaning import fill_values_of
+from staycast.listings.rules import FILL_STRATEGIES
 from staycast.models.examples import TRAIN
 from staycast.models.store import ModelStore
-from staycast.operators.encoding import fit_encoder
+from staycast.operators.encoding import Encoder, fit_encoder
 from staycast.operators.sampling import sample_ids
+from staycast.plans.features import save_encoder
+from staycast.plans.fresh_listings import score_downloads
 from staycast.plans.scoring import RUN_LOG_SCHEMA, score_features
-from staycast.runtime import concurrently, materialize
-from staycast.schemas import ID, NUMERIC_FEATURES
+from staycast.runtime import concurrently, materialize, spread
+from staycast.schemas import CATEGORICAL_FEATURES, ID, NUMERIC_FEATURES
 from staycast.serving.lookups import as_json_lines, lookup_results, parse_lookups, responses
 from staycast.serving.predictions import OCCUPANCY_LEVEL, expected_inputs, map_points, predict, predict_encoded
+from staycast.serving.pricing import price_advice
 from staycast.serving.records import parse_record_requests, record_predictions
 from staycast.serving.requests import request_problems
-from staycast.serving.validation import check_listings, encode_listings, validity, violation_counts
+from staycast.serving.validation import check_listings, valid_listings, validity, violation_counts
 from staycast.sources.tables import read_table, table_path
 
 LOGGED_ALIASES = (CHAMPION, CHALLENGER, "shadow")
@@ -85,14 +90,40 @@ def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_validated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and score the valid submitted listings; the others are written, with their failing fields, as a report."""
     store = ModelStore.over_tables(spark, tables_dir)
-    checked, scaler, champion = concurrently(
+    checked, encoder, champion = concurrently(
         lambda: materialize(_checked_listings(spark, tables_dir)),
-        lambda: fit_encoder(read_table(spark, tables_dir, "feature_rows").where(TRAIN), NUMERIC_FEATURES, []),
+        lambda: _serving_encoder(spark, tables_dir),
         store.resolve,
     )
     store.workspace.table("reports/invalid_listings").replace(validity(checked).where("NOT is_valid"))
-    predictions = predict(encode_listings(checked, scaler, expected_inputs(champion)), champion)
-    return predictions.selectExpr("request_id", "prediction", "score", OCCUPANCY_LEVEL)
+    inputs = encoder.to_model_inputs(valid_listings(checked), ["request_id"], expected_inputs(champion))
+    return predict(inputs, champion).selectExpr("request_id", "prediction", "score", OCCUPANCY_LEVEL)
+
+
+def score_new_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save fill values and an encoder, then predict for each downloaded listing from those and the champion alone."""
+    store, raw = ModelStore.over_tables(spark, tables_dir), read_table(spark, tables_dir, "listings")
+    fill_values, encoder = concurrently(
+        lambda: fill_values_of(raw, list(FILL_STRATEGIES)), lambda: _serving_encoder(spark, tables_dir)
+    )
+    store.workspace.document("metadata").merge({"fill_values": fill_values})
+    save_encoder(store.workspace, encoder)
+    files, rates = read_table(spark, tables_dir, "listing_files"), read_table(spark, tables_dir, "exchange_rates")
+    return score_downloads(store, files, rates, table_path(tables_dir, "listing_files"), Config(), new_run_key())
+
+
+def recommend_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listing the highest price, within half of its own, at which high occupancy is still predicted."""
+    encoder, champion = concurrently(
+        lambda: _serving_encoder(spark, tables_dir), ModelStore.over_tables(spark, tables_dir).resolve
+    )
+    return price_advice(spread(read_table(spark, tables_dir, "feature_rows")), encoder, champion)
+
+
+def _serving_encoder(spark: SparkSession, tables_dir: str) -> Encoder:
+    """The given models come without an encoder, so one is fitted on the train rows of `feature_rows`."""
+    train = read_table(spark, tables_dir, "feature_rows").where(TRAIN)
+    return fit_encoder(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, slug_indicators=True)
 
 
 def _checked_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

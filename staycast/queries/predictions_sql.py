@@ -1,7 +1,7 @@
 """What the prediction and validation queries return, in DuckDB's SQL."""
 
 from staycast.queries.features_sql import INPUT_CELLS, SCALERS
-from staycast.schemas import FEATURES
+from staycast.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from staycast.serving.validation import RANGES, ROOM_TYPES
 
 
@@ -132,3 +132,22 @@ encoded AS (
     FROM fields ANTI JOIN ranges USING (field_name)),
 {forest_scores("champion", "FROM accepted", "FROM encoded")}
 SELECT row_key AS request_id, prediction, score, occupancy_level FROM champion_scores"""
+
+PRICE_ADVICE = f"""
+WITH RECURSIVE {SCALERS},
+tries AS MATERIALIZED (
+    SELECT * REPLACE (CASE WHEN change = 0 THEN price ELSE price * (100 + change) / 100 END AS price),
+           price AS own_price, row_number() OVER () AS row_key
+    FROM (SELECT *, unnest(range(-50, 51, 5))::INT AS change FROM feature_rows)),
+encoded AS (
+    SELECT row_key, feature AS input_name, (x - mean) / scale AS x
+    FROM (UNPIVOT tries ON {", ".join(NUMERIC_FEATURES)} INTO NAME feature VALUE x) JOIN scalers USING (feature)
+    UNION ALL
+    SELECT row_key, feature || '_' || regexp_replace(lower(category), '[^a-z0-9]+', '_', 'g'), 1
+    FROM (UNPIVOT tries ON {", ".join(CATEGORICAL_FEATURES)} INTO NAME feature VALUE category)),
+{forest_scores("champion", "SELECT row_key FROM tries", "FROM encoded")}
+SELECT listing_id, own_price AS price, max(score) FILTER (change = 0) AS score,
+       max(change) FILTER (prediction = 1) AS change_pct,
+       arg_max(tries.price, change) FILTER (prediction = 1) AS recommended_price,
+       arg_max(score, change) FILTER (prediction = 1) AS recommended_score
+FROM tries JOIN champion_scores USING (row_key) GROUP BY listing_id, own_price"""

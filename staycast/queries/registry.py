@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.functions.sql import literal
 from staycast.models import registry
 from staycast.models.search import trace_searches, winning_trials
 from staycast.models.store import ModelStore
+from staycast.models.succession import DECISION_COLUMNS
+from staycast.plans import promotion
 from staycast.runtime import materialize
 from staycast.sources.tables import read_table
+from staycast.sources.workspace import Workspace
 
 
 def promote_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +25,23 @@ def promote_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register each model's newest run under the right alias, and write and return the registry."""
     store = ModelStore.over_tables(spark, tables_dir)
-    versions = materialize(registry.register_runs(store.versions(), registry.newest_finished_runs(store.runs())))
+    newest = store.with_input_names(registry.newest_finished_runs(store.runs()))
+    versions = materialize(registry.register_runs(store.versions(), newest))
     store.replace_versions(versions.drop("is_new"))
     return versions.select("model_name", "model_version", "run_id", "model_alias", "is_new")
 
 
+def replay_model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a registry from the experiment log, first from its older half, and return each version's decision."""
+    workspace, runs = Workspace.scratch(spark), read_table(spark, tables_dir, "training_runs")
+    midway = runs.selectExpr("string(percentile_approx(started_at, 0.5))").first()[0]
+    for logged in (runs.where(f"started_at <= CAST({literal(midway)} AS TIMESTAMP_NTZ)"), runs):
+        promotion.register(ModelStore(workspace), logged)
+        promotion.promote(ModelStore(workspace), logged)
+    history = ModelStore(workspace).history().join(runs.select("run_id", "test_auc"), "run_id")
+    return history.select("model_name", "model_version", "run_id", "test_auc", *DECISION_COLUMNS, "model_alias")
+
+
 def latest_version_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training run, trials aside, with its newest registered version and that version's alias."""
     runs = read_table(spark, tables_dir, "training_runs").where("run_kind != 'trial'").select("run_id", "model_name")

@@ -146,9 +146,10 @@ TABLE_SCHEMAS = {
         "model_name string, model_version bigint, run_id string, model_alias string, created_at timestamp_ntz, "
         "input_names array<string>"
     ),
+    # Counts are doubles, as class weights make them fractional.
     "forest_nodes": (
         "run_id string, tree_no bigint, node_no bigint, input_name string, threshold double, left_node bigint, "
-        "right_node bigint, n_rows bigint, n_high bigint"
+        "right_node bigint, n_rows double, n_high double"
     ),
     "dataset_info": "update_id bigint, dataset_name string, written_at timestamp_ntz, info_json string",
 }

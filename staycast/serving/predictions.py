@@ -1,5 +1,7 @@
 """Predictions of a served model. Without a model there are none: results keep their columns and have no rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from staycast.functions.numeric import predicted_class
@@ -33,6 +35,11 @@ def predict_encoded(encoded: DataFrame, model: ServedModel | None) -> DataFrame:
     return predict(align_inputs(encoded, expected_inputs(model)), model)
 
 
+def predict_unencoded(listings: DataFrame, keep: Sequence[str], model: ServedModel) -> DataFrame:
+    """`predict` for rows of plain features, by the model's encoder, with the columns `keep`."""
+    return predict(model.encoder.to_model_inputs(listings, keep, model.forest.input_names), model)
+
+
 def map_points(predictions: DataFrame) -> DataFrame:
     """Predictions ready to be drawn. Coordinates that both lie within ±1 were standardised by mistake."""
     unusable = "looks_scaled OR lat IS NULL OR lon IS NULL"

@@ -1,15 +1,12 @@
-"""Requests that describe one listing in plain terms: checking them and encoding them for a model."""
+"""Requests that describe one listing in plain terms: checking them and reading their features."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from staycast.functions.json_values import as_number, as_text, as_type, is_absent, parse_document
 from staycast.functions.sql import literal, literals, text_array
-from staycast.functions.text import slug
 from staycast.operators.columns import aggregate
-from staycast.operators.encoding import Encoder
 from staycast.operators.joins import lookup_join
 from staycast.runtime import materialize
 from staycast.schemas import CATEGORICAL_FEATURES, REVIEW_SCORES
@@ -43,10 +40,11 @@ ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 CITIES = ("Buenos Aires",)
 
 
-def check_listings(requests: DataFrame, train: DataFrame) -> DataFrame:
+def check_listings(requests: DataFrame, known: DataFrame) -> DataFrame:
     """Each listing request's `errors`, at most one (`field_name`, `error_type`) per field, sorted by field.
 
-    The values come along for `encode_listings`: the map `numbers` and a column per categorical feature.
+    `known` holds the accepted values of `property_type`. The values sent come along for `valid_listings`: the map
+    `numbers` and a column per categorical feature.
     """
     members = as_type(parse_document("body"), "map<string, variant>")
     parsed = (
@@ -59,7 +57,7 @@ def check_listings(requests: DataFrame, train: DataFrame) -> DataFrame:
             *(f"{as_text(f'members[{literal(name)}]')} AS {name}" for name in CATEGORICAL_FEATURES),
         )
     )
-    property_types = materialize(train.selectExpr("property_type", "true AS is_known_type").distinct())
+    property_types = materialize(known.selectExpr("property_type", "true AS is_known_type").distinct())
     verdicts = f"filter(concat({_range_verdicts()}, {_category_verdicts()}), verdict -> verdict.error_type IS NOT NULL)"
     unreadable = "array(struct('body' AS field_name, 'json_invalid' AS error_type))"
     return lookup_join(parsed, property_types, ["property_type"], "left").selectExpr(
@@ -85,16 +83,10 @@ def violation_counts(checked: DataFrame) -> DataFrame:
     return shares.where("field_name IS NOT NULL")
 
 
-def encode_listings(checked: DataFrame, scaler: Encoder, input_names: Sequence[str]) -> DataFrame:
-    """The valid requests as `features`: numbers scaled by `scaler`, and the indicator of each category set."""
-    scaled = scaler.inputs
-    indicators = ", ".join(f"concat('{name}_', {slug(name)})" for name in CATEGORICAL_FEATURES)
-    inputs = (scaled.get(name, f"IF(array_contains(indicators, {literal(name)}), 1D, 0D)") for name in input_names)
-    valid = checked.where("size(errors) = 0").selectExpr(
-        "request_id", f"array({indicators}) AS indicators", *(f"numbers['{name}'] AS {name}" for name in RANGES)
-    )
-    known = ", ".join(f"coalesce({value}, 0D)" for value in inputs)
-    return valid.selectExpr("request_id", f"array({known}) AS features")
+def valid_listings(checked: DataFrame) -> DataFrame:
+    """`request_id` and one column per feature of the requests without errors."""
+    numbers = (f"numbers['{name}'] AS {name}" for name in RANGES)
+    return checked.where("size(errors) = 0").selectExpr("request_id", *CATEGORICAL_FEATURES, *numbers)
 
 
 def _range_verdicts() -> str:

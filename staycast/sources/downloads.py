@@ -1,4 +1,4 @@
-"""Listings from downloaded CSV files, whether they lie on storage or as text in a table.
+"""Listings from downloaded CSV files that lie as text in a table.
 
 Every download has its own header, so columns are matched by name: absent ones are null and unknown ones ignored.
 A record that is too short is padded with nulls; one that is too long cannot be trusted and is left out.
@@ -6,14 +6,14 @@ A record that is too short is padded with nulls; one that is too long cannot be
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from staycast.functions.parsing import parse_double, parse_long
-from staycast.functions.sql import literal, quote, text_array
+from staycast.functions.sql import constant_array, literal, text_array
 from staycast.functions.text import null_if_missing
-from staycast.operators.columns import aggregate, union_all
-from staycast.operators.profiling import text_kinds
-from staycast.runtime import spread
+from staycast.operators.columns import aggregate
+from staycast.operators.profiling import coerce_numeric, text_kinds
+from staycast.runtime import materialize, spread
 from staycast.schemas import LISTING_TYPES
 
 # The spellings of null that data tools commonly write into CSV files.
@@ -29,11 +29,6 @@ _FIELD = '(?:"[^"]*")*+[^,]*'
 _RECORD = r'(?:[^"\r\n]+|(?<![^,\n])(?:"[^"]*")++|"|\r(?!\n))++'
 
 
-def read_city_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Raw listings from CSV files, compressed or not. `paths` maps each city to files that share a header."""
-    return union_all(_read_city(spark, city, path) for city, path in paths.items())
-
-
 def parse_downloads(files: DataFrame) -> DataFrame:
     """One row per record of each `csv_text`: `file_id`, `record_no`, `problem` and the typed raw columns.
 
@@ -48,7 +43,7 @@ def parse_downloads(files: DataFrame) -> DataFrame:
         "record_no",
         """CASE WHEN fields IS NULL THEN 'empty_download'
                 WHEN size(fields) > width THEN 'overlong_record' END AS problem""",
-        *_typed_columns(fields),
+        *typed_columns(fields),
         "city",
     )
 
@@ -88,35 +83,44 @@ def column_kinds(files: DataFrame) -> DataFrame:
     return kinds.fillna({"n_values": 0, "n_not_numeric": 0, "kind": "empty"})
 
 
-def _read_city(spark: SparkSession, city: str, path: str) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_ragged")
-    header = reader.csv(path).schema
-    fields = {name: null_if_missing(quote(name), NULL_SPELLINGS) for name in header.names}
-    records = reader.schema(header.add("_ragged", "string")).csv(path)
-    sound = records.where(f"_ragged IS NULL OR size({_fields('_ragged')}) <= {len(fields)}")
-    return sound.selectExpr(*_typed_columns(fields), f"{literal(city)} AS city")
-
-
-def _with_header(files: DataFrame) -> DataFrame:
-    lines = f"regexp_extract_all(csv_text, {literal(_RECORD)}, 0) AS lines"
-    return spread(files).selectExpr("file_id", "city", lines).selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
-
+def convert_downloads(files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The sound records without a declared schema, each column typed as a whole by `coerce_numeric`.
 
-def _explode_records(headed: DataFrame, *per_file: str) -> DataFrame:
-    values = f"transform({_fields('line')}, value -> {null_if_missing('value', NULL_SPELLINGS)})"
-    records = f"transform(slice(lines, 2, size(lines)), line -> {values})"
-    files = headed.selectExpr("file_id", "city", "lines", *per_file)
-    return files.selectExpr("*", f"posexplode_outer({records}) AS (record_no, fields)")
+    Returns `file_id`, `record_no` and the columns `field_0`, `field_1`, ..., and the header names that these stand for.
+    Names from the data may clash or differ only in case, so they are kept apart from the table.
+    """
+    headed = _with_header(files)
+    names = sorted(row.name for row in headed.selectExpr("explode(header) AS name").distinct().collect())
+    positions = f"transform({constant_array(names, 'string')}, name -> int(array_position(header, name)) - 1)"
+    records = _explode_records(headed, "size(header) AS width", f"{positions} AS positions")
+    fields = (f"get(fields, positions[{number}]) AS field_{number}" for number in range(len(names)))
+    texts = materialize(records.where("size(fields) <= width").selectExpr("file_id", "record_no", *fields))
+    return (coerce_numeric(texts, texts.columns[2:]) if names else texts), names
 
 
-def _fields(line: str) -> str:
+def csv_fields(line: str) -> str:
+    """The fields of one record, with their quoting undone."""
     written = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
     is_quoted = """startswith(field, '"') AND endswith(field, '"') AND field != '"'"""
     content = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     return f"transform({written}, field -> IF({is_quoted}, {content}, field))"
 
 
-def _typed_columns(fields: Mapping[str, str]) -> list[str]:
+def typed_columns(fields: Mapping[str, str]) -> list[str]:
+    """The raw columns but `city`, read from the text expressions in `fields`; null where one is absent."""
     parsers = {"bigint": parse_long, "double": parse_double, "string": str}
     absent = "CAST(NULL AS STRING)"
     return [f"{parsers[LISTING_TYPES[name]](fields.get(name, absent))} AS {name}" for name in _FILE_COLUMNS]
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    lines = f"regexp_extract_all(csv_text, {literal(_RECORD)}, 0) AS lines"
+    header = f"{csv_fields('get(lines, 0)')} AS header"
+    return spread(files).selectExpr("file_id", "city", lines).selectExpr("*", header)
+
+
+def _explode_records(headed: DataFrame, *per_file: str) -> DataFrame:
+    values = f"transform({csv_fields('line')}, value -> {null_if_missing('value', NULL_SPELLINGS)})"
+    records = f"transform(slice(lines, 2, size(lines)), line -> {values})"
+    files = headed.selectExpr("file_id", "city", "lines", *per_file)
+    return files.selectExpr("*", f"posexplode_outer({records}) AS (record_no, fields)")

@@ -3,9 +3,10 @@
 import uuid
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,14 @@ def file_name(key: str | int) -> str:
     return quote(str(key), safe="").replace(".", "%2E")
 
 
+class FileInfo(NamedTuple):
+    """`uri` is the path as Spark's `_metadata.file_path` spells it."""
+
+    path: str
+    uri: str
+    modified_ms: int
+
+
 class Location:
     """A file or folder, which need not exist yet."""
 
@@ -34,6 +43,28 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list[FileInfo]:
+        """The files that this path, which may be a glob, names or holds directly, but for hidden ones."""
+        found = []
+        for match in self._file_system.globStatus(self._hadoop_path) or ():
+            for status in self._file_system.listStatus(match.getPath()) if match.isDirectory() else [match]:
+                path = status.getPath().toString()
+                if not path.rpartition("/")[2].startswith(("_", ".")):
+                    uri = Location(self.spark, path)._hadoop_path.toUri().toString()
+                    found.append(FileInfo(path, uri, status.getModificationTime()))
+        return sorted(found)
+
+    def first_line(self) -> str | None:
+        """The first line of a text file, decompressed if its suffix calls for that; None if the file is empty."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._file_system.getConf())
+        codec, stream = codecs.getCodec(self._hadoop_path), self._file_system.open(self._hadoop_path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            return self._java("java.io.BufferedReader")(characters).readLine()
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -68,9 +99,12 @@ class Location:
         finally:
             stream.close()
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> JavaObject:

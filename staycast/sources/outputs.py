@@ -90,14 +90,17 @@ class LogTable:
 
 
 class Document:
-    """A small JSON object that several jobs add members to; every state is kept as a numbered file."""
+    """A JSON object that several jobs add members to; every state is kept as a numbered file.
+
+    A member that grows with the data is only named there. Spark writes its content as JSON `parts` beside the states.
+    """
 
     def __init__(self, location: Location) -> None:
         self.location = location
 
     def read(self) -> dict[str, Any]:
         """The newest state; empty if nothing was written yet."""
-        states = self.location.names()
+        states = _numbered_names(self.location)
         return json.loads((self.location / states[-1]).read_text()) if states else {}
 
     def merge(self, members: Mapping[str, Any]) -> None:
@@ -105,8 +108,15 @@ class Document:
         text = json.dumps({**self.read(), **members}, indent=2, ensure_ascii=False)
         (self.location / f"{_next_number(self.location)}.json").write_text(text)
 
+    def parts(self, member: str) -> SnapshotTable:
+        return SnapshotTable(self.location / "parts" / file_name(member))
+
 
 def _next_number(folder: Location) -> str:
     """The name that sorts after all numbered names in `folder`."""
-    numbers = (int(name.partition(".")[0]) for name in folder.names())
+    numbers = (int(name.partition(".")[0]) for name in _numbered_names(folder))
     return f"{max(numbers, default=0) + 1:08d}"
+
+
+def _numbered_names(folder: Location) -> list[str]:
+    return [name for name in folder.names() if name.partition(".")[0].isdigit()]

@@ -1,9 +1,13 @@
 """The input tables: one Parquet file or folder each, named after the table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staycast.schemas import TABLE_SCHEMAS
 
+# Tables whose files may hold bigints where doubles are declared. The Parquet reader does not widen these itself.
+_WIDENED_TABLES = ("forest_nodes",)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parquet"
@@ -11,5 +15,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under that of its files if it has none."""
+    if name in _WIDENED_TABLES:
+        return spark.read.parquet(table_path(tables_dir, name)).to(StructType.fromDDL(TABLE_SCHEMAS[name]))
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(table_path(tables_dir, name))

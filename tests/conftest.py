@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from staycast.models import forest
+from staycast.models.forest import Forest
 from staycast.session import build_session, scoped_settings
 from staycast.sources.workspace import Workspace
 
@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
@@ -19,14 +20,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tables_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_tables_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture
@@ -42,8 +49,8 @@ def many_partitions(spark):
         yield
 
 
-@pytest.fixture(params=["broadcast", "joined"])
+@pytest.fixture(params=["one group", "several groups"])
 def either_forest_size(request, monkeypatch):
-    """Run a test as it is, and again as if every forest were too large to broadcast."""
-    if request.param == "joined":
-        monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 0)
+    """Run a test as it is, and again as if every forest were too large to broadcast at once."""
+    if request.param == "several groups":
+        monkeypatch.setattr(Forest, "nodes_per_group", property(lambda forest: forest.n_nodes // 3 + 1))

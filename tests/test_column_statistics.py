@@ -5,6 +5,7 @@ import random
 from dataclasses import asdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from staycast.functions.text import MISSING_MARKERS
@@ -127,3 +128,22 @@ def test_repeats_and_layout_do_not_change_an_estimated_distinct_count(spark):
     layouts = [once, once.sortWithinPartitions("many"), once.union(once).repartition(5)]
     estimates = (approximate_distinct_counts(rows, once.columns).select("approx_distinct") for rows in layouts)
     assert len({tuple(estimate.collect()) for estimate in estimates}) == 1
+
+
+def test_an_indicator_is_set_by_name_in_training_as_in_serving(spark):
+    rows = frame(spark, "city string", ["BUENOS AIRES", "Buenos Aires", "Lima"])
+    encoder = fit_encoder(rows, [], ["city"], slug_indicators=True)
+    assert [row.features for row in encoder.to_array(rows, []).collect()] == [[1, 0], [1, 0], [0, 1]]
+    served = encoder.to_model_inputs(rows, [], ["city_lima", "unknown", "city_buenos_aires"])
+    assert [row.features for row in served.collect()] == [[0, 0, 1], [0, 0, 1], [1, 0, 0]]
+
+
+def test_over_ten_thousand_categories_are_encoded_and_written(spark, workspace):
+    train = spark.range(10_002, numPartitions=1).selectExpr("format_string('c%05d', id) AS city")
+    encoder = fit_encoder(train, [], ["city"])
+    some = train.where("city IN ('c00000', 'c00001', 'c10001')")
+    hot = [np.flatnonzero(row.features).tolist() for row in encoder.to_array(some, []).collect()]
+    assert hot == [[], [0], [10_000]]
+    workspace.table("wide").replace(encoder.to_columns(some, []))
+    written = pq.read_table(workspace.table("wide").current().path, columns=["city_c00001", "city_c10001"])
+    assert written.to_pydict() == {"city_c00001": [0, 1, 0], "city_c10001": [0, 0, 1]}

@@ -10,7 +10,8 @@ from staycast.listings.identity import OVERVIEW_COLUMNS
 from staycast.plans.deliveries import merge_deliveries, start_current_listings
 from staycast.queries import ingestion
 from staycast.schemas import LISTING_TYPES
-from staycast.sources.downloads import column_kinds, parse_downloads, read_city_files
+from staycast.sources.archives import read_city_files
+from staycast.sources.downloads import column_kinds, parse_downloads
 from tests.plain_csv import downloaded_records, read_with_python
 from tests.support import assert_same_records, download_table, listing, records, table_of, table_records
 

@@ -6,6 +6,8 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ import pytest
 from staycast import cli
 from staycast.config import Config
 from staycast.models.store import ModelStore
+from staycast.operators.profiling import content_digest
 from staycast.plans import features as feature_job
 from staycast.plans.nightly import refresh
 from staycast.plans.retraining import retrain
@@ -65,8 +68,15 @@ def test_preparing_writes_the_whole_table_with_metadata_and_lineage(spark, works
     document = workspace.document("metadata").read()
     assert document["columns"] == columns[:-1] and "license" in document["dropped_columns"]
     assert document["n_dropped_rows"] == raw.distinct().count() - len(prepared)
-    room_types = sorted(set(prepared["room_type"].drop_null().to_pylist()))
-    assert document["categories_values_per_categorical"]["room_type"] == room_types
+    folders = document["categories_values_per_categorical"]
+    assert list(folders) == document["categorical_columns"]
+    for name, folder in folders.items():
+        lines = [line for part in Path(urlparse(folder).path).glob("*.json") for line in part.read_text().splitlines()]
+        expected = sorted(set(prepared[name].drop_null().to_pylist()))
+        assert sorted(json.loads(line)["category"] for line in lines) == expected
+    measured = workspace.log("lineage").read().where("dataset = 'prepared'").first()
+    with case_sensitive(spark):
+        assert measured.digest == workspace.table("prepared").read().selectExpr(content_digest(columns)).first()[0]
     lineage = workspace.log("lineage").read().select("dataset", "n_rows", "n_columns", "source").collect()
     assert sorted(lineage) == [("prepared", *prepared.shape, "the source"), ("raw", raw.count(), 80, "the source")]
 

@@ -130,3 +130,19 @@ def test_responses_list_what_is_missing_as_it_was_sent(spark, odd_dir):
     assert json.loads(empty.response) == {"count": 0, "missing_ids": [], "results": []}
     assert (mixed.n_results, mixed.missing_ids) == (1, ["5", "x", str(10**40)])
     assert (useless.n_results, len(useless.missing_ids)) == (0, 4)
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [
+        (cleaning.null_profile, 80),
+        (cleaning.imputation_values, 18),
+        (features.target_correlation, 41),
+        (features.information_gain, 41),
+        (stored_models.permutation_importance, 41),
+        (cleaning.prepare_listings, 0),
+    ],
+)
+def test_reports_on_empty_tables_still_have_a_row_per_name(spark, tiny_tables_dir, tmp_path, query, n_rows):
+    empty = {name: table_of(spark, name, []) for name in ("listings", "occupancy_labels")}
+    assert len({row[0] for row in query(spark, with_tables(tiny_tables_dir, tmp_path, **empty)).collect()}) == n_rows

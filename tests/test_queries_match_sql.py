@@ -75,6 +75,7 @@ QUERIES_AND_SQL = {
     predictions.validate_records: predictions_sql.FAILED_FIELDS,
     predictions.rule_violation_counts: predictions_sql.VIOLATION_COUNTS,
     predictions.predict_validated_records: predictions_sql.VALID_LISTING_PREDICTIONS,
+    predictions.recommend_prices: predictions_sql.PRICE_ADVICE,
 }
 
 
