@@ -8,7 +8,8 @@ sets or known to make no difference, yet no pair is ever written out:
    dealt over many tiles, each with a copy of that document, which ties the tiles together.
 3. A bucket is settled if its members met in one tile or were all connected. In the others, documents drop out if too
    few of their shingles occur outside their own group, as when only a common passage brought them there.
-4. What is left of each bucket is compared block against block, except within its largest connected group.
+4. Buckets that are left are pooled by their smallest group, as near copies meet in many. A pool is compared block
+   against block, except within its largest group.
 """
 
 from dataclasses import dataclass
@@ -115,7 +116,8 @@ def _near_links(texts: DataFrame, originals: DataFrame, similarity: Similarity)
     placed = placed.selectExpr("*", "explode(sequence(0L, n_partners - 1)) AS partner").selectExpr(
         "*", "least(block, partner) AS low", "greatest(block, partner) AS high"
     )
-    return links.union(label_tiles(placed, ["bucket", "low", "high"], similarity.percent).select("doc_id", "label"))
+    late_links = label_tiles(placed, ["pool", "low", "high"], similarity.percent).where("doc_id != label")
+    return links.union(materialize(late_links.select("doc_id", "label")))
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,20 +157,23 @@ def _able_to_link(sets: DataFrame, members: DataFrame, percent: int) -> DataFram
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Each member's `block` in its bucket, which has to meet the blocks numbered below `n_partners`.
+    """Each member's `block` in each `pool`, which has to meet the blocks numbered below `n_partners`.
 
     The blocks of the largest label come last and need not meet each other.
     """
-    by_label = members.groupBy("bucket", "label").agg(F.sum("share").alias("share"))
-    layout = by_label.groupBy("bucket").agg(
-        F.max(F.struct("share", "label"))["label"].alias("main"),
-        F.ceil(F.max("share")).alias("n_main"),
-        F.ceil(F.sum("share") - F.max("share")).alias("n_other"),
+    pools = materialize(aggregate(members, ["bucket"], "min(label) AS pool"))
+    pooled = materialize(members.join(pools, "bucket").select("pool", "doc_id", "label", "share").distinct())
+    layout = aggregate(
+        aggregate(pooled, ["pool", "label"], "sum(share) AS share"),
+        ["pool"],
+        "max(struct(share, label)).label AS main",
+        "ceil(max(share)) AS n_main",
+        "ceil(sum(share) - max(share)) AS n_other",
     )
     is_main, n_main, n_other = F.col("label") == F.col("main"), F.col("n_main"), F.col("n_other")
-    return members.join(materialize(layout), "bucket").select(
+    return pooled.join(materialize(layout), "pool").select(
         "doc_id",
-        "bucket",
+        "pool",
         F.when(is_main, n_other + _drawn_block(n_main)).otherwise(_drawn_block(n_other)).alias("block"),
         F.when(is_main, n_other).otherwise(n_other + n_main).alias("n_partners"),
     )
