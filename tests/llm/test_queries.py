@@ -9,10 +9,11 @@ import pytest
 from staycast.llm import queries
 from staycast.llm.fingerprints import fingerprint_documents
 from staycast.llm.licenses import scan_licenses
+from staycast.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from staycast.llm.sentence_pieces import PieceCodec, encode_and_decode
 from staycast.llm.token_ids import tokenizer_file
 from staycast.sources.tables import read_table
-from tests.support import table_records, with_tables
+from tests.support import assert_matches_sql, table_records, with_tables
 
 
 def plan_steps(frame, capsys):
@@ -42,6 +43,10 @@ def test_held_out_languages_are_predicted(spark, tables_dir):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
+def test_near_duplicate_groups_match_sql(spark, tables_dir):
+    assert_matches_sql(queries.near_duplicate_groups(spark, tables_dir), NEAR_DUPLICATE_GROUPS, tables_dir)
+
+
 def test_row_by_row_operators_make_one_pass_and_fingerprints_need_no_python(spark, tiny_tables_dir, capsys):
     docs = read_table(spark, tiny_tables_dir, "documents")
     for result in (scan_licenses(docs), encode_and_decode(docs, PieceCodec(tokenizer_file(queries.PIECE_MODEL)))):
