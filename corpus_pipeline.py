@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 classifiers find their labelled examples.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.llm.near_duplicates import drop_near_duplicates
@@ -11,6 +13,7 @@ from staycast.llm.quality import drop_low_quality
 from staycast.llm.queries import quality_model, sequence_layout, toxicity_model
 from staycast.llm.toxicity import drop_toxic
 from staycast.runtime import scratch_path, spread
+from staycast.session import build_session
 from staycast.sources.tables import read_table
 
 
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}.parquet")
         rows = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}.parquet")
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
