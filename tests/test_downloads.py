@@ -65,7 +65,7 @@ def test_files_on_storage_are_read_by_the_same_rules(spark, tmp_path):
     rows = read_city_files(spark, {"Aville": str(tmp_path / "a.csv.gz"), "B'town": str(tmp_path / "b.csv")})
     assert dict(rows.dtypes) == LISTING_TYPES
     expected = [(*record, "Aville") for record in AWKWARD_RECORDS] + [(None, 7, None, "$1,000.00", "B'town")]
-    assert list(map(tuple, rows.select("name", "id", "beds", "price", "city").collect())) == expected
+    assert Counter(map(tuple, rows.select("name", "id", "beds", "price", "city").collect())) == Counter(expected)
 
 
 def test_column_kinds_count_every_field(spark, tables_dir):

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from staycast import cli
-from staycast.config import Config
+from staycast.config import PRODUCTION_MODEL, Config
 from staycast.models.search import SEARCH_SPACE, draw_candidates
 from staycast.models.store import ModelStore, run_id_of
 from staycast.models.training import ForestParams
@@ -135,3 +135,14 @@ def test_the_first_search_returns_ten_trials_and_refits_the_best(spark, tiny_tab
     best = max(trials, key=lambda row: row.cv_auc)
     assert [row for row in trials if row.chosen] == [row for row in trials if row.test_auc is not None] == [best]
     assert best.test_auc == round(best.test_auc, 3) > 0.6
+
+
+def test_a_challenger_is_judged_against_the_logged_auc_of_the_champion(spark, tables_dir):
+    versions = [row for row in table_records(tables_dir, "model_versions") if row["model_name"] == PRODUCTION_MODEL]
+    champion = next(row for row in versions if row["model_alias"] == "champion")
+    aucs = {row["run_id"]: row["test_auc"] for row in table_records(tables_dir, "training_runs")}
+    (outcome,) = training.retrain_and_promote(spark, tables_dir).collect()
+    assert (outcome.champion_version, outcome.champion_auc) == (champion["model_version"], aucs[champion["run_id"]])
+    assert outcome.new_version == max(row["model_version"] for row in versions) + 1 and outcome.new_auc > 0.7
+    assert outcome.promoted == (outcome.new_auc > outcome.champion_auc)
+    assert outcome.serving_version == (outcome.new_version if outcome.promoted else outcome.champion_version)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from staycast.models.store import ModelStore
+from staycast.runtime import materialize
 from staycast.serving.predictions import predict_encoded
 from staycast.sources.outputs import Document, LogTable
 from staycast.sources.tables import read_table
@@ -106,3 +107,11 @@ def test_the_latest_listing_survives_late_rows_and_a_stop_during_a_rewrite(spark
     rows = table.select("listing_id", "scrape_id", "first_scrape_id", "name").collect()
     assert sorted(rows) == [(1, 5, 2, "five"), (2, 8, 5, None), (3, 5, 5, None), (4, 1, 1, None)]
     assert workspace.table("latest_listings/merged").read().count() == 3
+
+
+def test_a_batch_of_lookups_scores_only_the_listings_it_asks_for(spark, workspace, deliver, champion):
+    # Scoring listing 2, whose price is made up to be unreadable, would fail the batch.
+    encoded = materialize(spark.sql("SELECT * FROM VALUES (1L, '0.5'), (2L, 'dear') AS encoded(listing_id, price)"))
+    request = table_of(spark, "api_requests", [{"request_id": 1, "request_kind": "ids", "body": '{"ids": [1]}'}])
+    answers = answer_lookups(deliver(request), encoded, champion, workspace).collect()
+    assert [row[:3] for row in answers] == [(1, 1, True)]
