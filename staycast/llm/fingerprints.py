@@ -78,7 +78,7 @@ def compare_versions(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
     A document that one snapshot lacks is empty there. Repeated rows count once, and rows without an id match nothing.
     """
     old, new = (
-        docs.select("doc_id", sketch_text(F.col("text")).alias(name)).repartition("doc_id").distinct()
+        docs.select("doc_id", sketch_text(F.col("text")).alias(name)).distinct()
         for docs, name in ((old_docs, "old"), (new_docs, "new"))
     )
     versions = old.join(new, "doc_id", "full").withColumns(

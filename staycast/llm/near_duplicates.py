@@ -10,6 +10,9 @@ sets or known to make no difference, yet no pair is ever written out:
    few of their shingles occur outside their own group, as when only a common passage brought them there.
 4. Buckets that are left are pooled by their smallest group, as near copies meet in many. A pool is compared block
    against block, except within its largest group.
+
+Where a key can be hot, the other side of its join has one row per key and is stored first. Adaptive execution can then
+split the key over several tasks.
 """
 
 from dataclasses import dataclass
