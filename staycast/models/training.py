@@ -29,8 +29,8 @@ from staycast.schemas import TARGET
 MAX_DEPTH = 62
 # The most rows that a branch may have to be grown in one task.
 BRANCH_ROWS = 250_000
-# The bin edges are quantiles of a sample of this many rows.
-EDGE_SAMPLE_ROWS = 20_000
+# The bin edges are quantiles of a sample of at most this many rows and values.
+EDGE_SAMPLE_ROWS, EDGE_SAMPLE_VALUES = 20_000, 2**24
 
 _INPUTS_TRIED = {"sqrt": math.sqrt, "log2": math.log2}
 _STEPS = "tree_no bigint, node_no bigint, slot int, threshold double, n_rows double, n_high double"
@@ -96,7 +96,8 @@ class TrainingSet:
             raise ValueError(f"labels must be 0 or 1, not {set(self.counts)}")
         self.input_names = list(input_names)
         self.n_rows = sum(self.counts.values())
-        sample = as_matrix(self.examples.orderBy("key").limit(EDGE_SAMPLE_ROWS).toArrow()["features"])
+        n_sampled = min(EDGE_SAMPLE_ROWS, EDGE_SAMPLE_VALUES // len(input_names))
+        sample = as_matrix(self.examples.orderBy("key").limit(n_sampled).toArrow()["features"])
         self._edges = np.array([_bin_edges(values) for values in sample.T])
         self._blocks = materialize(_binned(self.examples, self._edges))
 
