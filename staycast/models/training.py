@@ -32,6 +32,7 @@ BRANCH_ROWS = 250_000
 # The bin edges are quantiles of a sample of at most this many rows and values.
 EDGE_SAMPLE_ROWS, EDGE_SAMPLE_VALUES = 20_000, 2**24
 
+_WALKS_PER_STEP = 2**17
 _INPUTS_TRIED = {"sqrt": math.sqrt, "log2": math.log2}
 _STEPS = "tree_no bigint, node_no bigint, slot int, threshold double, n_rows double, n_high double"
 
@@ -79,9 +80,10 @@ class Crown(NamedTuple):
         arrived = targets[owners] == places
         return members[arrived], owners[arrived]
 
-    def by_tree(self, positions: np.ndarray) -> list[np.ndarray]:
-        """Indices into `positions`, which are ordered by tree, one run per tree."""
-        return np.split(np.arange(len(positions)), np.flatnonzero(np.diff(self.nodes["tree"][positions])) + 1)
+    def runs(self, positions: np.ndarray, n_rows: int) -> list[np.ndarray]:
+        """Indices into `positions`, ordered by tree, in runs of as many trees as can take `n_rows` at once."""
+        groups = self.nodes["tree"][positions] // max(_WALKS_PER_STEP // n_rows, 1)
+        return np.split(np.arange(len(positions)), np.flatnonzero(np.diff(groups)) + 1)
 
 
 class TrainingSet:
@@ -175,7 +177,7 @@ def _split_across_partitions(blocks: DataFrame, crown: Crown, large: np.ndarray)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (_unpacked(batch, rules) for batch in batches):
-            for own in (large[run] for run in crown.by_tree(large)):
+            for own in (large[run] for run in crown.runs(large, len(rows))):
                 counts = tree_growth.histograms(rows, *crown.reach(rows, own), crown.nodes[own], rules)
                 by_node = [part.tobytes() for part in np.moveaxis(counts, -1, 0)]
                 yield pa.record_batch({"position": own, "counts": by_node})
@@ -185,10 +187,12 @@ def _split_across_partitions(blocks: DataFrame, crown: Crown, large: np.ndarray)
         for batch in batches:
             for position, counts in zip(*batch.to_pydict().values()):
                 totals[position] = totals.get(position, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
-        for position, counts in totals.items():
-            node = crown.nodes[[position]]
-            children = tree_growth.split_nodes(node, counts.reshape(rules.n_tried, 2, N_BINS, 1), rules)
-            yield pa.record_batch({"position": [position], "family": [node.tobytes() + children.tobytes()]})
+        if totals:
+            nodes, counts = crown.nodes[list(totals)], np.column_stack(list(totals.values()))
+            children = tree_growth.split_nodes(nodes, counts.reshape(rules.n_tried, 2, N_BINS, -1), rules)
+            broods = np.split(children, 2 * np.cumsum(nodes["slot"] != LEAF)[:-1])
+            families = [node.tobytes() + brood.tobytes() for node, brood in zip(nodes, broods)]
+            yield pa.record_batch({"position": list(totals), "family": families})
 
     partial_counts = blocks.mapInArrow(count, "position bigint, counts binary").repartition("position")
     families = sorted(partial_counts.mapInArrow(choose, "position bigint, family binary").collect())
@@ -212,11 +216,11 @@ def _grow_in_tasks(blocks: DataFrame, crown: Crown, buds: np.ndarray, edges: np.
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (_unpacked(batch, rules) for batch in batches):
             held = np.zeros(0, np.int64)
-            for run in crown.by_tree(buds):
+            for run in crown.runs(buds, len(rows)):
                 members, owners = crown.reach(rows, buds[run])
                 held = np.sort(np.append(held, bundles[run][owners] * np.int64(len(rows)) + members))
                 held = held[np.diff(held, prepend=-1) > 0]
-                # The last bundle of a tree may go on in the next one.
+                # The last bundle of a run may go on in the next one.
                 complete, held = np.split(held, [np.searchsorted(held, bundles[run[-1]] * np.int64(len(rows)))])
                 yield _by_bundle(rows, complete)
             yield _by_bundle(rows, held)
