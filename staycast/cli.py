@@ -58,7 +58,7 @@ _JOBS = {
     "score-downloads": "predict for downloaded listings with the saved fill values, encoder and model",
     "resume-search": "finish the parameter search that was cut short last and refit its best trial",
     "register": "give each finished run in the experiment log a version",
-    "promote": "judge the versions that await a decision against their champion",
+    "promote": "compare the versions that await a decision with their champion",
     "deliver": "merge the downloads into the workspace's table of current listings",
     "merge-metadata": "merge the logged writes into the workspace's data set documents",
 }

@@ -42,7 +42,7 @@ def enter_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def judge_pending(history: DataFrame, runs: DataFrame) -> DataFrame:
+def decide_pending(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Decide on each pending version against the champion of its time, and move the aliases accordingly.
 
     It is `promoted` if its test AUC is strictly higher, else `kept` out and no longer the challenger. If either AUC is
@@ -60,23 +60,23 @@ def judge_pending(history: DataFrame, runs: DataFrame) -> DataFrame:
         "test_auc",
         f"IF(holder.test_auc IS NULL, holder, greatest(holder, {best_earlier})) AS rival",
     )
-    verdicts = duels.selectExpr(
+    outcomes = duels.selectExpr(
         "model_name",
         "model_version",
         """CASE test_auc > rival.test_auc WHEN true THEN 'promoted' WHEN false THEN 'kept'
-                ELSE 'no_metric' END AS verdict""",
+                ELSE 'no_metric' END AS outcome""",
         "rival.model_version AS rival",
     )
-    crowned = history.join(verdicts, ["model_name", "model_version"], "left").selectExpr(
-        "*", "max(IF(verdict = 'promoted', model_version, NULL)) OVER (PARTITION BY model_name) AS winner"
+    crowned = history.join(outcomes, ["model_name", "model_version"], "left").selectExpr(
+        "*", "max(IF(outcome = 'promoted', model_version, NULL)) OVER (PARTITION BY model_name) AS winner"
     )
     changes = {
         "model_alias": f"""CASE WHEN model_version = winner THEN '{CHAMPION}'
-                                WHEN IF({IS_CHAMPION}, winner IS NOT NULL, verdict != 'no_metric') THEN NULL
+                                WHEN IF({IS_CHAMPION}, winner IS NOT NULL, outcome != 'no_metric') THEN NULL
                                 ELSE model_alias END""",
-        "decision": "coalesce(verdict, decision)",
+        "decision": "coalesce(outcome, decision)",
         "champion_before": "coalesce(rival, champion_before)",
-        "champion_after": "coalesce(IF(verdict = 'promoted', model_version, rival), champion_after)",
+        "champion_after": "coalesce(IF(outcome = 'promoted', model_version, rival), champion_after)",
     }
     return with_columns(crowned, changes).select(history.columns)
 

@@ -115,6 +115,8 @@ class TrainingSet:
             is_large = crown.nodes["counts"][opened].sum(axis=1) > branch_rows
             large, buds = opened[is_large], [*buds, opened[~is_large]]
 
+        # A bootstrap sample of very few rows may be empty; such a tree predicts the share of all rows.
+        crown.nodes["counts"][~crown.nodes["counts"].any(axis=1)] = [self.counts.get(label, 0) for label in (0, 1)]
         buds = np.concatenate(buds)
         buds = buds[np.argsort(crown.nodes["tree"][buds], kind="stable")]
         top = _as_table(np.delete(crown.nodes, buds), self._edges, rules)

@@ -15,5 +15,5 @@ def register(store: ModelStore, runs: DataFrame) -> None:
 
 
 def promote(store: ModelStore, runs: DataFrame) -> None:
-    """Judge the versions that await a decision, in order, by the test AUCs in `runs`."""
-    store.replace_history(succession.judge_pending(store.history(), runs))
+    """Decide on the versions that await it, in order, by the test AUCs in `runs`."""
+    store.replace_history(succession.decide_pending(store.history(), runs))
