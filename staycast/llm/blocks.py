@@ -11,13 +11,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 4 * BLOCK_BYTES
 ROW_OVERHEAD_BYTES = 256
 
 Kernel = Callable[[pa.Array], pa.Array]
+Batches = Iterator[pa.RecordBatch]
 
 
 class BuiltPerTask:
@@ -42,9 +44,18 @@ def map_blocks(kernel: Kernel, values: Column, result_type: str) -> Column:
             for rows in block_slices(batch):
                 yield kernel(batch[rows])
 
+    _use_small_batches(SparkSession.active())
     return by_block(values)
 
 
+def map_text_blocks(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` over blocks of rows, cut by the size of their `text`."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(
+        lambda batches: function(batch[block] for batch in batches for block in block_slices(batch["text"])), schema
+    )
+
+
 def block_slices(values: pa.Array) -> list[slice]:
     """Runs of rows of about `BLOCK_BYTES`. A row is never cut, however long it is."""
     starts = offsets_of(pc.binary_length(values).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES)[:-1]
@@ -52,11 +63,6 @@ def block_slices(values: pa.Array) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(values)])]
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Record batches cut into blocks by the size of their `text`."""
-    return (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
-
-
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings or binaries, without a copy of the bytes."""
     values = values.cast(pa.large_binary())
@@ -100,3 +106,13 @@ def row_totals(items: np.ndarray, offsets: np.ndarray, combine: np.ufunc = np.ad
     filled = np.flatnonzero(np.diff(offsets))
     totals[filled] = combine.reduceat(items, offsets[filled], dtype=np.float64)
     return totals
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches unless the session has a limit of its own. The setting stays, as results are computed later.
+
+    Each task holds several copies of a batch outside the heap, which at Spark's default size are hundreds of MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)

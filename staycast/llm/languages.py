@@ -1,6 +1,5 @@
 """Name the language of a text as the one whose compression model codes it in the fewest bits."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.blocks import map_blocks, row_totals, struct_rows, text_blocks, whole_text
+from staycast.llm.blocks import Batches, map_blocks, map_text_blocks, row_totals, struct_rows, whole_text
 from staycast.llm.counting import summed
 from staycast.llm.ppm import Level, build_tree, byte_ngrams, code_lengths
 from staycast.runtime import collect_bounded, local_frame, materialize
@@ -55,7 +54,7 @@ def fit_language_model(docs: DataFrame, order: int = 3, max_ngrams: int = 8_000_
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     known = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    partial_counts = known.mapInArrow(partial(_count_ngrams, order=order), "lang string, ngram bigint, n bigint")
+    partial_counts = map_text_blocks(known, partial(_count_ngrams, order=order), "lang string, ngram bigint, n bigint")
     longest = materialize(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     sizes = collect_bounded(longest.groupBy("lang").agg(F.sum("n").alias("n_bytes")), MAX_LANGUAGES, "languages")
     allowance = max_ngrams // max(len(sizes) * (order + 1), 1)
@@ -80,13 +79,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(blocks: Batches, order: int) -> Batches:
     def counted(block: pa.RecordBatch, lang: pa.Scalar) -> pa.Table:
         ngrams, _ = byte_ngrams(block["text"].filter(pc.equal(block["lang"], lang)), order)
         distinct, counts = np.unique(ngrams, return_counts=True)
         return pa.table({"lang": pa.repeat(lang, len(distinct)), "ngram": distinct, "n": counts})
 
-    tables = (counted(block, lang) for block in text_blocks(batches) for lang in block["lang"].unique())
+    tables = (counted(block, lang) for block in blocks for lang in block["lang"].unique())
     return summed(tables, ["lang", "ngram"])
 
 

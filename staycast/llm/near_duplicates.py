@@ -151,11 +151,12 @@ def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
 def _able_to_link(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The sets of the members that have `percent` of their shingles in common with members of other labels."""
     labelled = materialize(sets.join(members.select("doc_id", "label").distinct(), "doc_id"))
-    listed = labelled.select("doc_id", "label", map_blocks(_unpack, F.col("shingles"), "array<bigint>").alias("listed"))
-    entries = listed.selectExpr("doc_id", "label", "size(listed) AS size", "explode_outer(listed) AS shingle")
+    shingle = F.explode_outer(map_blocks(_unpack, F.col("shingles"), "array<bigint>"))
+    sized = labelled.selectExpr("*", "length(shingles) DIV 8 AS size")
+    entries = sized.select("doc_id", "label", "size", shingle.alias("shingle"))
     crossing = entries.groupBy("shingle").agg(F.expr("min(label) != max(label) AS crosses")).where("crosses")
     shared = entries.join(materialize(crossing), "shingle", "semi").groupBy("doc_id", "size").count()
-    able = shared.where(100 * F.col("count") >= F.col("size").cast("bigint") * percent)
+    able = shared.where(100 * F.col("count") >= F.col("size") * percent)
     return materialize(labelled.drop("label").join(able, "doc_id", "semi"))
 
 

@@ -4,15 +4,22 @@ The plan is made once for the whole corpus, from a histogram of lengths. A piece
 and its rank among the pieces of that length, so the result does not depend on partitioning.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.blocks import Kernel, binary_rows, flat_bytes, offsets_of, row_numbers, text_blocks, whole_text
+from staycast.llm.blocks import (
+    Batches,
+    Kernel,
+    binary_rows,
+    flat_bytes,
+    map_text_blocks,
+    offsets_of,
+    row_numbers,
+    whole_text,
+)
 from staycast.llm.packing_plan import Placement, plan_packing
 from staycast.llm.token_ids import ID_BYTES, ID_TYPE, pack_ids
 from staycast.operators.ordering import number_rows
@@ -29,8 +36,8 @@ def cut_into_pieces(docs: DataFrame, encode: Kernel, end_id: int, capacity: int
     than `doc_id` and `text` are ignored.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def cut(blocks: Batches) -> Batches:
+        for block in blocks:
             data, offsets = flat_bytes(pc.binary_join_element_wise(encode(block["text"]), pack_ids([end_id]), b""))
             offsets = offsets // ID_BYTES
             firsts = offsets_of(-(-np.diff(offsets) // capacity))
@@ -48,7 +55,7 @@ def cut_into_pieces(docs: DataFrame, encode: Kernel, end_id: int, capacity: int
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_text_blocks(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

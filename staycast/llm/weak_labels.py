@@ -4,7 +4,6 @@ A cue is a word, prefix or suffix that occurs mostly in documents of label 1, an
 Tokens with a cue are labelled as their document is; all others are labelled 0.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.blocks import row_numbers, text_blocks
+from staycast.llm.blocks import Batches, map_text_blocks, row_numbers
 from staycast.llm.counting import summed
 from staycast.llm.crf import tokenize
 from staycast.runtime import materialize
@@ -30,7 +29,7 @@ def find_cues(examples: DataFrame, max_cues: int = 100_000, min_evidence: float
     A cue's share of label 1 lies at least halfway from the usual share to 1. Its evidence is the log-likelihood ratio
     of its own share against the usual one. A word counts once per document.
     """
-    partial_counts = examples.mapInArrow(_count_features, "feature bigint, marked bigint, total bigint")
+    partial_counts = map_text_blocks(examples, _count_features, "feature bigint, marked bigint, total bigint")
     sums = [F.sum(name).alias(name) for name in ("marked", "total")]
     counts = materialize(partial_counts.groupBy("feature").agg(*sums))
     marked, total = counts.agg(*sums).first()
@@ -49,10 +48,10 @@ def label_passages(examples: DataFrame, cues: np.ndarray) -> DataFrame:
 
     They are all passages with a cue, in documents of either label, and one more from the middle of each document.
     """
-    return examples.mapInArrow(partial(_cut_passages, cues=cues), f"text string, spans {SPANS_TYPE}")
+    return map_text_blocks(examples, partial(_cut_passages, cues=cues), f"text string, spans {SPANS_TYPE}")
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(blocks: Batches) -> Batches:
     def occurrences(block: pa.RecordBatch) -> pa.Table:
         tokens = tokenize(block["text"])
         rows = row_numbers(tokens.offsets)
@@ -61,11 +60,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         marked = np.tile(block["label"].to_numpy().astype(np.int64)[rows[firsts]], len(tokens.features))
         return pa.table({"feature": features, "marked": marked, "total": np.ones_like(marked)})
 
-    return summed(map(occurrences, text_blocks(batches)), ["feature"])
+    return summed(map(occurrences, blocks), ["feature"])
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+def _cut_passages(blocks: Batches, cues: np.ndarray) -> Batches:
+    for block in blocks:
         tokens = tokenize(block["text"])
         found = pc.is_in(tokens.features.ravel(), pa.array(cues)).to_numpy(zero_copy_only=False)
         has_cue = found.reshape(tokens.features.shape).any(axis=0)

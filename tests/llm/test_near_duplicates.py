@@ -8,10 +8,11 @@ import string
 import numpy as np
 import pytest
 
+from staycast.llm import near_duplicates
 from staycast.llm.components import connected_components
 from staycast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from staycast.llm.similarity_sketch import sketch_sets
-from staycast.runtime import local_frame
+from staycast.runtime import local_frame, materialize
 from tests.llm.corpus import LONG_TEXT, by_id, documents, odd_documents, with_clashing_columns
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -68,7 +69,13 @@ def test_every_bin_fills_and_agreement_concentrates_at_the_similarity(size):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=85, block_documents=24)])
-def test_components_equal_those_of_all_pairs(spark, texts, similarity):
+def test_components_equal_those_of_all_pairs(spark, texts, similarity, monkeypatch, capsys):
+    def with_one_python_worker(rows):
+        rows.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") <= 1
+        return materialize(rows)
+
+    monkeypatch.setattr(near_duplicates, "materialize", with_one_python_worker)
     sets = list(map(shingles, texts))
     pairs = itertools.combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])]
