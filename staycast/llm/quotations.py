@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.expressions import bind, record
 from staycast.llm.tree_order import depth_first
+from staycast.operators.dedup import first_per_key
 from staycast.runtime import materialize
 
 MESSAGES_PER_PART = 256
@@ -41,8 +42,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         quote_levels(text).alias("lines"),
     )
     keys = ["group", "node"]
-    ordered = depth_first(parsed.select(*keys).distinct().join(_parents(parsed), keys, "left"))
-    bodies = parsed.select(*keys, "role", bind(F.col("lines"), _own_text).alias("text")).repartition(*keys).distinct()
+    hashed = materialize(parsed.select(*keys, F.inline_outer(bind(F.col("lines"), _passages_by_level))))
+    ordered = depth_first(hashed.select(*keys).distinct().join(_parents(hashed), keys, "left"))
+    bodies = first_per_key(parsed.select(*keys, "role", bind(F.col("lines"), _own_text).alias("text")), keys)
     return bodies.join(ordered, keys).selectExpr(
         "group.conv_id", "position", "node.turn", "parent.turn AS reply_to", "quote_level", "depth", "role", "text"
     )
@@ -75,9 +77,8 @@ def quote_levels(text: Column) -> Column:
     return F.transform(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), parse)
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    passages = parsed.select("group", "node", F.inline_outer(bind(F.col("lines"), _passages_by_level)))
-    passages = materialize(passages).select("group", "node", "level", F.explode("passages").alias("passage"))
+def _parents(hashed: DataFrame) -> DataFrame:
+    passages = hashed.select("group", "node", "level", F.explode("passages").alias("passage"))
     # With one row per passage on this side the join cannot multiply, and Spark can split a much-quoted passage.
     originals = materialize(passages.where("level = 0").groupBy("group", "passage").agg(F.min("node").alias("parent")))
     found = passages.where("level > 0").join(originals, ["group", "passage"]).where("parent < node")
