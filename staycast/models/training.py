@@ -20,7 +20,7 @@ from staycast.functions.sql import text_array
 from staycast.models import tree_growth
 from staycast.models.forest import Forest
 from staycast.models.tree_growth import LEAF, N_BINS, Rules
-from staycast.operators.sampling import class_counts
+from staycast.operators.sampling import class_counts, lowest_draws
 from staycast.operators.vectors import as_matrix
 from staycast.runtime import materialize
 from staycast.schemas import TARGET
@@ -99,7 +99,7 @@ class TrainingSet:
         self.input_names = list(input_names)
         self.n_rows = sum(self.counts.values())
         n_sampled = min(EDGE_SAMPLE_ROWS, EDGE_SAMPLE_VALUES // len(input_names))
-        sample = as_matrix(self.examples.orderBy("key").limit(n_sampled).toArrow()["features"])
+        sample = as_matrix(lowest_draws(self.examples, self.n_rows, "key", n_sampled).toArrow()["features"])
         self._edges = np.array([_bin_edges(values) for values in sample.T])
         self._blocks = materialize(_binned(self.examples, self._edges))
 

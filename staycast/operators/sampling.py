@@ -94,6 +94,15 @@ def sample_ids(rows: DataFrame, key: str, limit: int = 500, shuffle: bool = True
     return drawn.selectExpr(f"row_number() OVER (ORDER BY {draw}, {key}) AS sample_no", key)
 
 
+def lowest_draws(rows: DataFrame, n_rows: int, draw: str, size: int) -> DataFrame:
+    """The `size` of the `n_rows` rows with the lowest `draw`, a SQL expression spread evenly over all bigints.
+
+    A filter first leaves about twice as many, or every partition of a large table would send its own lowest.
+    """
+    bound = min((2 * size + 100) * 2**64 // max(n_rows, 1), 2**64 - 1) - 2**63
+    return rows.where(F.expr(draw) <= bound).orderBy(F.expr(draw)).limit(size)
+
+
 def proportional_quotas(counts: Mapping[int, int], share: float) -> dict[int, int]:
     """Divide ceil(`share` * n) places among the classes by largest remainder, in exact arithmetic."""
     total = sum(counts.values())

@@ -100,3 +100,9 @@ def test_each_repeat_is_another_permutation_of_the_whole_column(spark, tables_di
 def test_the_folds_cover_exactly_the_labelled_train_rows(spark, tables_dir):
     dealt, weighted = resampling.stratified_folds(spark, tables_dir), resampling.class_weights(spark, tables_dir)
     assert_same_records(records(dealt.drop("fold")), records(weighted.drop("weight")))
+
+
+@pytest.mark.parametrize("n_rows", [0, 30, 5000])
+def test_filtering_first_leaves_the_lowest_draws(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("xxhash64(id) AS draw")
+    assert sampling.lowest_draws(rows, n_rows, "draw", 40).collect() == sorted(rows.collect())[:40]
