@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staycast.llm.blocks import list_rows, map_blocks, whole_text
 from staycast.llm.similarity_sketch import sketch_sets
 from staycast.llm.words import shingle_sets
+from staycast.operators.sampling import lowest_draws
 from staycast.runtime import materialize
 
 _SKETCH_BINS = 4
@@ -25,7 +26,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     as 1. Copies of a text count once, so that a large group of them cannot outweigh the rest.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = lowest_draws(known, known.count(), "xxhash64(doc_id)", max_rows)
     joined = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return joined.select(whole_text().alias("text"), "label").distinct()
 
