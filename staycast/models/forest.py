@@ -69,7 +69,9 @@ class Forest:
             return add_leaves("features", "donor_features", "sums")
 
         start = pairs.selectExpr(*keep, "features", "donor_features", "array_repeat(0D, size(features)) AS sums")
-        sums = self._sum_over_groups(start, "sums", with_group).selectExpr(*keep, "posexplode(sums) AS (slot, total)")
+        summed = self._sum_over_groups(start, "sums", with_group)
+        # For a plain explode Spark would first filter out empty arrays, and walk the trees a second time to do so.
+        sums = summed.selectExpr(*keep, "posexplode_outer(sums) AS (slot, total)")
         return sums.selectExpr(*keep, "slot", f"total / {len(self.tree_sizes)} AS score")
 
     def _sum_over_groups(self, rows: DataFrame, name: str, with_group: Callable[[Broadcast], Column]) -> DataFrame:
