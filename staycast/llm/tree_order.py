@@ -1,32 +1,36 @@
-"""Depth-first order of a forest of any shape, by joins in which no key occurs more than twice.
+"""Depth-first order of a forest of any shape, by joins and groupings in which no key outgrows a block.
 
 A walk around a tree enters and leaves every node once, and the step before any step can be read off the node's
-parent, siblings and children. Doubling the reach of those pointers counts the nodes entered so far in a number of
-passes that is logarithmic in the size of the largest group, however deep or wide its trees are.
+parent, siblings and children. Doubling the reach of those pointers counts the nodes entered so far. That is done
+within blocks of consecutive steps first, which settles most trees. Only the steps at which a walk leaves a block are
+then doubled by joins, in a logarithmic number of passes however deep or wide the trees are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.columns import union_all
-from staycast.operators.joins import lookup_join
+from staycast.llm.expressions import record
 from staycast.operators.ordering import number_rows
 from staycast.runtime import materialize
 
+STEPS_PER_BLOCK = 4096
 
-def depth_first(nodes: DataFrame) -> DataFrame:
+
+def depth_first(nodes: DataFrame, block_size: int = STEPS_PER_BLOCK) -> DataFrame:
     """Add `position` (from 0 in each `group`) and `depth` (0 for a root) to rows of `group`, `node` and `parent`.
 
     `node` is unique, and `parent` is null or another node of the group. Roots and siblings go in the order of `node`.
+    The result does not depend on `block_size`.
     """
     serial = materialize(number_rows(materialize(nodes), [], ["group", "parent", "node"], "serial"))
-    steps = materialize(_walk(serial))
-    longest = steps.agg(F.max("n_steps")).first()[0] or 0
-    finished, reach = [], 1
-    while reach < longest:
-        steps, reach = materialize(_double(steps.where(F.col("n_steps") > reach))), 2 * reach
-        finished.append(steps.where(F.col("n_steps") <= reach))
-    entries = union_all(finished or [steps]).where("step % 2 = 0")
+    steps = materialize(_extend_within_blocks(_walk(serial), block_size))
+    targets = steps.selectExpr("previous AS step").dropna().distinct()
+    exits = materialize(steps.join(targets, "step", "semi"))
+    for _ in range(exits.count().bit_length()):
+        if exits.where("previous IS NOT NULL").isEmpty():
+            break
+        exits = materialize(_extend(exits, exits))
+    entries = _extend(steps.where("step % 2 = 0"), exits)
     places = entries.selectExpr("step DIV 2 AS serial", "entered - 1 AS position", "open - 1 AS depth")
     return serial.join(places, "serial").drop("serial")
 
@@ -40,25 +44,38 @@ def _walk(nodes: DataFrame) -> DataFrame:
     # A first child is entered from its parent, which is left from its last child. Any other step follows step - 1.
     turns = parents.selectExpr("stack(2, 2 * eldest, 2 * serial, 2 * serial + 1, 2 * youngest + 1) AS (step, previous)")
     turns = turns.where("step IS NOT NULL").withColumn("turns", F.lit(True))
-    sizes = materialize(nodes.groupBy("group").agg((2 * F.count("*")).alias("n_steps")))
-    sized = lookup_join(nodes, sizes, ["group"])
-    steps = sized.selectExpr("explode(array(2 * serial, 2 * serial + 1)) AS step", "n_steps")
+    steps = nodes.selectExpr("explode(array(2 * serial, 2 * serial + 1)) AS step")
     return steps.join(turns, "step", "left").selectExpr(
-        "step",
-        "n_steps",
-        "IF(turns, previous, step - 1) AS previous",
-        "1 - step % 2 AS entered",
-        "1 - 2 * (step % 2) AS open",
+        "step", "IF(turns, previous, step - 1) AS previous", "1 - step % 2 AS entered", "1 - 2 * (step % 2) AS open"
     )
 
 
-def _double(steps: DataFrame) -> DataFrame:
-    """Add to each step the sums of the step that it points to, and take over that one's pointer."""
+def _extend_within_blocks(steps: DataFrame, block_size: int) -> DataFrame:
+    """Extend each step until it reaches the start of its walk or points into another block."""
+
+    def double(block: Column, _: Column) -> Column:
+        def extend(own: Column) -> Column:
+            # Steps are numbered without gaps, so a pointer tells its target's place in the block.
+            place = own["previous"] - block[0]["step"]
+            earlier = F.get(block, place.cast("int"))
+            sums = {name: own[name] + earlier[name] for name in ("entered", "open")}
+            extended = record(step=own["step"], previous=earlier["previous"], **sums)
+            return F.when(own["previous"].isNotNull() & place.between(0, block_size - 1), extended).otherwise(own)
+
+        return F.transform(block, extend)
+
+    in_order = F.sort_array(F.collect_list(F.struct("step", "previous", "entered", "open")))
+    blocks = steps.groupBy(F.expr(f"step DIV {block_size}")).agg(in_order.alias("steps"))
+    passes = F.array_repeat(F.lit(0), (block_size - 1).bit_length())
+    return blocks.select(F.inline(F.aggregate(passes, F.col("steps"), double)))
+
+
+def _extend(steps: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to each step the sums of the `earlier` step that it points to, and take over that one's pointer."""
     # Steps that already reach the start look up a key of their own that matches nothing, lest they share one task.
     target = F.expr("coalesce(own.previous, -1 - own.step) = earlier.step")
-    return (steps.alias("own").join(steps.alias("earlier"), target, "left")).selectExpr(
+    return (steps.alias("own").join(earlier.alias("earlier"), target, "left")).selectExpr(
         "own.step",
-        "own.n_steps",
         "earlier.previous",
         "own.entered + coalesce(earlier.entered, 0) AS entered",
         "own.open + coalesce(earlier.open, 0) AS open",

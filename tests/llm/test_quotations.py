@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from staycast.llm.quotations import build_conversations, link_replies
-from staycast.llm.tree_order import depth_first
+from staycast.llm.tree_order import STEPS_PER_BLOCK, depth_first
 from staycast.runtime import local_frame
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 
@@ -24,6 +24,10 @@ THREADS = [
     (3, 0, "twin", "Same."),
     (3, 0, "twin", "Same."),
     (3, 0, "other", ""),
+    (4, 0, "fay", "Version 2.5\tcosts 30 €, señor! Pay\nby Friday."),
+    (4, 1, "gus", "> version 2.5 costs\n> 30, SEÑOR!\nToo dear."),
+    (4, 2, "hal", "> Pay by Friday.\nDone."),
+    (4, 3, "ivy", "> Version 2.5\nOnly a fragment."),
     (None, 0, "long", LONG_TEXT),
     (None, 1, "short", f"> {LONG_TEXT.splitlines()[-1]}"),
 ]
@@ -61,6 +65,10 @@ def test_quotes_do_not_link_across_conversations(parts):
     assert [(message.reply_to, message.text) for message in parts[2, 0].messages] == [(None, "Another conversation.")]
 
 
+def test_whole_sentences_match_whatever_their_case_punctuation_and_wrapping(parts):
+    assert [message.reply_to for message in parts[4, 0].messages] == [None, 0, 0, None]
+
+
 def test_nulls_ties_repeats_and_long_texts(parts):
     *tied, undated = parts[3, 0].messages
     assert sorted(message.role for message in tied) == ["other", "twin"]
@@ -73,7 +81,8 @@ def test_an_empty_table_has_no_replies(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_the_order_of_chains_stars_and_forests_equals_a_recursive_walk(spark):
+@pytest.mark.parametrize("block_size", [1, 7, STEPS_PER_BLOCK])
+def test_the_order_of_chains_stars_and_forests_equals_a_recursive_walk(spark, block_size):
     generator = random.Random(4)
     shapes = {
         "chain": [None, *range(59)],
@@ -94,6 +103,6 @@ def test_the_order_of_chains_stars_and_forests_equals_a_recursive_walk(spark):
         for (group, parent), nodes in children.items()
         for node in nodes
     ]
-    ordered = depth_first(local_frame(spark, rows, "group string, node int, parent int"))
+    ordered = depth_first(local_frame(spark, rows, "group string, node int, parent int"), block_size)
     expected = [(group, position, *step) for group in shapes for position, step in enumerate(walk(group))]
     assert sorted(ordered.select("group", "position", "node", "depth").collect()) == sorted(expected)
