@@ -1,5 +1,6 @@
 """Name the language of a text as the one whose compression model codes it in the fewest bits."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,10 +15,14 @@ from staycast.llm.counting import summed
 from staycast.llm.ppm import Level, build_tree, byte_ngrams, code_lengths
 from staycast.runtime import collect_bounded, local_frame, materialize
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_LANGUAGES = 2_000
 
+_N_GRADES = 64
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -48,8 +53,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, order: int = 3, max_ngrams: int = 8_000_000) -> LanguageModel:
     """Count the byte n-grams of every row that has a `lang` and a `text`, with contexts of up to `order` bytes.
 
-    The model travels to every executor, so it holds at most `max_ngrams`: each language and order has an equal
-    allowance k and keeps the n-grams that make up 1/k of its bytes or more. Rarer ones are coded by an escape.
+    The model keeps them all and grows with the corpus, up to `max_ngrams`, as it travels to every executor. Beyond
+    that, the n-grams that make up the least of their language's bytes are coded by an escape instead.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -57,13 +62,12 @@ def fit_language_model(docs: DataFrame, order: int = 3, max_ngrams: int = 8_000_
     partial_counts = map_text_blocks(known, partial(_count_ngrams, order=order), "lang string, ngram bigint, n bigint")
     longest = materialize(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     sizes = collect_bounded(longest.groupBy("lang").agg(F.sum("n").alias("n_bytes")), MAX_LANGUAGES, "languages")
-    allowance = max_ngrams // max(len(sizes) * (order + 1), 1)
 
     suffixes = longest.selectExpr("*", f"explode(sequence(0, {order})) AS depth")
     counts = suffixes.groupBy("lang", "depth", F.expr("ngram & (shiftleft(256L, 8 * depth) - 1) AS ngram")).sum("n")
     size_table = local_frame(docs.sparkSession, (row.asDict() for row in sizes), "lang string, n_bytes bigint")
     sized = counts.toDF("lang", "depth", "ngram", "n").join(F.broadcast(size_table), "lang")
-    kept = sized.where(F.col("n") * float(allowance) >= F.col("n_bytes")).drop("n_bytes").toArrow()
+    kept = _commonest(sized, max_ngrams).toArrow()
     languages = sorted(row.lang for row in sizes)
     return LanguageModel(order, {lang: _tree(kept.filter(pc.field("lang") == lang), order) for lang in languages})
 
@@ -89,6 +93,16 @@ def _count_ngrams(blocks: Batches, order: int) -> Batches:
     return summed(tables, ["lang", "ngram"])
 
 
+def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
+    """As many whole grades of rarity as fit. A suffix is never rarer than its n-gram, so the trees stay closed."""
+    graded = materialize(counts.withColumn("grade", F.expr("int(log2(n_bytes / n))")).drop("n_bytes"))
+    sizes = dict(collect_bounded(graded.groupBy("grade").count(), _N_GRADES, "grades of rarity"))
+    totals = np.cumsum([sizes.get(grade, 0) for grade in range(_N_GRADES)])
+    if totals[-1] > max_ngrams:
+        logger.warning("the corpus has %d n-grams; the model keeps at most the %d commonest", totals[-1], max_ngrams)
+    return graded.where(F.col("grade") < int((totals <= max_ngrams).sum())).drop("grade")
+
+
 def _tree(counts: pa.Table, order: int) -> list[Level]:
     levels = (counts.filter(pc.field("depth") == depth).sort_by("ngram") for depth in range(order + 1))
     return build_tree([(level["ngram"].to_numpy(), level["n"].to_numpy()) for level in levels])

@@ -62,9 +62,20 @@ def test_code_lengths_equal_escapes_with_exclusion(training, model):
     assert model.text_bits(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
+def n_ngrams(model):
+    return sum(len(level.ngrams) for tree in model.trees.values() for level in tree)
+
+
+def test_rare_ngrams_are_kept_as_long_as_all_fit(spark):
+    texts = ["kalo " * 50_000, "quiz"]
+    docs = labelled(spark, [("aa", text) for text in texts])
+    tight = fit_language_model(docs, ORDER, max_ngrams=n_ngrams(fit_language_model(docs, ORDER)))
+    assert tight.text_bits(pa.array(["quiz"]))[0, 0] == pytest.approx(plain_bits(texts, "quiz"))
+
+
 def test_a_pruned_model_keeps_to_its_size_and_its_chances_sum_to_one(spark, training):
     pruned = fit_language_model(labelled(spark, training), ORDER, max_ngrams=1200)
-    assert sum(len(level.ngrams) for tree in pruned.trees.values() for level in tree) <= 1200
+    assert 0 < n_ngrams(pruned) <= 1200
     for context in (b" ka", b"str", b"xyz"):
         continuations = int.from_bytes(context) << 8 | np.arange(256)
         assert np.exp2(-code_lengths(pruned.trees["aa"], continuations)).sum() == pytest.approx(1)
