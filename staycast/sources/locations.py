@@ -84,14 +84,18 @@ class Location:
         staging = Location(self.spark, self._hadoop_path.getParent().toString()) / f"_staging-{uuid.uuid4().hex}"
         try:
             write(staging)
-            if self.exists():
-                raise FileExistsError(self.path)
-            if not self._file_system.rename(staging._hadoop_path, self._hadoop_path):
-                raise OSError(f"could not move {staging.path} to {self.path}")
+            staging.move_to(self)
         except BaseException:
             self._file_system.delete(staging._hadoop_path, True)
             raise
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to `target`, which must be free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def _write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._hadoop_path, False)
         try:
