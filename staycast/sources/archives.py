@@ -1,5 +1,6 @@
 """Listings from the CSV archives of cities, compressed or not, as they lie on storage."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.functions.sql import quote
 from staycast.functions.text import null_if_missing
@@ -20,6 +22,8 @@ from staycast.sources.downloads import CSV_OPTIONS, NULL_SPELLINGS, csv_fields,
 from staycast.sources.locations import Location
 
 ARCHIVE_SCHEMA = "city string, file_path string, file_id bigint"
+# The records behind this many stored bytes, about ten times as large once unpacked, are typed by one task.
+BYTES_PER_TASK = 8 * 2**20
 
 
 class Archive(NamedTuple):
@@ -30,6 +34,7 @@ class Archive(NamedTuple):
     file_id: int
     header: str
     uri: str
+    n_bytes: int
 
 
 class UnreadableArchive(OSError):
@@ -54,7 +59,7 @@ def find_archives(spark: SparkSession, paths: Mapping[str, str]) -> list[Archive
         if not files or not all(headers):
             raise UnreadableArchive(city, path)
         return [
-            Archive(city, file.path, file.modified_ms, header, file.uri)
+            Archive(city, file.path, file.modified_ms, header, file.uri, file.n_bytes)
             for file, header in zip(files, headers, strict=True)
         ]
 
@@ -66,10 +71,10 @@ def read_archives(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame
     """The raw columns, `file_path` and `file_id` of the sound records. All files with one header make one scan."""
     if not archives:
         return local_frame(spark, [], f"{TABLE_SCHEMAS['listings']}, file_path string, file_id bigint")
-    by_header = defaultdict(set)
+    by_header = defaultdict(dict)
     for archive in archives:
-        by_header[archive.header].add(archive.file_path)
-    records = union_all(_scan(spark, sorted(paths)) for paths in by_header.values())
+        by_header[archive.header][archive.file_path] = archive.n_bytes
+    records = union_all(_scan(spark, sizes) for sizes in by_header.values())
     cities = local_frame(spark, (archive._asdict() for archive in archives), f"{ARCHIVE_SCHEMA}, uri string")
     return lookup_join(records, cities, ["uri"], "left").select(*LISTING_TYPES, "file_path", "file_id")
 
@@ -88,7 +93,9 @@ def naming_the_city(archives: Sequence[Archive]) -> Iterator[None]:
         raise UnreadableArchive(archive.city, archive.file_path) from error
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """Read files with one header, given the size of each by its path."""
+    paths = sorted(sizes)
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_ragged")
     header = reader.csv(paths[0]).schema
     fields = {name: null_if_missing(quote(name), NULL_SPELLINGS) for name in header.names}
@@ -96,5 +103,15 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     # the only one that a count reads, which Spark refuses.
     is_short = f"{quote(header.names[-1])} IS NULL AND size({csv_fields('_ragged')}) <= {len(fields)}"
     records = reader.schema(header.add("_ragged", "string")).csv(paths).where(f"_ragged IS NULL OR {is_short}")
-    located = spread(records.selectExpr("*", "_metadata.file_path AS _uri"))
+    located = _spread_by_size(records.selectExpr("*", "_metadata.file_path AS _uri"), list(sizes.values()))
     return located.selectExpr(*typed_columns(fields), "_uri AS uri")
+
+
+def _spread_by_size(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """A file cannot be split while it is read, so the records of large ones go on to as many tasks as they fill."""
+    if max(sizes) <= BYTES_PER_TASK:
+        return spread(records)
+    n_cores = records.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * math.ceil(sum(sizes) / BYTES_PER_TASK / n_cores)
+    # A file is always read in the same order, so dealing by position needs no sort to be the same after a retry.
+    return records.withColumn("_position", F.monotonically_increasing_id()).repartition(n_tasks, "_position")

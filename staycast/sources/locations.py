@@ -21,6 +21,7 @@ class FileInfo(NamedTuple):
     path: str
     uri: str
     modified_ms: int
+    n_bytes: int
 
 
 class Location:
@@ -51,7 +52,7 @@ class Location:
                 path = status.getPath().toString()
                 if not path.rpartition("/")[2].startswith(("_", ".")):
                     uri = Location(self.spark, path)._hadoop_path.toUri().toString()
-                    found.append(FileInfo(path, uri, status.getModificationTime()))
+                    found.append(FileInfo(path, uri, status.getModificationTime(), status.getLen()))
         return sorted(found)
 
     def first_line(self) -> str | None:

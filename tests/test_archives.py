@@ -8,6 +8,7 @@ import pytest
 
 from staycast import cli
 from staycast.plans.raw_store import RawStore
+from staycast.sources import archives
 from staycast.sources.archives import UnreadableArchive, read_city_files
 from staycast.sources.outputs import LogTable
 from tests.support import download_table, stopping_at
@@ -39,6 +40,15 @@ def test_two_thousand_cities_with_one_header_make_one_scan(spark, tmp_path, caps
     assert dict(rows.select("id", "city").collect()) == {n: f"City {n}" for n in range(2000)}
 
 
+def test_a_large_archive_is_dealt_over_as_many_tasks_as_its_size_calls_for(spark, tmp_path, monkeypatch):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    path = archive(tmp_path / "large.csv.gz", range(200 * n_tasks))
+    monkeypatch.setattr(archives, "BYTES_PER_TASK", os.path.getsize(path) // n_tasks)
+    rows = read_city_files(spark, {"Aville": path}).selectExpr("id", "spark_partition_id() AS task").toPandas()
+    assert sorted(rows.id) == list(range(200 * n_tasks))
+    assert rows.task.value_counts().max() < 300
+
+
 @pytest.mark.parametrize("damage", ["missing", "empty", "not gzip", "cut off"])
 def test_an_unreadable_file_fails_with_the_name_of_its_city(workspace, tmp_path, damage):
     path = tmp_path / "spoilt.csv.gz"
