@@ -59,6 +59,25 @@ def test_the_search_in_blocks_finds_nearly_all_neighbours_though_a_third_of_the_
     assert sorted(nearest_neighbours(points.repartition(5), "id", 5, block_rows=300).collect()) == pairs
 
 
+def test_blocks_are_cut_without_sorting_the_features(spark, monkeypatch):
+    sorted_columns, number_rows = set(), neighbours.number_rows
+
+    def noted(rows, *arguments):
+        sorted_columns.update(rows.columns)
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(neighbours, "number_rows", noted)
+    points = points_frame(spark, np.arange(301)[:, None] % 2)
+    assert nearest_neighbours(points, "id", 5, block_rows=100).count() == 5 * 301
+    assert sorted_columns == {"code", "tie_break"}
+
+
+def test_blocks_are_equal_runs_of_the_order(spark):
+    coded = spark.range(103).selectExpr("id", "array(0D) AS features", "id DIV 10 AS code", "id % 10 - 5 AS tie_break")
+    blocks = neighbours._in_blocks(coded, n_points=103, n_blocks=7).select("id", "block")
+    assert dict(blocks.collect()) == {n: n * 7 // 103 for n in range(103)}
+
+
 def test_both_queries_find_true_neighbours_over_several_blocks(spark, tables_dir, minority, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", len(minority) // 3)
     fifth = fifth_distances(minority)
