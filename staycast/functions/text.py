@@ -1,6 +1,7 @@
 """Cleaning and tokenising of listing text."""
 
 import re
+import string
 from collections.abc import Sequence
 
 from staycast.functions.parsing import matches
@@ -9,10 +10,13 @@ from staycast.functions.sql import literal, literals
 # Whole cells that stand for "no value" in the raw store.
 MISSING_MARKERS = ("", ".", "-", "N/A")
 
-# What becomes a space, in this order: tags without a line feed inside, non-ASCII runs, and runs of white space.
-# An unclosed `<` is matched to the end of its line and put back, or each further `<` would scan that line again.
-_MARKUP_REPLACEMENTS = {r"<[^>\n]*+>|(<[^>\n]*+)": "$1 ", r"[^\x00-\x7F]+": " ", r"\s+": " "}
-_PRINTABLE_ASCII = "(?>[ -~]*)"
+# A tag has no line feed inside. An unclosed `<` is matched to the end of its line and put back, or each further `<`
+# would scan that line again.
+_TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
+# White space or non-ASCII. The other characters are listed one by one, which matches faster than ranges do.
+_BLANK = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if chr(code) not in string.whitespace) + "]"
+# Any run of blanks but a single space, so that the gaps between ordinary words cost no replacement.
+_ODD_GAP = f"{_BLANK}(?:{_BLANK}++|(?<! ))"
 _OUTSIDE_SLUG = "[^a-z0-9]+"
 _LIST_PUNCTUATION = r"""[\[\]'"]"""
 
@@ -24,12 +28,8 @@ def null_if_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
 
 def strip_markup(text: str) -> str:
     """Pure ASCII text: tags, non-ASCII runs and white space collapse into single spaces, and the ends are trimmed."""
-    stripped = text
-    for pattern, replacement in _MARKUP_REPLACEMENTS.items():
-        stripped = f"regexp_replace({stripped}, {literal(pattern)}, {literal(replacement)})"
-    # Most cells hold nothing to replace, which is far cheaper to find out than to try.
-    is_plain = f"{matches(text, _PRINTABLE_ASCII)} AND NOT contains({text}, '<') AND NOT contains({text}, '  ')"
-    return f"trim(IF({is_plain}, {text}, {stripped}))"
+    untagged = f"IF(contains({text}, '<'), regexp_replace({text}, {literal(_TAG)}, {literal('$1 ')}), {text})"
+    return f"trim(regexp_replace({untagged}, {literal(_ODD_GAP)}, ' '))"
 
 
 def list_tokens(text: str) -> str:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from staycast.functions.text import strip_markup
 from staycast.queries import cleaning, features, metrics, predictions
 
 
@@ -50,6 +51,11 @@ def test_listings_are_not_shuffled_by_city_to_meet_the_rates(plan_of):
     assert "BroadcastHashJoin" in used and used.count("Exchange") == 1
 
 
+def test_a_text_is_scanned_by_two_patterns_at_most(spark, capsys):
+    spark.range(1).selectExpr(f"{strip_markup('string(id)')} AS text").explain()
+    assert len(re.findall("regexp_replace|RLIKE", capsys.readouterr().out)) == 2
+
+
 def test_a_request_body_is_parsed_once(plan_of):
     assert plan_of(predictions.validate_records).count("parseJson") == 1
 
