@@ -79,9 +79,9 @@ class Encoder:
             value = f"string({quote(feature)})"
             suffix = slug(value) if self.slug_indicators else value
             place = f"int(array_position({constant_array(own, 'string')}, {suffix}))"
-            one_hot = f"""IF(place > 0, array_insert(array_repeat(0D, {len(own) - 1}), place, 1D),
-                             array_repeat(0D, {len(own)}))"""
-            parts.append(f"transform(array({place}), place -> {one_hot})[0]")
+            # Every one-hot vector is a window on a single 1 between zeros; the window past the 1 is all zeros.
+            padded = constant_array([0] * len(own) + [1] + [0] * len(own), "double")
+            parts.append(f"slice({padded}, {len(own) + 2} - coalesce({place}, 0), {len(own)})")
         return f"concat({', '.join(parts)})"
 
 

@@ -22,7 +22,7 @@ from staycast.operators.vectors import input_columns
 from staycast.plans.raw_store import RawStore
 from staycast.runtime import concurrently, local_frame, materialize
 from staycast.schemas import ID, PASS_THROUGH, TABLE_SCHEMAS, TARGET
-from staycast.session import case_sensitive, wide_rows
+from staycast.session import case_sensitive, short_methods, wide_rows
 from staycast.sources.tables import read_table, table_path
 from staycast.sources.workspace import Workspace
 
@@ -47,10 +47,11 @@ def build_features(workspace: Workspace, tables_dir: str, config: Config, run_ke
         raw = with_downloads(raw, store.listings())
     source = ", ".join(sources)
     rates = read_table(spark, tables_dir, "exchange_rates")
-    workspace.run_once(run_key, "prepare", lambda: prepare(workspace, raw, rates, source, config, run_key))
-    workspace.run_once(run_key, "split", lambda: split(workspace, _read_prepared(workspace, raw, config), config))
-    workspace.run_once(run_key, "encode", lambda: encode(workspace, workspace.table("features").read(), config))
-    workspace.run_once(run_key, "profile", lambda: profile_train_set(workspace, config))
+    with short_methods(spark):
+        workspace.run_once(run_key, "prepare", lambda: prepare(workspace, raw, rates, source, config, run_key))
+        workspace.run_once(run_key, "split", lambda: split(workspace, _read_prepared(workspace, raw, config), config))
+        workspace.run_once(run_key, "encode", lambda: encode(workspace, workspace.table("features").read(), config))
+        workspace.run_once(run_key, "profile", lambda: profile_train_set(workspace, config))
 
 
 def prepare(workspace: Workspace, raw: DataFrame, rates: DataFrame, source: str, config: Config, run_key: str) -> None:

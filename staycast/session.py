@@ -50,3 +50,8 @@ def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
 def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """Generate code operator by operator. Fused over 80 rewritten columns, it runs at about half the speed."""
     return scoped_settings(spark, {"spark.sql.codegen.wholeStage": "false"})
+
+
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fuse operators only while their code fits 8,000 bytes. The JVM interprets longer methods for ever."""
+    return scoped_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})

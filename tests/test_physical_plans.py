@@ -5,6 +5,7 @@ import re
 import pytest
 
 from staycast.functions.text import strip_markup
+from staycast.operators.encoding import Encoder
 from staycast.queries import cleaning, features, metrics, predictions
 
 
@@ -56,6 +57,15 @@ def test_a_text_is_scanned_by_two_patterns_at_most(spark, capsys):
     assert len(re.findall("regexp_replace|RLIKE", capsys.readouterr().out)) == 2
 
 
+def test_indicators_are_built_by_generated_code(spark, capsys):
+    encoder = Encoder({}, {}, {"room": ["a", "b", "c"], "city": ["a"]})
+    rows = spark.range(5).selectExpr("get(array('a', 'b', 'c', 'unseen'), int(id)) AS room", "room AS city")
+    encoded = encoder.to_array(rows, [])
+    encoded.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert [row.features for row in encoded.collect()] == [[0, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
+
+
 def test_a_request_body_is_parsed_once(plan_of):
     assert plan_of(predictions.validate_records).count("parseJson") == 1
 
